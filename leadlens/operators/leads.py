@@ -69,3 +69,61 @@ def cross_channel_overlap(keys: DataFrame) -> DataFrame:
     channels = sum((F.col(c) for c in CHANNELS), F.lit(0)).cast("int")
     return (per_email.withColumn("channels", channels)
             .groupBy("ad_key", "channels").agg(F.count(F.lit(1)).alias("emails")))
+
+
+def unmatched_touch_tags(touches: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Touches whose ad key is null or names no in-scope ad, per channel and
+    key: touch rows (repeats counted) and distinct emails."""
+    ad_keys = rollup.select("ad_key").where(F.col("ad_key").isNotNull()).distinct()
+    lost = touches.join(ad_keys, "ad_key", "left_anti")
+    return lost.groupBy("channel", "ad_key").agg(
+        F.count(F.lit(1)).alias("touches"), F.count_distinct("email").alias("emails"))
+
+
+def placement_lead_counts(inbound: DataFrame, cfg) -> DataFrame:
+    """Inbound leads per form placement (allowed or not) and ad key: distinct
+    emails and distinct qualified identities."""
+    per_identity = (inbound.withColumn("identity", identity("email", "phone"))
+                    .groupBy("from_source", "ad_key", "identity")
+                    .agg(F.max(flag(F.col("email").isNotNull())).alias("has_email"),
+                         F.max("is_icp").alias("is_icp")))
+    known = F.col("identity").isNotNull()
+    return per_identity.groupBy("from_source", "ad_key").agg(
+        F.sum("has_email").cast("long").alias("leads"),
+        F.sum(F.when(known, F.col("is_icp")).otherwise(0)).cast("long").alias("icp_leads")
+    ).select("from_source", "ad_key",
+             F.coalesce(F.col("from_source").isin(*cfg.inbound_placements), F.lit(False))
+             .alias("allowed"), "leads", "icp_leads")
+
+
+def touch_day(cfg):
+    """Calendar day of a touch: stored day for signups, local day otherwise."""
+    local = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(cfg.local_tz), F.col("event_at")))
+    return F.when(F.col("channel") == "signup", F.to_date("event_at")).otherwise(local)
+
+
+def daily_ad_funnel(ad_rows: DataFrame, rollup: DataFrame, timed_touches: DataFrame,
+                    cfg) -> DataFrame:
+    """Per ad key and day: spend of its in-scope ads and distinct emails of
+    that day's touches; keys of ads only."""
+    keyed = ad_rows.join(rollup.select("ad_id", "ad_key"), "ad_id")
+    spend = keyed.groupBy("ad_key", F.col("date").alias("day")).agg(
+        F.sum("cost").cast("decimal(18,2)").alias("spend"))
+    ad_keys = rollup.select("ad_key").where(F.col("ad_key").isNotNull()).distinct()
+    touched = (timed_touches.join(ad_keys, "ad_key", "left_semi")
+               .withColumn("day", touch_day(cfg))
+               .groupBy("ad_key", "day").agg(F.count_distinct("email").alias("leads")))
+    cond = spend["ad_key"].eqNullSafe(touched["ad_key"]) & (spend["day"] == touched["day"])
+    out = spend.join(touched, cond, "full")
+    return out.select(F.coalesce(spend["ad_key"], touched["ad_key"]).alias("ad_key"),
+                      F.coalesce(spend["day"], touched["day"]).alias("day"),
+                      spend["spend"],
+                      F.coalesce(touched["leads"], F.lit(0)).cast("long").alias("leads"))
+
+
+def approx_leads_captured(touches: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct lead emails per ad key from mergeable HyperLogLog++
+    sketches: one shuffle of small sketches instead of an exact distinct.
+    Repeated rows never raise an estimate."""
+    return touches.groupBy("ad_key").agg(
+        F.approx_count_distinct("email", rsd).cast("double").alias("leads_estimate"))

@@ -20,6 +20,9 @@ TOUCH_COLUMNS = ("source_id", "ad_key", "email", "phone", "is_icp")
 CHANNELS = ("signup", "inbound", "application")
 
 
+RAW_CONTACTS = [F.col("email").alias("raw_email"), F.col("phone").alias("raw_phone")]
+
+
 def _as_touch(df: DataFrame, id_col: str, lookup: DataFrame, icp, extra=()) -> DataFrame:
     keyed = resolve_ad_key(df, "utm_medium", lookup)
     return keyed.select(F.col(id_col).alias("source_id"), "ad_key",
@@ -29,7 +32,7 @@ def _as_touch(df: DataFrame, id_col: str, lookup: DataFrame, icp, extra=()) -> D
 
 
 def signup_touches(signups: DataFrame, lookup: DataFrame, w: ReportWindow,
-                   cfg: ReportConfig, with_time: bool = False) -> DataFrame:
+                   cfg: ReportConfig, with_time: bool = False, raw: bool = False) -> DataFrame:
     """Paid signups of the configured course page joined on a stored day in
     the window; never qualified."""
     rows = signups.where(in_window("date_joined", w)
@@ -37,12 +40,12 @@ def signup_touches(signups: DataFrame, lookup: DataFrame, w: ReportWindow,
                          & (F.col("course_slug") == F.lit(cfg.signup_course_slug))
                          & (F.col("marketing_slug") == F.lit(cfg.signup_marketing_slug)))
     extra = [F.col("date_joined").alias("event_at")] if with_time else []
-    return _as_touch(rows, "signup_id", lookup, F.lit(0), extra)
+    return _as_touch(rows, "signup_id", lookup, F.lit(0), extra + (RAW_CONTACTS if raw else []))
 
 
 def inbound_touches(inbound_forms: DataFrame, lookup: DataFrame, w: ReportWindow,
                     cfg: ReportConfig, placements: bool = True,
-                    with_time: bool = False) -> DataFrame:
+                    with_time: bool = False, raw: bool = False) -> DataFrame:
     """Paid inbound forms on allowed placements, created on a local day in the
     window, flagged by the inbound qualified-lead rule."""
     cond = in_local_window("created_at", w, cfg.local_tz) & is_paid_source("utm_source", cfg)
@@ -51,6 +54,8 @@ def inbound_touches(inbound_forms: DataFrame, lookup: DataFrame, w: ReportWindow
     extra = [F.col("created_at").alias("event_at")] if with_time else []
     if not placements:
         extra = [*extra, F.col("from_source")]
+    if raw:
+        extra = [*extra, *RAW_CONTACTS]
     return _as_touch(inbound_forms.where(cond), "response_id", lookup,
                      inbound_icp("expertise", "experience", cfg), extra)
 
@@ -60,7 +65,8 @@ def application_event_time():
 
 
 def application_touches(applications: DataFrame, lookup: DataFrame, w: ReportWindow,
-                        cfg: ReportConfig, with_time: bool = False) -> DataFrame:
+                        cfg: ReportConfig, with_time: bool = False,
+                        raw: bool = False) -> DataFrame:
     """Paid applications to the configured courses whose creation time (else
     last update) falls on a local day in the window.
 
@@ -77,22 +83,26 @@ def application_touches(applications: DataFrame, lookup: DataFrame, w: ReportWin
             & is_paid_source("utm_source", cfg)
             & F.col("course_slug").isin(*cfg.application_courses))
     extra = [application_event_time().alias("event_at")] if with_time else []
+    extra += RAW_CONTACTS if raw else []
     return _as_touch(applications.where(cond), "application_id", lookup,
                      application_icp("expertise", "experience", "role", cfg), extra)
 
 
 def all_touches(inputs, lookup: DataFrame, w: ReportWindow, cfg: ReportConfig,
-                with_time: bool = False) -> DataFrame:
+                with_time: bool = False, raw: bool = False) -> DataFrame:
     """Union of the three channels, tagged by channel; nothing is dropped for
-    not matching an ad."""
+    not matching an ad. ``with_time`` adds the touch time ``event_at`` and
+    ``raw`` the uncleaned ``raw_email`` and ``raw_phone``."""
     parts = [
-        signup_touches(inputs.signups, lookup, w, cfg, with_time).withColumn("channel", F.lit("signup")),
-        inbound_touches(inputs.inbound_forms, lookup, w, cfg, with_time=with_time)
+        signup_touches(inputs.signups, lookup, w, cfg, with_time, raw)
+        .withColumn("channel", F.lit("signup")),
+        inbound_touches(inputs.inbound_forms, lookup, w, cfg, with_time=with_time, raw=raw)
         .withColumn("channel", F.lit("inbound")),
-        application_touches(inputs.applications, lookup, w, cfg, with_time)
+        application_touches(inputs.applications, lookup, w, cfg, with_time, raw)
         .withColumn("channel", F.lit("application")),
     ]
-    cols = ["channel", *TOUCH_COLUMNS] + (["event_at"] if with_time else [])
+    cols = (["channel", *TOUCH_COLUMNS] + (["event_at"] if with_time else [])
+            + (["raw_email", "raw_phone"] if raw else []))
     out = parts[0].select(*cols)
     for p in parts[1:]:
         out = out.unionByName(p.select(*cols))
