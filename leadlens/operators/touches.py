@@ -20,7 +20,9 @@ TOUCH_COLUMNS = ("source_id", "ad_key", "email", "phone", "is_icp")
 CHANNELS = ("signup", "inbound", "application")
 
 
-RAW_CONTACTS = [F.col("email").alias("raw_email"), F.col("phone").alias("raw_phone")]
+def raw_contacts() -> list:
+    """The uncleaned contact fields, kept for strict identity matching."""
+    return [F.col("email").alias("raw_email"), F.col("phone").alias("raw_phone")]
 
 
 def _as_touch(df: DataFrame, id_col: str, lookup: DataFrame, icp, extra=()) -> DataFrame:
@@ -40,7 +42,7 @@ def signup_touches(signups: DataFrame, lookup: DataFrame, w: ReportWindow,
                          & (F.col("course_slug") == F.lit(cfg.signup_course_slug))
                          & (F.col("marketing_slug") == F.lit(cfg.signup_marketing_slug)))
     extra = [F.col("date_joined").alias("event_at")] if with_time else []
-    return _as_touch(rows, "signup_id", lookup, F.lit(0), extra + (RAW_CONTACTS if raw else []))
+    return _as_touch(rows, "signup_id", lookup, F.lit(0), extra + (raw_contacts() if raw else []))
 
 
 def inbound_touches(inbound_forms: DataFrame, lookup: DataFrame, w: ReportWindow,
@@ -55,7 +57,7 @@ def inbound_touches(inbound_forms: DataFrame, lookup: DataFrame, w: ReportWindow
     if not placements:
         extra = [*extra, F.col("from_source")]
     if raw:
-        extra = [*extra, *RAW_CONTACTS]
+        extra = [*extra, *raw_contacts()]
     return _as_touch(inbound_forms.where(cond), "response_id", lookup,
                      inbound_icp("expertise", "experience", cfg), extra)
 
@@ -83,7 +85,7 @@ def application_touches(applications: DataFrame, lookup: DataFrame, w: ReportWin
             & is_paid_source("utm_source", cfg)
             & F.col("course_slug").isin(*cfg.application_courses))
     extra = [application_event_time().alias("event_at")] if with_time else []
-    extra += RAW_CONTACTS if raw else []
+    extra += raw_contacts() if raw else []
     return _as_touch(applications.where(cond), "application_id", lookup,
                      application_icp("expertise", "experience", "role", cfg), extra)
 
