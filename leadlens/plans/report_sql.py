@@ -18,7 +18,7 @@ def render(sql: str, w: ReportWindow) -> str:
     return sql.replace("$W_START", w.start.isoformat()).replace("$W_END", w.end.isoformat())
 
 
-def _quoted(values) -> str:
+def quoted(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
@@ -101,7 +101,7 @@ ads_in_scope AS (
            AS campaign_id,
          campaign_name, platform, date, cost, impressions, outbound_clicks
   FROM ad_daily, params
-  WHERE platform = '{_C.platform}' AND campaign_name IN ({_quoted(_C.campaigns)})
+  WHERE platform = '{_C.platform}' AND campaign_name IN ({quoted(_C.campaigns)})
     AND date BETWEEN w_start AND w_end
 ),
 ad_rollup AS (
@@ -119,40 +119,40 @@ signup_touches AS (
          s.date_joined AS event_at
   FROM signups s CROSS JOIN params LEFT JOIN alias_lookup a ON a.variant_key = {K('s.utm_medium')}
   WHERE CAST(s.date_joined AS DATE) BETWEEN w_start AND w_end
-    AND lower(s.utm_source) IN ({_quoted(_C.paid_sources)})
+    AND lower(s.utm_source) IN ({quoted(_C.paid_sources)})
     AND s.course_slug = '{_C.signup_course_slug}' AND s.marketing_slug = '{_C.signup_marketing_slug}'
 ),
 inbound_rows AS (
   SELECT f.*, coalesce(a.canonical_key, {K('f.utm_medium')}) AS ad_key
   FROM inbound_forms f CROSS JOIN params LEFT JOIN alias_lookup a ON a.variant_key = {K('f.utm_medium')}
   WHERE {LOCAL_DAY('f.created_at')} BETWEEN w_start AND w_end
-    AND lower(f.utm_source) IN ({_quoted(_C.paid_sources)})
+    AND lower(f.utm_source) IN ({quoted(_C.paid_sources)})
 ),
 inbound_scored AS (
   SELECT response_id AS source_id, ad_key, {LIGHT('email')} AS email, {PHONE('phone')} AS phone,
          CASE WHEN regexp_replace(expertise, '[^a-zA-Z0-9 /]', '', 'g') = '{_C.inbound_icp_expertise}'
                    AND experience IS NOT NULL
-                   AND experience NOT IN ({_quoted(_C.inbound_excluded_experience)})
+                   AND experience NOT IN ({quoted(_C.inbound_excluded_experience)})
               THEN 1 ELSE 0 END AS is_icp,
          created_at AS event_at, from_source
   FROM inbound_rows
 ),
 inbound_touches AS (
   SELECT source_id, ad_key, email, phone, is_icp, event_at FROM inbound_scored
-  WHERE from_source IN ({_quoted(_C.inbound_placements)})
+  WHERE from_source IN ({quoted(_C.inbound_placements)})
 ),
 application_touches AS (
   SELECT p.application_id AS source_id, coalesce(a.canonical_key, {K('p.utm_medium')}) AS ad_key,
          {LIGHT('p.email')} AS email, {PHONE('p.phone')} AS phone,
          CASE WHEN p.expertise = '{_C.application_icp_expertise}' AND p.experience IS NOT NULL
-                   AND p.experience NOT IN ({_quoted(_C.application_excluded_experience)})
+                   AND p.experience NOT IN ({quoted(_C.application_excluded_experience)})
                    AND (p.role IS NULL OR p.role <> '{_C.application_excluded_role}')
               THEN 1 ELSE 0 END AS is_icp,
          coalesce(p.created_at, p.updated_at) AS event_at
   FROM applications p CROSS JOIN params LEFT JOIN alias_lookup a ON a.variant_key = {K('p.utm_medium')}
   WHERE {LOCAL_DAY('coalesce(p.created_at, p.updated_at)')} BETWEEN w_start AND w_end
-    AND lower(p.utm_source) IN ({_quoted(_C.paid_sources)})
-    AND p.course_slug IN ({_quoted(_C.application_courses)})
+    AND lower(p.utm_source) IN ({quoted(_C.paid_sources)})
+    AND p.course_slug IN ({quoted(_C.application_courses)})
 ),
 all_touches AS (
   SELECT 'signup' AS channel, * FROM signup_touches
@@ -197,7 +197,7 @@ latest_enrollments AS (
                    enrolled_on ASC NULLS LAST, alt_email ASC NULLS LAST, phone ASC NULLS LAST,
                    lead_created_on ASC NULLS LAST) AS rn
         FROM enrollment_rows) r, params
-  WHERE rn = 1 AND course_enrolled IN ({_quoted(_C.track_courses)})
+  WHERE rn = 1 AND course_enrolled IN ({quoted(_C.track_courses)})
     AND day(enrolled_on) BETWEEN day(w_start) AND day(w_end)
 ),
 conversion_candidates AS (
@@ -242,7 +242,7 @@ window_activity AS (
 first_assignments AS (
   SELECT prospect_id, {LIGHT('lead_owner')} AS lead_owner, min(modified_on) AS assigned_at
   FROM window_activity
-  WHERE event IN ({_quoted(_C.assignment_events)}) AND prospect_stage = '{_C.lead_stage}'
+  WHERE event IN ({quoted(_C.assignment_events)}) AND prospect_stage = '{_C.lead_stage}'
   GROUP BY 1, 2
 ),
 roster_matched_assignments AS (
@@ -481,7 +481,7 @@ GROUP BY channel, ad_key""")
 
 PLACEMENT_LEAD_COUNTS_SQL = _q(f"""
 SELECT from_source, ad_key,
-       coalesce(from_source IN ({_quoted(_C.inbound_placements)}), false) AS allowed,
+       coalesce(from_source IN ({quoted(_C.inbound_placements)}), false) AS allowed,
        CAST(count(DISTINCT email) AS BIGINT) AS leads,
        CAST(count(DISTINCT CASE WHEN is_icp = 1 THEN coalesce(email, phone) END) AS BIGINT)
          AS icp_leads
@@ -549,7 +549,7 @@ SELECT m.lead_owner, CAST(count(*) AS BIGINT) AS assigned,
        CAST(count(*) FILTER (WHERE f.is_session_done = 1) AS BIGINT) AS sessions_done,
        CAST(count(*) FILTER (WHERE EXISTS (
          SELECT 1 FROM crm_activity c, params
-         WHERE c.prospect_id = m.prospect_id AND c.course_enrolled IN ({_quoted(_C.track_courses)})
+         WHERE c.prospect_id = m.prospect_id AND c.course_enrolled IN ({quoted(_C.track_courses)})
            AND CAST(c.enrolled_on AS DATE) BETWEEN w_start AND w_end)) AS BIGINT) AS enrolled
 FROM roster_matched_assignments m LEFT JOIN prospect_stage_flags f ON f.prospect_id = m.prospect_id
 GROUP BY m.lead_owner""")

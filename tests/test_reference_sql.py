@@ -11,8 +11,10 @@ import pytest
 from compare import compare, duck_connection
 from conftest import data_dir
 from leadlens.config import DEFAULT_WINDOW
+from leadlens.operators import tables_sql as S
 from leadlens.plans import jobs
 from leadlens.plans import report_sql as R
+from leadlens.streaming import feeds
 
 NAMES = sorted(n[:-4].lower() for n in dir(R) if n.endswith("_SQL"))
 FOLDERS = ["odd", "sf0.001"]
@@ -31,3 +33,16 @@ def test_query_matches_reference_sql(spark, connections, folder, name):
     df = getattr(jobs, name)(spark, data_dir(folder))
     sql = R.render(getattr(R, name.upper() + "_SQL"), DEFAULT_WINDOW)
     assert compare(df, connections[folder], sql) == []
+
+
+TABLE_NAMES = sorted(n[:-4].lower() for n in dir(S) if n.endswith("_SQL"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", TABLE_NAMES)
+def test_whole_table_query_matches_reference_sql(spark, connections, folder, name):
+    if folder not in connections:
+        pytest.skip(f"no {folder} tables")
+    job = getattr(jobs, name, None) or getattr(feeds, name)
+    df = job(spark, data_dir(folder))
+    assert compare(df, connections[folder], getattr(S, name.upper() + "_SQL")) == []
