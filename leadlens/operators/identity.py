@@ -34,8 +34,10 @@ def _row_nodes(df: DataFrame, email_cols: list[str], group_col: str | None) -> D
     """``(row, node)`` pairs: the valid identifiers of each row."""
     nodes = F.array(*[email_node(c) for c in email_cols], phone_node("phone"))
     keep = [F.col(group_col).alias("grp")] if group_col else [F.lit(None).cast("string").alias("grp")]
-    return (df.select(F.monotonically_increasing_id().alias("row"), *keep,
-                      F.explode(nodes).alias("node"))
+    # The row id is fixed before the explode so all nodes of a row share it.
+    numbered = df.select(F.monotonically_increasing_id().alias("row"), *keep,
+                         nodes.alias("nodes"))
+    return (numbered.select("row", "grp", F.explode("nodes").alias("node"))
             .where(F.col("node").isNotNull()))
 
 
