@@ -13,20 +13,3 @@ def broadcast_if_small(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
     runtime statistics) picks a shuffle join instead.
     """
     return F.broadcast(df) if rows <= max_rows else df
-
-
-def null_last(col: str):
-    """Sort key pieces for an ascending order with nulls last."""
-    return [F.col(col).isNull(), F.col(col)]
-
-
-def top1_struct(order: list, payload: list[str]):
-    """``min`` of a struct that orders by ``order`` and carries ``payload``.
-
-    Used as an aggregate, it picks one row per group with a partial (map-side)
-    step, so a group holding a third of all rows is reduced on every task
-    before the shuffle and never gathered in one place.
-    """
-    fields = [c.alias(f"_k{i}") for i, c in enumerate(order)]
-    fields += [F.col(p).alias(p) for p in payload]
-    return F.min(F.struct(*fields))
