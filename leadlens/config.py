@@ -88,7 +88,7 @@ class ReportWindow:
 
 
 # The standing report window used when a job is run without one.
-DEFAULT_WINDOW = ReportWindow(date(2026, 3, 1), date(2026, 3, 17))
+DEFAULT_WINDOW = ReportWindow(date(2026, 6, 2), date(2026, 6, 29))
 
 
 @dataclass(frozen=True)

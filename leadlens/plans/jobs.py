@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT_CONFIG, DEFAULT_WINDOW, ReportConfig, ReportWindow
-from leadlens.operators import ads, aliases, conversions, crm, funnel, identity, leads, merge, quality
+from leadlens.operators import (ads, aliases, conversions, crm, funnel, identity, leads, markov,
+                                merge, propensity, quality, response)
 from leadlens.operators import touches as touch_ops
 from leadlens.plans import report as report_plans
 from leadlens.plans.report import FunnelReport
@@ -351,3 +352,23 @@ def cluster_leads_captured(spark, base, window=None, cfg=None) -> DataFrame:
     clusters = identity.identity_clusters(r.inputs.signups, r.inputs.inbound_forms,
                                           r.inputs.applications, r.inputs.crm_activity)
     return identity.cluster_leads_captured(touches, clusters)
+
+
+# -- models --------------------------------------------------------------------------
+
+def spend_response_curve(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per campaign: power-law fit of daily captured leads to daily spend."""
+    r = report_for(spark, base, window, cfg)
+    return response.spend_response_curve(r.ad_rows, r.rollup, r.timed_touches, r.cfg)
+
+
+def markov_attribution(spark, base, window=None, cfg=None) -> DataFrame:
+    """Enrollments credited to ads by removal effect in a first-order chain."""
+    r = report_for(spark, base, window, cfg)
+    return markov.markov_attribution(r.timed_touches, r.rollup, r.enrollments)
+
+
+def enrollment_propensity(spark, base, window=None, cfg=None) -> DataFrame:
+    """The window's leads scored by a model trained on the month before."""
+    r = report_for(spark, base, window, cfg)
+    return propensity.enrollment_propensity(r.inputs, r.lookup, r.w, r.cfg)
