@@ -30,44 +30,38 @@ def phone_node(col) -> F.Column:
     return F.when(F.length(v) == 10, F.concat(F.lit("phone:"), v))
 
 
-def _row_nodes(df: DataFrame, email_cols: list[str], group_col: str | None) -> DataFrame:
-    """``(row, node)`` pairs: the valid identifiers of each row."""
-    nodes = F.array(*[email_node(c) for c in email_cols], phone_node("phone"))
-    keep = [F.col(group_col).alias("grp")] if group_col else [F.lit(None).cast("string").alias("grp")]
-    # The row id is fixed before the explode so all nodes of a row share it.
-    numbered = df.select(F.monotonically_increasing_id().alias("row"), *keep,
-                         nodes.alias("nodes"))
-    return (numbered.select("row", "grp", F.explode("nodes").alias("node"))
-            .where(F.col("node").isNotNull()))
-
-
-def _star_edges(pairs: DataFrame, key: str) -> DataFrame:
-    """Link every node of a group to the group's smallest node: a star
-    instead of all pairs, with the same connectivity."""
-    centres = pairs.groupBy(key).agg(F.min("node").alias("centre"))
-    return (pairs.join(centres, key).where(F.col("node") != F.col("centre"))
-            .select(F.col("node").alias("u"), F.col("centre").alias("v")))
+def _row_stars(df: DataFrame, email_cols: list[str], group_col: str | None) -> DataFrame:
+    """Per row: its valid identifiers, their smallest (the row's centre), and
+    the row's prospect (``grp``) when it has one. Linking every identifier to
+    the centre connects the row without emitting all pairs, and needs no
+    shuffle."""
+    nodes = F.array_compact(F.array(*[email_node(c) for c in email_cols], phone_node("phone")))
+    grp = F.col(group_col) if group_col else F.lit(None).cast("string")
+    rows = df.select(grp.alias("grp"), nodes.alias("nodes")).where(F.size("nodes") > 0)
+    return rows.withColumn("centre", F.array_min("nodes"))
 
 
 def identity_graph(signups: DataFrame, inbound_forms: DataFrame, applications: DataFrame,
                    crm: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(nodes, edges)`` of the identity graph over all rows and dates."""
-    parts = [_row_nodes(signups, ["email"], None), _row_nodes(inbound_forms, ["email"], None),
-             _row_nodes(applications, ["email"], None),
-             _row_nodes(crm, ["email", "alt_email"], "prospect_id")]
-    pairs = parts[0]
-    for p in parts[1:]:
-        pairs = pairs.unionByName(p)
-    # Row ids from different tables may coincide, so rows are keyed per table.
-    row_pairs = None
-    for i, p in enumerate(parts):
-        tagged = p.select(F.concat(F.lit(f"{i}:"), F.col("row").cast("string")).alias("row"), "node")
-        row_pairs = tagged if row_pairs is None else row_pairs.unionByName(tagged)
-    by_row = _star_edges(row_pairs.distinct(), "row")
-    prospect_pairs = parts[3].where(F.col("grp").isNotNull()).select("grp", "node").distinct()
-    by_prospect = _star_edges(prospect_pairs, "grp")
-    nodes = pairs.select("node").distinct()
-    return nodes, by_row.unionByName(by_prospect).distinct()
+    """``(nodes, edges)`` of the identity graph over all rows and dates.
+
+    Rows of one prospect are connected by linking each row's centre to the
+    prospect's smallest centre.
+    """
+    stars = [_row_stars(signups, ["email"], None), _row_stars(inbound_forms, ["email"], None),
+             _row_stars(applications, ["email"], None),
+             _row_stars(crm, ["email", "alt_email"], "prospect_id")]
+    pairs = None
+    for part in stars:
+        # Self pairs (node, node) carry the nodes that have no edge.
+        p = part.select(F.explode("nodes").alias("u"), F.col("centre").alias("v"))
+        pairs = p if pairs is None else pairs.unionByName(p)
+    centres = stars[3].where(F.col("grp").isNotNull()).select("grp", "centre").distinct()
+    prospect_min = centres.groupBy("grp").agg(F.min("centre").alias("v"))
+    by_prospect = centres.join(prospect_min, "grp").select(F.col("centre").alias("u"), "v")
+    graph = pairs.unionByName(by_prospect).distinct().checkpoint()
+    nodes = graph.select(F.col("u").alias("node")).distinct()
+    return nodes, graph.where(F.col("u") != F.col("v"))
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -94,14 +88,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .select("u", F.col("m").alias("v")).distinct())
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Edge count and an order-independent hash sum: if either differs
+    between two edge sets, the sets differ."""
+    h = F.xxhash64("u", "v").cast("decimal(20,0)")
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
+    return row["n"], row["h"]
+
+
+def _same_edges(a: DataFrame, b: DataFrame, sig_a: tuple, sig_b: tuple) -> bool:
+    """Exact equality of two edge sets; the cheap signature rules out most
+    differences and the set difference confirms equality."""
+    if sig_a != sig_b:
+        return False
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` with component = smallest node of its component."""
-    current = edges.where(F.col("u") != F.col("v")).checkpoint()
+    current = edges.where(F.col("u") != F.col("v")).distinct().checkpoint()
+    current_sig = _signature(current)
     for _ in range(max_rounds):
         large = _large_star(current).checkpoint()
-        changed = not (large.exceptAll(current).isEmpty() and current.exceptAll(large).isEmpty())
+        large_sig = _signature(large)
+        converged = _same_edges(large, current, large_sig, current_sig)
         current = _small_star(large).checkpoint()
-        if not changed:
+        current_sig = _signature(current)
+        if converged:
             break
     else:
         raise RuntimeError(f"identity graph did not converge in {max_rounds} rounds")
