@@ -89,6 +89,13 @@ def ad_payload_quarantine(ad_daily: DataFrame) -> tuple[DataFrame, DataFrame]:
     return quarantined, clean
 
 
+def store_quarantine(ad_daily: DataFrame, quarantine_path: str, clean_path: str) -> None:
+    """Write quarantined delivery rows and clean rows to their own tables."""
+    quarantined, clean = ad_payload_quarantine(ad_daily)
+    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.mode("overwrite").parquet(clean_path)
+
+
 def approx_daily_cpc_quantiles(ad_daily: DataFrame, w: ReportWindow, cfg: ReportConfig,
                                accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of daily cost per click per

@@ -74,3 +74,14 @@ def lead_table_dedup(signups: DataFrame, inbound_forms: DataFrame,
         out = out.unionByName(p)
     return out
 
+
+
+def store_lead_tables(events: dict[str, DataFrame], out_path: str) -> dict[str, str]:
+    """Write one deduplicated table per channel under ``out_path``; each is
+    replaced whole on rerun. Returns the folder of each channel."""
+    folders = {}
+    for channel, df in events.items():
+        folder = f"{out_path.rstrip('/')}/{channel}"
+        df.write.mode("overwrite").parquet(folder)
+        folders[channel] = folder
+    return folders

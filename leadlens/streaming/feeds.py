@@ -201,3 +201,38 @@ def streaming_prospect_funnel(spark: SparkSession, base: str,
     """Per-prospect funnel state, kept current from the CRM files under ``base``."""
     out, chk = _folders(spark, base, "streaming_prospect_funnel")
     return run_prospect_funnel(spark, base, out, chk, cfg or DEFAULT_CONFIG)
+
+
+# -- incremental loads of input files ----------------------------------------------
+
+def run_activity_merge(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
+                       max_files: int | None = None) -> DataFrame:
+    """Load new CRM activity files from ``folder`` into the stored
+    deduplicated activity table (one row per activity id). The stream's
+    checkpoint records which files were loaded, so a restart skips them; a
+    replayed batch merges into the same rows."""
+    _run(file_stream(spark, folder, "crm_activity", max_files), out_path, checkpoint,
+         lambda df: df.dropDuplicates(["activity_id"]))
+    return read_snapshot(spark, out_path)
+
+
+def run_restatement_merge(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
+                          max_files: int | None = None) -> DataFrame:
+    """Upsert new ad delivery files into the stored current table: per ad and
+    day the load with the greatest ``loaded_at``, whatever the arrival order."""
+    _run(file_stream(spark, folder, "ad_daily", max_files), out_path, checkpoint,
+         latest_restatements)
+    return read_snapshot(spark, out_path)
+
+
+def crm_activity_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
+    """The deduplicated CRM activity table kept from the files under ``base``."""
+    out, chk = _folders(spark, base, "crm_activity_incremental_merge")
+    return run_activity_merge(spark, base, out, chk)
+
+
+def ad_daily_restatement_merge(spark: SparkSession, base: str) -> DataFrame:
+    """The current ad delivery table (latest load per ad and day) kept from
+    the files under ``base``."""
+    out, chk = _folders(spark, base, "ad_daily_restatement_merge")
+    return run_restatement_merge(spark, base, out, chk)

@@ -43,6 +43,6 @@ TABLE_NAMES = sorted(n[:-4].lower() for n in dir(S) if n.endswith("_SQL"))
 def test_whole_table_query_matches_reference_sql(spark, connections, folder, name):
     if folder not in connections:
         pytest.skip(f"no {folder} tables")
-    job = getattr(jobs, name, None) or getattr(feeds, name)
+    job = getattr(feeds, name, None) or getattr(jobs, name)
     df = job(spark, data_dir(folder))
     assert compare(df, connections[folder], getattr(S, name.upper() + "_SQL")) == []

@@ -53,3 +53,38 @@ def test_backfill_restarts_and_redoes_one_month(spark, scratch_dir):
     assert {m: os.path.getmtime(f"{out}/month={m}/_SUCCESS") for m in months} == stamp
     redo = backfill_monthly_reports(inputs, out, redo=(months[0],)).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, full)) == sorted(map(tuple, redo))
+
+
+def test_quarantine_and_clean_tables_make_up_the_input(spark, scratch_dir):
+    from leadlens.operators.ads import store_quarantine
+    from leadlens.sources.io import load_table
+    ad_daily = load_table(spark, data_dir("odd"), "ad_daily")
+    q, c = os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "c")
+    store_quarantine(ad_daily, q, c)
+    quarantined, clean = spark.read.parquet(q), spark.read.parquet(c)
+    assert quarantined.count() + clean.count() == ad_daily.count()
+    assert set(clean.columns) == set(ad_daily.columns)
+    assert {r["reason"] for r in quarantined.select("reason").distinct().collect()} <= {
+        "null", "invalid", "missing"}
+
+
+def test_lead_tables_one_per_channel(spark, scratch_dir):
+    from leadlens.operators.merge import lead_events, store_lead_tables
+    inputs = load_inputs(spark, data_dir("odd"))
+    folders = store_lead_tables(lead_events(inputs.signups, inputs.inbound_forms,
+                                            inputs.applications), scratch_dir)
+    ids = {"signup": ("signups", "signup_id"), "inbound": ("inbound_forms", "response_id"),
+           "application": ("applications", "application_id")}
+    for channel, folder in folders.items():
+        table, key = ids[channel]
+        stored = spark.read.parquet(folder)
+        assert stored.count() == getattr(inputs, table).select(key).distinct().count()
+        assert stored.select("source_id").distinct().count() == stored.count()
+
+
+def test_schema_mismatch_fails_the_load(spark, scratch_dir):
+    from leadlens.sources.io import SchemaMismatch, load_table
+    bad = os.path.join(scratch_dir, "ad_aliases.parquet")
+    spark.createDataFrame([("a", 1)], "variant string, canonical int").write.parquet(bad)
+    with pytest.raises(SchemaMismatch):
+        load_table(spark, scratch_dir, "ad_aliases")

@@ -75,3 +75,20 @@ def test_feed_survives_restart_and_matches_batch(spark, arriving, feed):
     con = duck_connection(data_dir("sf0.001"))
     assert compare(got, con, sql) == []
     assert compare(again, con, sql) == []
+
+
+@pytest.mark.parametrize("table", ["crm_activity", "ad_daily"])
+def test_incremental_file_merge_survives_restart(spark, arriving, table):
+    scratch, incoming, files = arriving
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    run = feeds.run_activity_merge if table == "crm_activity" else feeds.run_restatement_merge
+    _deliver(files, incoming, 1)
+    run(spark, incoming, out, chk, max_files=1)
+    _deliver(files, incoming, 3)
+    run(spark, incoming, out, chk, max_files=1)
+    _deliver(files, incoming, 4)
+    got = run(spark, incoming, out, chk, max_files=2)
+    sql = S.CRM_ACTIVITY_INCREMENTAL_MERGE_SQL if table == "crm_activity" \
+        else S.AD_DAILY_RESTATEMENT_MERGE_SQL
+    assert compare(got.select(*load_table(spark, data_dir("sf0.001"), table).columns),
+                   duck_connection(data_dir("sf0.001")), sql) == []
