@@ -93,14 +93,22 @@ def touch_match_keys(touches: DataFrame) -> DataFrame:
 
 
 def match_candidates(enrollments: DataFrame, touches: DataFrame,
-                     touch_cols: tuple[str, ...] = ()) -> DataFrame:
+                     touch_cols: tuple[str, ...] = (), distinct: bool = False) -> DataFrame:
     """Every (enrollment, touch) pair matching by email, alternate or phone,
     with its rank. A phone match needs the touch email to differ null-safely
     from both CRM emails. ``touches`` may be raw touches (one row per touch)
-    or distinct contacts; ``touch_cols`` are carried from the touch side."""
+    or distinct contacts; ``touch_cols`` are carried from the touch side.
+
+    With ``distinct`` the touch side is first reduced to distinct
+    ``(kind, value, ad_key, touch email)``, which is all a winner depends on:
+    a value shared by very many contacts (a blank email) then meets each
+    enrollment once per ad key instead of once per contact.
+    """
     ek = enrollment_match_keys(enrollments)
     tk = touch_match_keys(touches).select(
         "kind", "value", F.col("ad_key"), F.col("email").alias("_t_email"), *touch_cols)
+    if distinct:
+        tk = tk.distinct()
     pairs = ek.join(tk, ["kind", "value"], "inner")
     phone_ok = (~F.col("_t_email").eqNullSafe(F.col("email"))
                 & ~F.col("_t_email").eqNullSafe(F.col("alt_email")))

@@ -127,3 +127,19 @@ def approx_leads_captured(touches: DataFrame, rsd: float = 0.01) -> DataFrame:
     Repeated rows never raise an estimate."""
     return touches.groupBy("ad_key").agg(
         F.approx_count_distinct("email", rsd).cast("double").alias("leads_estimate"))
+
+
+def ad_key_collisions(rollup: DataFrame, counts: DataFrame) -> DataFrame:
+    """Ad keys shared by two or more in-scope ads: each such ad receives the
+    key's full lead counts, so the TOTAL row counts the key's captured leads
+    ``ads - 1`` extra times. Lists the ads and that overcount."""
+    shared = (rollup.where(F.col("ad_key").isNotNull()).groupBy("ad_key")
+              .agg(F.count(F.lit(1)).alias("ads"),
+                   F.array_sort(F.collect_set("ad_id")).alias("ad_ids"),
+                   F.array_sort(F.collect_set("ad_name")).alias("ad_names"))
+              .where(F.col("ads") >= 2))
+    captured = counts.select("ad_key", "leads_captured")
+    return (shared.join(captured, "ad_key", "left")
+            .withColumn("leads_captured", F.coalesce(F.col("leads_captured"), F.lit(0)).cast("long"))
+            .withColumn("extra_leads_in_total",
+                        ((F.col("ads") - 1) * F.col("leads_captured")).cast("long")))

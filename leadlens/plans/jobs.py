@@ -372,3 +372,9 @@ def enrollment_propensity(spark, base, window=None, cfg=None) -> DataFrame:
     """The window's leads scored by a model trained on the month before."""
     r = report_for(spark, base, window, cfg)
     return propensity.enrollment_propensity(r.inputs, r.lookup, r.w, r.cfg)
+
+
+def ad_key_collisions(spark, base, window=None, cfg=None) -> DataFrame:
+    """Ad keys shared by several in-scope ads and how much TOTAL over-counts them."""
+    r = report_for(spark, base, window, cfg)
+    return leads.ad_key_collisions(r.rollup, r.lead_counts)

@@ -109,7 +109,7 @@ class FunnelReport:
     @cached_property
     def winners(self) -> DataFrame:
         # Repeated touches never change a winner, so match distinct contacts.
-        cands = conversions.match_candidates(self.enrollments, self.keys)
+        cands = conversions.match_candidates(self.enrollments, self.keys, distinct=True)
         return conversions.pick_winners(cands.select(*conversions.CANDIDATE_COLUMNS))
 
     @cached_property
