@@ -248,3 +248,35 @@ def period_over_period(inputs: Inputs, w: ReportWindow,
     return cur.join(prev, "ad_id", "full").select(
         "ad_id", "spend_cur", "spend_prev", "leads_cur", "leads_prev",
         "conversions_cur", "conversions_prev")
+
+
+def display_labels(cfg: ReportConfig = DEFAULT_CONFIG) -> dict[str, str]:
+    """Human-readable headers of the report columns, for sheets and CSV."""
+    labels = {
+        "ad_id": "Ad ID", "ad_name": "Ad Name", "ad_group_name": "Ad Group Name",
+        "campaign_name": "Campaign Name", "spend": "Ad Spend", "impressions": "Impressions",
+        "link_clicks": "Link Clicks", "ctr_pct": "CTR%", "cpm": "CPM",
+        "cost_per_click": "Cost per Link Click", "inbounds": "Inbound Requests",
+        "applications": "Apply Form Fills", "leads_captured": "Leads Captured",
+        "cost_per_captured": "Cost per Lead Captured", "leads_generated": "Leads Generated",
+        "cost_per_generated": "Cost per Lead Generated", "icp_leads": "Qualified Leads",
+        "cost_per_icp": "Cost per Qualified Lead", "assigned_leads": "Assigned Leads",
+        "cost_per_assigned": "Cost per Assigned Lead", "prospects": "Prospects",
+        "sessions_scheduled": "Sessions Scheduled", "sessions_done": "Sessions Done",
+        "conversions": "Total Enrollments", "cost_per_conversion": "Cost per Enrollment",
+    }
+    for short, course in cfg.tracks:
+        labels[f"m0_{short}"] = f"M0 Enrollments ({course})"
+        labels[f"m1_{short}"] = f"M-1 Enrollments ({course})"
+    return labels
+
+
+def present(report: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The report in display order with display headers, ordering column dropped."""
+    labels = display_labels(cfg)
+    return ordered(report).select(*[F.col(c).alias(labels[c]) for c in report_columns(cfg)])
+
+
+def ordered(report: DataFrame) -> DataFrame:
+    """Ads by campaign, name and id, TOTAL last."""
+    return report.orderBy("row_order")

@@ -8,6 +8,7 @@ loudly instead of producing a quietly wrong report.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,11 +79,20 @@ def inputs_from_tables(spark: SparkSession, names: dict[str, str] | None = None)
     return Inputs(**{t: check_schema(spark.table(names.get(t, t)), t) for t in TABLES})
 
 
+def load_roster(spark: SparkSession, source) -> DataFrame:
+    """The owner roster from a DataFrame, a catalog table or view name (for
+    example a saved query), or a folder holding ``owner_roster.parquet``."""
+    if isinstance(source, DataFrame):
+        return check_schema(source, "owner_roster")
+    if "/" in source:
+        return load_table(spark, source, "owner_roster")
+    return check_schema(spark.table(source), "owner_roster")
+
+
 def stamp_run(report: DataFrame, window, synced_at) -> DataFrame:
     """Add the refresh time (UTC, whole seconds) and the window used to every row."""
     synced = synced_at.replace(microsecond=0)
     if synced.tzinfo is not None:
-        from datetime import timezone
         synced = synced.astimezone(timezone.utc).replace(tzinfo=None)
     return report.withColumns({
         "synced_at": F.lit(synced.isoformat(sep=" ")).cast("timestamp_ntz"),

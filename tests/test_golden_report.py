@@ -140,3 +140,18 @@ def test_conflicting_aliases_are_rejected(spark):
                                                dict(variant="A_B", canonical="Y")])
     with pytest.raises(AliasConflict):
         FunnelReport(inputs, W, CFG).report
+
+
+def test_presented_report_has_display_headers_in_order(spark):
+    from leadlens.plans.report import present
+    shown = present(FunnelReport(golden_inputs(spark), W, CFG).report, CFG)
+    assert shown.columns[:3] == ["Ad ID", "Ad Name", "Ad Group Name"]
+    assert "M-1 Enrollments (Course B)" in shown.columns and len(shown.columns) == 29
+    assert [r["Ad ID"] for r in shown.collect()] == ["A3", "A1", "A2", "TOTAL"]
+
+
+def test_roster_from_a_view(spark):
+    from leadlens.sources.io import load_roster
+    inputs = golden_inputs(spark)
+    inputs.owner_roster.createOrReplaceTempView("saved_roster")
+    assert load_roster(spark, "saved_roster").count() == 2
