@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.columns import email_strict, phone_strict
+from leadlens.sources.sinks import shared_scratch
 
 EMAIL_OK = "^[^@]+@[^@]+$"
 
@@ -59,6 +60,7 @@ def identity_graph(signups: DataFrame, inbound_forms: DataFrame, applications: D
     centres = stars[3].where(F.col("grp").isNotNull()).select("grp", "centre").distinct()
     prospect_min = centres.groupBy("grp").agg(F.min("centre").alias("v"))
     by_prospect = centres.join(prospect_min, "grp").select(F.col("centre").alias("u"), "v")
+    shared_scratch(pairs.sparkSession)
     graph = pairs.unionByName(by_prospect).distinct().checkpoint()
     nodes = graph.select(F.col("u").alias("node")).distinct()
     return nodes, graph.where(F.col("u") != F.col("v"))
@@ -106,6 +108,7 @@ def _same_edges(a: DataFrame, b: DataFrame, sig_a: tuple, sig_b: tuple) -> bool:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` with component = smallest node of its component."""
+    shared_scratch(edges.sparkSession)
     current = edges.where(F.col("u") != F.col("v")).distinct().checkpoint()
     current_sig = _signature(current)
     for _ in range(max_rounds):

@@ -10,6 +10,7 @@ the same version key rewrites only its own sub-folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,9 +89,10 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def shared_scratch(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Used for lineage-cutting checkpoints and intermediate tables. The
-    setting must name storage every executor can reach; there is no local
-    fallback.
+    Used for lineage-cutting checkpoints and stored intermediate tables. On a
+    cluster the setting must name storage every executor can reach and there
+    is no fallback; a local-mode session without the setting (one machine,
+    as in tests) gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -98,8 +100,10 @@ def shared_scratch(spark: SparkSession) -> str:
         return found
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by "
-                           "all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared "
+                               "by all executors")
+        configured = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -109,3 +109,28 @@ def test_count_laws(spark):
         overlap[o["ad_key"]] = overlap.get(o["ad_key"], 0) + o["emails"]
     captured = {c["ad_key"]: c["leads_captured"] for c in counts if c["leads_captured"]}
     assert overlap == captured
+
+
+def test_period_over_period_matches_two_reports(spark):
+    base = data_dir("sf0.01")
+    got = {r["ad_id"]: r for r in jobs.period_over_period_report(spark, base).collect()}
+    cur = {r["ad_id"]: r for r in jobs.ad_funnel_report(spark, base).collect() if r["ad_id"] != "TOTAL"}
+    prev_w = DEFAULT_WINDOW.previous_month_same_days()
+    prev = {r["ad_id"]: r for r in jobs.ad_funnel_report(spark, base, window=prev_w).collect()
+            if r["ad_id"] != "TOTAL"}
+    assert set(got) == set(cur) | set(prev)
+    for ad_id, row in got.items():
+        c, p = cur.get(ad_id), prev.get(ad_id)
+        assert (row["spend_cur"], row["leads_cur"], row["conversions_cur"]) == (
+            (c["spend"], c["leads_captured"], c["conversions"]) if c else (None, None, None))
+        assert (row["spend_prev"], row["leads_prev"], row["conversions_prev"]) == (
+            (p["spend"], p["leads_captured"], p["conversions"]) if p else (None, None, None))
+
+
+def test_campaign_rollup_sums_report_rows(spark):
+    base = data_dir("sf0.01")
+    rows = [r for r in jobs.ad_funnel_report(spark, base).collect() if r["ad_id"] != "TOTAL"]
+    for camp in jobs.campaign_funnel_rollup(spark, base).collect():
+        mine = [r for r in rows if r["campaign_name"] == camp["campaign_name"]]
+        assert camp["leads_captured"] == sum(r["leads_captured"] for r in mine)
+        assert camp["conversions"] == sum(r["conversions"] for r in mine)
