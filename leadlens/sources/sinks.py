@@ -86,6 +86,29 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return reader.load(f"{path.rstrip('/')}/v={version}")
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write one micro-batch's output as its own folder of an append-only
+    log; writing the same batch again replaces only that folder."""
+    folder = f"{path.rstrip('/')}/batch={batch_id:012d}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def committed_batches(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the log at ``path`` whose write committed (hold ``_SUCCESS``)."""
+    jvm, fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        folder = f"{path.rstrip('/')}/{name}"
+        if status.isDirectory() and name.startswith("batch=") and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
+            out.append(folder)
+    return sorted(out)
+
+
 def shared_scratch(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

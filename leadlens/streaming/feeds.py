@@ -2,11 +2,14 @@
 
 Each job reads an input table as a file stream with its declared schema and
 a checkpoint, so a restart resumes after the last committed micro-batch.
-Every micro-batch is merged into the stored result by an idempotent,
-order-independent reduction (a max or min per key), so replaying a batch
-after a stop neither loses nor doubles anything, and rows may arrive in any
-order, however late. Results are stored as versioned snapshots (see
-:mod:`leadlens.sources.sinks`) and replaced atomically.
+
+Every result is an idempotent, order-independent reduction per key (a
+distinct, a min, a max, a latest-by-load-time). So each micro-batch only
+writes its own partial result, as one folder of an append-only log keyed by
+the batch id; a replayed batch rewrites its own folder, never doubling it.
+Reading reduces the committed folders again, so rows may arrive in any
+order, however late, and a batch costs in proportion to its own size, not
+to everything stored so far.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from leadlens.operators.merge import latest_restatements
 from leadlens.operators.touches import application_event_time
 from leadlens.sources.io import load_table
 from leadlens.sources.schemas import TABLES
-from leadlens.sources.sinks import current_version, read_snapshot, run_folder, write_snapshot
+from leadlens.sources.sinks import committed_batches, run_folder, write_batch
 
 
 def file_stream(spark: SparkSession, folder: str, name: str,
@@ -34,25 +37,22 @@ def file_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(folder)
 
 
-def _stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_snapshot(spark, path) if current_version(spark, path) else None
-
-
-def _merge_batch(path: str, reduce_fn):
-    """A ``foreachBatch`` function merging each batch into the snapshot at ``path``."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = _stored_or_none(spark, path)
-        merged = reduce_fn(batch if stored is None else stored.unionByName(batch))
-        write_snapshot(merged, path, f"{batch_id:012d}")
-    return merge
+def _run(stream: DataFrame, path: str, checkpoint: str, partial) -> DataFrame:
+    """Drain the stream's available files into the log at ``path``; return
+    the union of all committed partial results (not yet reduced)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(partial(batch), path, batch_id)
 
-
-def _run(stream: DataFrame, path: str, checkpoint: str, reduce_fn) -> None:
-    query = (stream.writeStream.foreachBatch(_merge_batch(path, reduce_fn))
+    query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    spark = stream.sparkSession
+    folders = committed_batches(spark, path)
+    if not folders:
+        empty = spark.createDataFrame([], stream.schema)
+        return spark.createDataFrame([], partial(empty).schema)
+    return spark.read.parquet(*folders)
 
 
 # -- daily paid leads ----------------------------------------------------------
@@ -107,8 +107,8 @@ def run_daily_leads(spark: SparkSession, folder: str, ad_aliases: DataFrame, out
     ``folder``. The stored state is the set of distinct (channel, day, key,
     email) pairs; counts are derived from it, so late rows update old days."""
     stream = lead_stream_touches(spark, folder, ad_aliases, cfg, max_files)
-    _run(stream, out_path, checkpoint, _daily_lead_pairs)
-    return daily_leads_from_pairs(read_snapshot(spark, out_path))
+    logged = _run(stream, out_path, checkpoint, _daily_lead_pairs)
+    return daily_leads_from_pairs(_daily_lead_pairs(logged))
 
 
 # -- monthly ad spend ----------------------------------------------------------
@@ -126,9 +126,9 @@ def run_ad_spend(spark: SparkSession, folder: str, out_path: str, checkpoint: st
     """Keep the current (latest load per ad and day) delivery table up to date
     and return monthly spend derived from it; a restatement arriving later
     revises its month."""
-    _run(file_stream(spark, folder, "ad_daily", max_files), out_path, checkpoint,
-         latest_restatements)
-    return monthly_spend(read_snapshot(spark, out_path))
+    logged = _run(file_stream(spark, folder, "ad_daily", max_files), out_path, checkpoint,
+                  latest_restatements)
+    return monthly_spend(latest_restatements(logged))
 
 
 # -- per-prospect funnel state ---------------------------------------------------
@@ -156,24 +156,14 @@ def combine_prospect_states(states: DataFrame) -> DataFrame:
 def run_prospect_funnel(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
                         cfg: ReportConfig = DEFAULT_CONFIG,
                         max_files: int | None = None) -> DataFrame:
-    """Keep the stored per-prospect funnel table up to date with CRM files."""
+    """Keep the per-prospect funnel table up to date with CRM files."""
     stream = file_stream(spark, folder, "crm_activity", max_files)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = _stored_or_none(batch.sparkSession, out_path)
-        delta = prospect_state_delta(batch, cfg)
-        merged = combine_prospect_states(delta if stored is None else stored.unionByName(delta))
-        write_snapshot(merged, out_path, f"{batch_id:012d}")
-
-    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return read_snapshot(spark, out_path).select(
+    logged = _run(stream, out_path, checkpoint, lambda batch: prospect_state_delta(batch, cfg))
+    return combine_prospect_states(logged).select(
         "prospect_id", "first_assigned_at", "reached_prospect", "reached_scheduled",
         "reached_done", "last_modified_on")
 
 
-
 # -- jobs over a folder of input files --------------------------------------------
 
 def _folders(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
@@ -207,22 +197,22 @@ def streaming_prospect_funnel(spark: SparkSession, base: str,
 
 def run_activity_merge(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
                        max_files: int | None = None) -> DataFrame:
-    """Load new CRM activity files from ``folder`` into the stored
-    deduplicated activity table (one row per activity id). The stream's
-    checkpoint records which files were loaded, so a restart skips them; a
-    replayed batch merges into the same rows."""
-    _run(file_stream(spark, folder, "crm_activity", max_files), out_path, checkpoint,
-         lambda df: df.dropDuplicates(["activity_id"]))
-    return read_snapshot(spark, out_path)
+    """Load new CRM activity files from ``folder`` into the stored activity
+    log and return the deduplicated table (one row per activity id). The
+    stream's checkpoint records which files were loaded, so a restart skips
+    them; a replayed batch rewrites only its own folder."""
+    logged = _run(file_stream(spark, folder, "crm_activity", max_files), out_path, checkpoint,
+                  lambda df: df.dropDuplicates(["activity_id"]))
+    return logged.dropDuplicates(["activity_id"])
 
 
 def run_restatement_merge(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Upsert new ad delivery files into the stored current table: per ad and
     day the load with the greatest ``loaded_at``, whatever the arrival order."""
-    _run(file_stream(spark, folder, "ad_daily", max_files), out_path, checkpoint,
-         latest_restatements)
-    return read_snapshot(spark, out_path)
+    logged = _run(file_stream(spark, folder, "ad_daily", max_files), out_path, checkpoint,
+                  latest_restatements)
+    return latest_restatements(logged)
 
 
 def crm_activity_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
