@@ -14,8 +14,12 @@ from leadlens.config import DEFAULT_CONFIG, ReportWindow
 
 
 def render(sql: str, w: ReportWindow) -> str:
-    """Fill in the window of a reference statement."""
-    return sql.replace("$W_START", w.start.isoformat()).replace("$W_END", w.end.isoformat())
+    """Fill in the window of a reference statement (``$W_*``) and, for
+    statements that compare periods, the same days of the month before
+    (``$P_*``)."""
+    prev = w.previous_month_same_days()
+    return (sql.replace("$W_START", w.start.isoformat()).replace("$W_END", w.end.isoformat())
+            .replace("$P_START", prev.start.isoformat()).replace("$P_END", prev.end.isoformat()))
 
 
 def quoted(values) -> str:
@@ -563,3 +567,16 @@ JOIN (SELECT prospect_id, min(lead_created_on) AS created FROM crm_activity
       WHERE prospect_id IS NOT NULL AND lead_created_on IS NOT NULL GROUP BY prospect_id) c
   ON c.prospect_id = m.prospect_id
 GROUP BY m.lead_owner""")
+
+_PERIOD_ROWS = "SELECT ad_id, spend, leads_captured, conversions FROM report_rows"
+
+PERIOD_OVER_PERIOD_REPORT_SQL = f"""
+SELECT coalesce(c.ad_id, p.ad_id) AS ad_id,
+       CAST(c.spend AS DECIMAL(18,2)) AS spend_cur, CAST(p.spend AS DECIMAL(18,2)) AS spend_prev,
+       CAST(c.leads_captured AS BIGINT) AS leads_cur, CAST(p.leads_captured AS BIGINT) AS leads_prev,
+       CAST(c.conversions AS BIGINT) AS conversions_cur,
+       CAST(p.conversions AS BIGINT) AS conversions_prev
+FROM ({_q(_PERIOD_ROWS)}) c
+FULL JOIN ({_q(_PERIOD_ROWS).replace("$W_START", "$P_START").replace("$W_END", "$P_END")}) p
+  ON p.ad_id = c.ad_id
+"""
