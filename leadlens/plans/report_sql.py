@@ -580,3 +580,14 @@ FROM ({_q(_PERIOD_ROWS)}) c
 FULL JOIN ({_q(_PERIOD_ROWS).replace("$W_START", "$P_START").replace("$W_END", "$P_END")}) p
   ON p.ad_id = c.ad_id
 """
+
+AD_KEY_COLLISIONS_SQL = _q("""
+SELECT r.ad_key, CAST(count(*) AS BIGINT) AS ads,
+       list_sort(list(DISTINCT r.ad_id)) AS ad_ids,
+       list_sort(list(DISTINCT r.ad_name) FILTER (WHERE r.ad_name IS NOT NULL)) AS ad_names,
+       CAST(coalesce(any_value(l.leads_captured), 0) AS BIGINT) AS leads_captured,
+       CAST((count(*) - 1) * coalesce(any_value(l.leads_captured), 0) AS BIGINT)
+         AS extra_leads_in_total
+FROM ad_rollup r LEFT JOIN leads_captured l ON l.ad_key = r.ad_key
+WHERE r.ad_key IS NOT NULL
+GROUP BY r.ad_key HAVING count(*) >= 2""")
