@@ -55,23 +55,30 @@ def period_over_period_report(spark, base, window=None, cfg=None) -> DataFrame:
 # -- ads -----------------------------------------------------------------------
 
 def ads_in_scope(spark, base, window=None, cfg=None) -> DataFrame:
+    """Delivery rows of the report: platform, campaigns and days of the window,
+    with the payload's campaign id."""
     return report_for(spark, base, window, cfg).ad_rows
 
 
 def ad_rollup(spark, base, window=None, cfg=None) -> DataFrame:
+    """One row per in-scope ad: attributes, window spend, impressions,
+    outbound clicks and ad key."""
     return report_for(spark, base, window, cfg).rollup
 
 
 def ad_delivery_kpis(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per in-scope ad: click-through label, cost per mille and cost per click."""
     return ads.delivery_kpis(report_for(spark, base, window, cfg).rollup).select(
         "ad_id", "ctr_pct", "cpm", "cost_per_click")
 
 
 def ad_rename_log(spark, base) -> DataFrame:
+    """Ads delivered under two or more names, with the days each name was seen."""
     return ads.ad_rename_log(load_table(spark, base, "ad_daily"))
 
 
 def approx_daily_cpc_quantiles(spark, base, window=None, cfg=None) -> DataFrame:
+    """Approximate median and 90th percentile of daily cost per click per campaign."""
     return ads.approx_daily_cpc_quantiles(load_table(spark, base, "ad_daily"),
                                           window or DEFAULT_WINDOW, cfg or DEFAULT_CONFIG)
 
@@ -79,34 +86,41 @@ def approx_daily_cpc_quantiles(spark, base, window=None, cfg=None) -> DataFrame:
 # -- aliases and touches -----------------------------------------------------
 
 def alias_lookup(spark, base) -> DataFrame:
+    """Normalised map from misspelt ad tags to ad keys; conflicting aliases fail."""
     return aliases.alias_lookup(load_table(spark, base, "ad_aliases"))
 
 
 def alias_conflicts(spark, base) -> DataFrame:
+    """Audit of the alias list: conflicting variants and targets naming no ad."""
     return aliases.alias_conflicts(load_table(spark, base, "ad_aliases"),
                                    load_table(spark, base, "ad_daily"))
 
 
 def signup_touches(spark, base, window=None, cfg=None) -> DataFrame:
+    """Paid signups of the window as touches."""
     r = report_for(spark, base, window, cfg)
     return touch_ops.signup_touches(r.inputs.signups, r.lookup, r.w, r.cfg)
 
 
 def inbound_touches(spark, base, window=None, cfg=None) -> DataFrame:
+    """Paid inbound forms on allowed placements, on the local calendar, as touches."""
     r = report_for(spark, base, window, cfg)
     return touch_ops.inbound_touches(r.inputs.inbound_forms, r.lookup, r.w, r.cfg)
 
 
 def application_touches(spark, base, window=None, cfg=None) -> DataFrame:
+    """Paid course applications, dated by creation else update, as touches."""
     r = report_for(spark, base, window, cfg)
     return touch_ops.application_touches(r.inputs.applications, r.lookup, r.w, r.cfg)
 
 
 def all_touches(spark, base, window=None, cfg=None) -> DataFrame:
+    """All paid touches of the window, tagged by channel."""
     return report_for(spark, base, window, cfg).touches
 
 
 def touch_contact_keys(spark, base, window=None, cfg=None) -> DataFrame:
+    """Distinct (kind, ad key, contact) pairs used to link CRM prospects to ads."""
     return report_for(spark, base, window, cfg).contact_keys
 
 
@@ -117,44 +131,53 @@ def _counts(spark, base, window, cfg) -> DataFrame:
 
 
 def channel_lead_counts(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key: distinct lead emails per channel."""
     return _counts(spark, base, window, cfg).select("ad_key", "signups", "inbounds", "applications")
 
 
 def leads_captured(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key: distinct lead emails over all channels."""
     return _counts(spark, base, window, cfg).select("ad_key", "leads_captured")
 
 
 def leads_generated(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key with an inbound or application touch: inbound plus application leads."""
     c = _counts(spark, base, window, cfg)
     return c.where((F.col("has_touch_inbound") == 1) | (F.col("has_touch_application") == 1)) \
         .select("ad_key", "leads_generated")
 
 
 def icp_identities(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key and identity (email, else phone): whether any touch qualified."""
     return leads.icp_identities(report_for(spark, base, window, cfg).keys)
 
 
 def icp_lead_counts(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key: qualified identities."""
     c = _counts(spark, base, window, cfg)
     return c.where(F.col("has_identity") == 1).select("ad_key", "icp_leads")
 
 
 def ad_lead_counts(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key: all lead counts of the report."""
     return _counts(spark, base, window, cfg).select(
         "ad_key", "signups", "inbounds", "applications", "leads_captured", "leads_generated",
         "icp_leads")
 
 
 def cross_channel_overlap(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key: lead emails seen through one, two or three channels."""
     return leads.cross_channel_overlap(report_for(spark, base, window, cfg).keys)
 
 
 def unmatched_touch_tags(spark, base, window=None, cfg=None) -> DataFrame:
+    """Touch ad keys that match no in-scope ad, per channel, to find lost tags."""
     r = report_for(spark, base, window, cfg)
     return leads.unmatched_touch_tags(r.touches, r.rollup)
 
 
 def placement_lead_counts(spark, base, window=None, cfg=None) -> DataFrame:
+    """Inbound leads per form placement (allowed or not) and ad key."""
     r = report_for(spark, base, window, cfg)
     rows = touch_ops.inbound_touches(r.inputs.inbound_forms, r.lookup, r.w, r.cfg,
                                      placements=False)
@@ -162,38 +185,46 @@ def placement_lead_counts(spark, base, window=None, cfg=None) -> DataFrame:
 
 
 def daily_ad_funnel(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key and day: spend of its ads and distinct leads touched."""
     r = report_for(spark, base, window, cfg)
     return leads.daily_ad_funnel(r.ad_rows, r.rollup, r.timed_touches, r.cfg)
 
 
 def approx_leads_captured(spark, base, window=None, cfg=None) -> DataFrame:
+    """Fast estimate of distinct lead emails per ad key (HyperLogLog++)."""
     return leads.approx_leads_captured(report_for(spark, base, window, cfg).touches)
 
 
 # -- conversions -------------------------------------------------------------
 
 def latest_enrollments(spark, base, window=None, cfg=None) -> DataFrame:
+    """Enrollments sold in the window: latest CRM state per strictly cleaned email."""
     return report_for(spark, base, window, cfg).enrollments
 
 
 def conversion_candidates(spark, base, window=None, cfg=None) -> DataFrame:
+    """Every enrollment-touch pair matching by email, alternate email or phone."""
     return report_for(spark, base, window, cfg).candidates
 
 
 def conversion_winners(spark, base, window=None, cfg=None) -> DataFrame:
+    """The single ad key credited with each enrollment."""
     return report_for(spark, base, window, cfg).winners
 
 
 def ad_cohort_conversions(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per winning ad key: enrollments by track and lead age (M0, M-1)."""
     return report_for(spark, base, window, cfg).cohorts
 
 
 def unattributed_enrollments(spark, base, window=None, cfg=None) -> DataFrame:
+    """Window enrollments that no paid touch matches."""
     r = report_for(spark, base, window, cfg)
     return conversions.unattributed_enrollments(r.enrollments, r.candidates)
 
 
 def linear_attribution(spark, base, window=None, cfg=None) -> DataFrame:
+    """Each enrollment's credit split equally over the ad keys that matched it."""
     r = report_for(spark, base, window, cfg)
     return conversions.linear_attribution(r.candidates, r.cfg)
 
@@ -203,24 +234,29 @@ def _timed_candidates(r: FunnelReport) -> DataFrame:
 
 
 def first_touch_attribution(spark, base, window=None, cfg=None) -> DataFrame:
+    """Enrollments credited to the ad of the earliest matching touch."""
     r = report_for(spark, base, window, cfg)
     return conversions.touch_attribution(_timed_candidates(r), r.cfg, last=False)
 
 
 def last_touch_attribution(spark, base, window=None, cfg=None) -> DataFrame:
+    """Enrollments credited to the ad of the latest matching touch before the sale."""
     r = report_for(spark, base, window, cfg)
     return conversions.touch_attribution(_timed_candidates(r), r.cfg, last=True)
 
 
 def time_to_enrollment(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per winning ad key: days from lead creation to sale."""
     return conversions.time_to_enrollment(report_for(spark, base, window, cfg).winners)
 
 
 def monthly_enrollments(spark, base) -> DataFrame:
+    """Distinct prospects enrolled per month and course."""
     return conversions.monthly_enrollments(load_table(spark, base, "crm_activity"))
 
 
 def cohort_lag_matrix(spark, base, cfg=None) -> DataFrame:
+    """Per sale month: enrollments by course and months since lead creation."""
     return conversions.cohort_lag_matrix(load_table(spark, base, "crm_activity"),
                                          cfg or DEFAULT_CONFIG)
 
@@ -228,53 +264,65 @@ def cohort_lag_matrix(spark, base, cfg=None) -> DataFrame:
 # -- sales funnel ------------------------------------------------------------
 
 def first_assignments(spark, base, window=None, cfg=None) -> DataFrame:
+    """Earliest lead-stage assignment per prospect and owner in the window."""
     return report_for(spark, base, window, cfg).assignments
 
 
 def roster_matched_assignments(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per prospect, the assignment inside a sales owner's roster period."""
     return report_for(spark, base, window, cfg).matched
 
 
 def valid_assigned_prospects(spark, base, window=None, cfg=None) -> DataFrame:
+    """Prospects validly assigned to a rostered sales owner."""
     return report_for(spark, base, window, cfg).valid
 
 
 def prospect_first_contacts(spark, base, window=None, cfg=None) -> DataFrame:
+    """Contact details of each valid prospect from its earliest window row."""
     return report_for(spark, base, window, cfg).contacts.select(
         "prospect_id", "email", "alt_email", "phone")
 
 
 def prospect_ad_links(spark, base, window=None, cfg=None) -> DataFrame:
+    """Every ad key each valid prospect touched (full credit)."""
     return report_for(spark, base, window, cfg).links.select("prospect_id", "ad_key")
 
 
 def assigned_leads_by_ad(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key: linked valid prospects."""
     return report_for(spark, base, window, cfg).funnel_counts.select("ad_key", "assigned_leads")
 
 
 def prospect_stage_flags(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per prospect: funnel stages reached by stage changes in the window."""
     return funnel.stage_flags(report_for(spark, base, window, cfg).per_prospect)
 
 
 def stage_counts_by_ad(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key: linked valid prospects reaching each stage."""
     return report_for(spark, base, window, cfg).funnel_counts.select(
         "ad_key", "prospects", "sessions_scheduled", "sessions_done")
 
 
 def ad_sales_funnel(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key: assigned leads and stage counts."""
     return report_for(spark, base, window, cfg).funnel_counts
 
 
 def multi_ad_prospects(spark, base, window=None, cfg=None) -> DataFrame:
+    """Valid prospects credited to two or more ad keys."""
     return funnel.multi_ad_prospects(report_for(spark, base, window, cfg).links)
 
 
 def owner_performance(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per rostered owner: assigned prospects, stages reached and enrollments."""
     r = report_for(spark, base, window, cfg)
     return funnel.owner_performance(r.matched, r.per_prospect, r.inputs.crm_activity, r.w, r.cfg)
 
 
 def lead_response_time(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per owner: hours from lead creation to valid assignment."""
     r = report_for(spark, base, window, cfg)
     return funnel.lead_response_time(r.matched, r.inputs.crm_activity)
 
@@ -282,14 +330,17 @@ def lead_response_time(spark, base, window=None, cfg=None) -> DataFrame:
 # -- CRM views -----------------------------------------------------------------
 
 def crm_prospect_latest_state(spark, base) -> DataFrame:
+    """Each prospect's most recently modified CRM row."""
     return crm.crm_prospect_latest_state(load_table(spark, base, "crm_activity"))
 
 
 def prospect_stage_history(spark, base) -> DataFrame:
+    """Validity intervals of each prospect's stage."""
     return crm.prospect_stage_history(load_table(spark, base, "crm_activity"))
 
 
 def stage_transition_counts(spark, base, cfg=None) -> DataFrame:
+    """Counts of consecutive stage-to-stage changes."""
     return crm.stage_transition_counts(load_table(spark, base, "crm_activity"),
                                        cfg or DEFAULT_CONFIG)
 
@@ -306,18 +357,22 @@ def input_profile(spark, base) -> DataFrame:
 
 
 def duplicate_row_audit(spark, base) -> DataFrame:
+    """Per input: rows, distinct rows and keys with conflicting versions."""
     return quality.duplicate_row_audit(_tables(spark, base))
 
 
 def contact_quality_profile(spark, base) -> DataFrame:
+    """Per contact column: missing, blank, padded, hidden-character and malformed values."""
     return quality.contact_quality_profile(_tables(spark, base))
 
 
 def owner_roster_overlaps(spark, base) -> DataFrame:
+    """Overlapping and reversed roster periods."""
     return quality.owner_roster_overlaps(load_table(spark, base, "owner_roster"))
 
 
 def ad_payload_quarantine(spark, base) -> DataFrame:
+    """Delivery rows whose payload cannot give a campaign id, with the reason."""
     quarantined, _ = ads.ad_payload_quarantine(load_table(spark, base, "ad_daily"))
     return quarantined
 
@@ -325,14 +380,17 @@ def ad_payload_quarantine(spark, base) -> DataFrame:
 # -- merged current tables ---------------------------------------------------------
 
 def ad_daily_restatement_merge(spark, base) -> DataFrame:
+    """Latest restated delivery row per ad and day."""
     return merge.latest_restatements(load_table(spark, base, "ad_daily"))
 
 
 def crm_activity_incremental_merge(spark, base) -> DataFrame:
+    """CRM activity with one row per activity id."""
     return merge.dedupe_by_id(load_table(spark, base, "crm_activity"), "activity_id")
 
 
 def lead_table_dedup(spark, base) -> DataFrame:
+    """Deduplicated lead events of the three channels with their event time."""
     return merge.lead_table_dedup(load_table(spark, base, "signups"),
                                   load_table(spark, base, "inbound_forms"),
                                   load_table(spark, base, "applications"))
@@ -341,12 +399,14 @@ def lead_table_dedup(spark, base) -> DataFrame:
 # -- identity resolution -----------------------------------------------------------
 
 def identity_clusters(spark, base) -> DataFrame:
+    """Connected groups of emails and phones seen together."""
     t = _tables(spark, base)
     return identity.identity_clusters(t["signups"], t["inbound_forms"], t["applications"],
                                       t["crm_activity"])
 
 
 def cluster_leads_captured(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key: distinct resolved people touched in the window."""
     r = report_for(spark, base, window, cfg)
     touches = touch_ops.all_touches(r.inputs, r.lookup, r.w, r.cfg, raw=True)
     clusters = identity.identity_clusters(r.inputs.signups, r.inputs.inbound_forms,
