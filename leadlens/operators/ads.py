@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadlens.config import ReportConfig, ReportWindow
 from leadlens.functions.columns import (ad_key, in_date_window, json_text, percent_label,
                                         safe_ratio, scaled)
+from leadlens.sources.sinks import write_snapshot
 
 AD_ATTRIBUTES = ("ad_name", "ad_group_id", "ad_group_name", "campaign_id", "campaign_name",
                  "platform")
@@ -90,10 +91,11 @@ def ad_payload_quarantine(ad_daily: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def store_quarantine(ad_daily: DataFrame, quarantine_path: str, clean_path: str) -> None:
-    """Write quarantined delivery rows and clean rows to their own tables."""
+    """Store quarantined delivery rows and clean rows as their own tables
+    (each a new snapshot run, see :mod:`leadlens.sources.sinks`)."""
     quarantined, clean = ad_payload_quarantine(ad_daily)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    clean.write.mode("overwrite").parquet(clean_path)
+    write_snapshot(quarantined, quarantine_path)
+    write_snapshot(clean, clean_path)
 
 
 def approx_daily_cpc_quantiles(ad_daily: DataFrame, w: ReportWindow, cfg: ReportConfig,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.operators.touches import application_event_time
+from leadlens.sources.sinks import write_snapshot
 
 AD_DAY_KEY = ("ad_id", "date")
 
@@ -77,11 +78,12 @@ def lead_table_dedup(signups: DataFrame, inbound_forms: DataFrame,
 
 
 def store_lead_tables(events: dict[str, DataFrame], out_path: str) -> dict[str, str]:
-    """Write one deduplicated table per channel under ``out_path``; each is
-    replaced whole on rerun. Returns the folder of each channel."""
+    """Store one deduplicated table per channel under ``out_path`` (each a
+    snapshot, replaced whole for readers on rerun). Returns each channel's
+    table folder, read with :func:`leadlens.sources.sinks.read_snapshot`."""
     folders = {}
     for channel, df in events.items():
         folder = f"{out_path.rstrip('/')}/{channel}"
-        df.write.mode("overwrite").parquet(folder)
+        write_snapshot(df, folder)
         folders[channel] = folder
     return folders

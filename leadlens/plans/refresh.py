@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from leadlens.config import DEFAULT_CONFIG, DEFAULT_WINDOW, ReportConfig, ReportWindow
 from leadlens.plans.report import FunnelReport
 from leadlens.sources.io import Inputs, load_inputs, stamp_run
-from leadlens.sources.sinks import path_exists, read_snapshot, run_folder, write_snapshot
+from leadlens.sources.sinks import (committed_children, read_snapshot, run_folder, write_run,
+                                    write_snapshot)
 
 
 def refresh_snapshot(inputs: Inputs, out_path: str, month: str, year: str | int,
@@ -19,16 +20,15 @@ def refresh_snapshot(inputs: Inputs, out_path: str, month: str, year: str | int,
     """Validate typed window arguments, compute the report, stamp it and
     replace the stored snapshot atomically. Returns the stored snapshot.
 
-    Invalid arguments raise before anything is written. The version key is
-    derived from the window and the run clock, so rerunning with the same
-    arguments rewrites the same version and gives the same snapshot.
+    Invalid arguments raise before anything is written. The stored snapshot
+    becomes the new run only once it is completely written, and rerunning
+    with the same arguments and clock stores the same rows again.
     """
     w = ReportWindow.from_typed(month, year, first_day, last_day)
     synced = clock.astimezone(timezone.utc).replace(tzinfo=None) if clock.tzinfo else clock
     synced = synced.replace(microsecond=0)
     report = stamp_run(FunnelReport(inputs, w, cfg).report, w, synced)
-    version = f"{synced:%Y%m%dT%H%M%S}_{w.start:%Y%m%d}_{w.end:%Y%m%d}"
-    write_snapshot(report, out_path, version, fmt)
+    write_snapshot(report, out_path, fmt)
     return read_snapshot(inputs.ad_daily.sparkSession, out_path, fmt)
 
 
@@ -65,23 +65,26 @@ def backfill_monthly_reports(inputs: Inputs, out_path: str, cfg: ReportConfig =
                              redo: tuple[date, ...] = ()) -> DataFrame:
     """Store one partition per report month under ``out_path``.
 
-    Months already written (their folder holds a commit marker) are skipped,
-    so a restart computes only the rest; months in ``redo`` are recomputed
-    and their partition replaced wholly. Each month is its own Spark job over
-    the whole tables; no month depends on another.
+    Months with a committed run are skipped, so a restart computes only the
+    rest; months in ``redo`` are computed again as a newer run, which then
+    replaces the month wholly for readers. Each month is its own Spark job
+    over the whole tables; no month depends on another.
     """
     spark = inputs.ad_daily.sparkSession
     months = report_months(inputs, cfg)
     for m in months:
         folder = f"{out_path.rstrip('/')}/month={m.isoformat()}"
-        if m not in redo and path_exists(spark, f"{folder}/_SUCCESS"):
+        if m not in redo and committed_children(spark, folder, "run="):
             continue
-        monthly_report(inputs, m, cfg).drop("month").write.mode("overwrite").parquet(folder)
-    if not months:
+        write_run(monthly_report(inputs, m, cfg).drop("month"), folder)
+    stored = None
+    for m in months:
+        runs = committed_children(spark, f"{out_path.rstrip('/')}/month={m.isoformat()}", "run=")
+        part = spark.read.parquet(runs[-1]).withColumn("month", F.lit(m))
+        stored = part if stored is None else stored.unionByName(part)
+    if stored is None:
         return monthly_report(inputs, date(1970, 1, 1), cfg).where(F.lit(False))
-    stored = spark.read.option("basePath", out_path).parquet(
-        *[f"{out_path.rstrip('/')}/month={m.isoformat()}" for m in months])
-    return stored.withColumn("month", F.col("month").cast("date"))
+    return stored
 
 
 def monthly_report_backfill(spark: SparkSession, base: str, out_path: str | None = None,

@@ -1,10 +1,11 @@
-"""Table sinks with atomic replacement, and the shared scratch folder.
-
-A snapshot folder holds one sub-folder per written version and a small
-``_CURRENT`` file naming the version readers should see. A new version is
-written completely before ``_CURRENT`` is switched by an atomic rename, so a
-failed or stopped run leaves the previous snapshot whole, and a rerun with
-the same version key rewrites only its own sub-folder.
+"""Append-only table sinks and the shared scratch folder.
+
+A stored table is a folder of run folders. Every write goes to a new folder
+named by a time-ordered run id and becomes visible only once Spark has
+committed it (its ``_SUCCESS`` marker exists); readers take the latest
+committed run. So a failed or stopped write leaves the previous result
+whole, a rerun simply adds a newer identical run, and nothing the library
+finds on disk is ever removed or overwritten.
 """
 
 from __future__ import annotations
@@ -12,10 +13,16 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+SUCCESS = "_SUCCESS"
+
+
+def new_run_id() -> str:
+    """A unique id that sorts by creation time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,88 +32,84 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath.getFileSystem(conf), hpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing any previous one atomically."""
-    jvm, fs, target = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(tmp, target, options)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    jvm, fs, target = _fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        return reader.readLine()
-    finally:
-        reader.close()
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     _, fs, target = _fs(spark, path)
     return bool(fs.exists(target))
 
 
-def write_snapshot(df: DataFrame, path: str, version: str, fmt: str = "parquet",
-                   partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as version ``version`` of the snapshot at ``path`` and make
-    it current. CSV output carries a header row. Returns the version folder."""
-    folder = f"{path.rstrip('/')}/v={version}"
-    writer = df.write.mode("overwrite").format(fmt)
+def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sub-folders of ``path`` named ``<prefix>...`` whose write committed,
+    in name order."""
+    jvm, fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        folder = f"{path.rstrip('/')}/{name}"
+        if status.isDirectory() and name.startswith(prefix) and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{SUCCESS}")):
+            out.append(folder)
+    return sorted(out)
+
+
+def write_run(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new run folder under ``path``; CSV gets a header row.
+    Returns the folder, visible to readers once committed."""
+    folder = f"{path.rstrip('/')}/run={new_run_id()}"
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     writer.save(folder)
-    _write_text(df.sparkSession, f"{path.rstrip('/')}/{POINTER}", version)
     return folder
 
 
+def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Store ``df`` as the newest snapshot at ``path`` (see module notes)."""
+    return write_run(df, path, fmt)
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
-    return _read_text(spark, f"{path.rstrip('/')}/{POINTER}")
+    """Folder of the latest committed snapshot at ``path``, if any."""
+    runs = committed_children(spark, path, "run=")
+    return runs[-1] if runs else None
 
 
 def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The current version of a snapshot written by :func:`write_snapshot`."""
-    version = current_version(spark, path)
-    if version is None:
+    """The latest committed snapshot written by :func:`write_snapshot`."""
+    folder = current_version(spark, path)
+    if folder is None:
         raise FileNotFoundError(f"no snapshot has been written at {path}")
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("inferSchema", False)
-    return reader.load(f"{path.rstrip('/')}/v={version}")
+    return reader.load(folder)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
-    """Write one micro-batch's output as its own folder of an append-only
-    log; writing the same batch again replaces only that folder."""
-    folder = f"{path.rstrip('/')}/batch={batch_id:012d}"
-    df.write.mode("overwrite").parquet(folder)
-    return folder
+    """Write one micro-batch's output into the append-only log at ``path``.
+    A replayed batch adds another attempt with the same rows; readers use
+    one committed attempt per batch id."""
+    return write_run(df, f"{path.rstrip('/')}/batch={batch_id:012d}")
 
 
 def committed_batches(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the log at ``path`` whose write committed (hold ``_SUCCESS``)."""
-    jvm, fs, root = _fs(spark, path)
+    """One committed attempt folder per batch id of the log at ``path``."""
+    out = []
+    for batch in child_folders(spark, path, "batch="):
+        attempts = committed_children(spark, batch, "run=")
+        if attempts:
+            out.append(attempts[0])
+    return out
+
+
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """All sub-folders of ``path`` named ``<prefix>...`` (committed or not)."""
+    _, fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        folder = f"{path.rstrip('/')}/{name}"
-        if status.isDirectory() and name.startswith("batch=") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
-            out.append(folder)
-    return sorted(out)
+    return sorted(f"{path.rstrip('/')}/{st.getPath().getName()}" for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
 
 
 def shared_scratch(spark: SparkSession) -> str:

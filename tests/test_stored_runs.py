@@ -48,10 +48,11 @@ def test_backfill_restarts_and_redoes_one_month(spark, scratch_dir):
     full = backfill_monthly_reports(inputs, out).collect()
     assert {r["month"] for r in full} == set(months)
     assert sum(1 for r in full if r["ad_id"] == "TOTAL") == len(months)
-    stamp = {m: os.path.getmtime(f"{out}/month={m}/_SUCCESS") for m in months}
+    runs = {m: sorted(os.listdir(f"{out}/month={m}")) for m in months}
     again = backfill_monthly_reports(inputs, out).collect()
-    assert {m: os.path.getmtime(f"{out}/month={m}/_SUCCESS") for m in months} == stamp
+    assert {m: sorted(os.listdir(f"{out}/month={m}")) for m in months} == runs
     redo = backfill_monthly_reports(inputs, out, redo=(months[0],)).collect()
+    assert len(os.listdir(f"{out}/month={months[0]}")) == len(runs[months[0]]) + 1
     assert sorted(map(tuple, again)) == sorted(map(tuple, full)) == sorted(map(tuple, redo))
 
 
@@ -61,7 +62,7 @@ def test_quarantine_and_clean_tables_make_up_the_input(spark, scratch_dir):
     ad_daily = load_table(spark, data_dir("odd"), "ad_daily")
     q, c = os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "c")
     store_quarantine(ad_daily, q, c)
-    quarantined, clean = spark.read.parquet(q), spark.read.parquet(c)
+    quarantined, clean = read_snapshot(spark, q), read_snapshot(spark, c)
     assert quarantined.count() + clean.count() == ad_daily.count()
     assert set(clean.columns) == set(ad_daily.columns)
     assert {r["reason"] for r in quarantined.select("reason").distinct().collect()} <= {
@@ -77,7 +78,7 @@ def test_lead_tables_one_per_channel(spark, scratch_dir):
            "application": ("applications", "application_id")}
     for channel, folder in folders.items():
         table, key = ids[channel]
-        stored = spark.read.parquet(folder)
+        stored = read_snapshot(spark, folder)
         assert stored.count() == getattr(inputs, table).select(key).distinct().count()
         assert stored.select("source_id").distinct().count() == stored.count()
 
