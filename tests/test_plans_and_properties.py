@@ -134,3 +134,15 @@ def test_campaign_rollup_sums_report_rows(spark):
         mine = [r for r in rows if r["campaign_name"] == camp["campaign_name"]]
         assert camp["leads_captured"] == sum(r["leads_captured"] for r in mine)
         assert camp["conversions"] == sum(r["conversions"] for r in mine)
+
+
+def test_session_time_zone_changes_nothing(spark):
+    base = data_dir("sf0.001")
+    utc = _report_rows(jobs.ad_funnel_report(spark, base))
+    touches_utc = sorted(tuple(r) for r in jobs.all_touches(spark, base).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert _report_rows(jobs.ad_funnel_report(spark, base)) == utc
+        assert sorted(tuple(r) for r in jobs.all_touches(spark, base).collect()) == touches_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
