@@ -89,3 +89,16 @@ def test_schema_mismatch_fails_the_load(spark, scratch_dir):
     spark.createDataFrame([("a", 1)], "variant string, canonical int").write.parquet(bad)
     with pytest.raises(SchemaMismatch):
         load_table(spark, scratch_dir, "ad_aliases")
+
+
+def test_command_line_refresh(spark, scratch_dir, capsys):
+    from leadlens.__main__ import main
+    out = os.path.join(scratch_dir, "cli")
+    args = ["--base", data_dir("sf0.001"), "--out", out, "--month", "june", "--year", "2026",
+            "--first-day", "2", "--last-day", "29", "--format", "csv"]
+    assert main(args, spark) == 0
+    stored = read_snapshot(spark, out, "csv")
+    assert "synced_at" in stored.columns and stored.where("ad_id = 'TOTAL'").count() == 1
+    with pytest.raises(ValueError):
+        main([*args[:4], "--month", "Juno", *args[6:]], spark)
+    assert len(os.listdir(out)) == 1
