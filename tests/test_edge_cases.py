@@ -96,3 +96,36 @@ def test_alias_is_one_hop_and_variants_collapse(spark):
 def test_empty_inputs_give_a_total_row(spark):
     report = FunnelReport(build_inputs(spark), W, CFG).report.collect()
     assert [(r["ad_id"], r["row_order"], r["conversions"]) for r in report] == [("TOTAL", 1, None)]
+
+
+def test_null_email_enrollments_collapse_and_count_nowhere(spark):
+    crm = [dict(enrolled(1, None, "Course A", "2026-09-05 10:00:00", "2026-09-01 00:00:00"),
+                phone="9000000002"),
+           dict(enrolled(2, None, "Course B", "2026-09-06 10:00:00", "2026-09-01 00:00:00"),
+                phone="9000000002", modified_on=ts("2026-09-04 10:00:00"))]
+    inputs = golden_inputs(spark, crm_activity=crm, signups=[], applications=[],
+                           inbound_forms=[inbound(1, "promo one", "t@x.test", "+919000000002")])
+    r = FunnelReport(inputs, W, CFG)
+    enr = r.enrollments.collect()
+    assert len(enr) == 1 and enr[0]["email"] is None and enr[0]["course_enrolled"] == "Course A"
+    # A non-null touch email differs from both null CRM emails: the phone matches,
+    # but an enrollment without an email is counted in no cohort.
+    assert [(w["email"], w["ad_key"], w["match_rank"]) for w in r.winners.collect()] == [
+        (None, "promo one", 3)]
+    assert sum(x["conversions"] for x in r.report.collect() if x["ad_id"] != "TOTAL") == 0
+    # A touch without an email equals the null CRM emails null-safely: no match.
+    no_email = golden_inputs(spark, crm_activity=crm, signups=[], applications=[],
+                             inbound_forms=[inbound(1, "promo one", None, "+919000000002")])
+    assert FunnelReport(no_email, W, CFG).winners.count() == 0
+
+
+def test_punctuated_phone_matches_for_sales_but_not_for_funnel(spark):
+    crm = [dict(enrolled(1, "crm@x.test", "Course A", "2026-09-05 10:00:00", "2026-09-01 00:00:00"),
+                alt_email="alt@x.test", phone="+91 90000-00002", event="LeadAssigned",
+                prospect_stage="Lead", lead_owner="rep1")]
+    inputs = golden_inputs(spark, crm_activity=crm, signups=[], applications=[],
+                           inbound_forms=[inbound(1, "promo one", "t@x.test", "+919000000002")])
+    r = FunnelReport(inputs, W, CFG)
+    assert [(w["ad_key"], w["match_rank"]) for w in r.winners.collect()] == [("promo one", 3)]
+    assert [v["prospect_id"] for v in r.valid.collect()] == ["P1"]
+    assert r.links.count() == 0
