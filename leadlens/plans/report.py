@@ -237,12 +237,19 @@ def campaign_funnel_rollup(report: FunnelReport) -> DataFrame:
 def period_over_period(inputs: Inputs, w: ReportWindow,
                        cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Spend, captured leads and conversions per ad for ``w`` beside the same
-    days of the month before."""
+    days of the month before. Only the branches these measures need (ad
+    rollup, lead counts, cohort conversions) are planned for each period."""
     def measures(win: ReportWindow, suffix: str) -> DataFrame:
-        base = FunnelReport(inputs, win, cfg).base
-        return base.select("ad_id", F.col("spend").alias(f"spend_{suffix}"),
-                           F.col("leads_captured").alias(f"leads_{suffix}"),
-                           F.col("conversions").alias(f"conversions_{suffix}"))
+        r = FunnelReport(inputs, win, cfg)
+        cohorts = cohort_columns(cfg)
+        conv = r.cohorts.select("ad_key", sum((F.col(c) for c in cohorts), F.lit(0))
+                                .cast("long").alias("_conv"))
+        zero = F.lit(0).cast("long")
+        return (r.rollup.join(r.lead_counts.select("ad_key", "leads_captured"), "ad_key", "left")
+                .join(conv, "ad_key", "left")
+                .select("ad_id", F.col("spend").alias(f"spend_{suffix}"),
+                        F.coalesce(F.col("leads_captured"), zero).alias(f"leads_{suffix}"),
+                        F.coalesce(F.col("_conv"), zero).alias(f"conversions_{suffix}")))
 
     cur, prev = measures(w, "cur"), measures(w.previous_month_same_days(), "prev")
     return cur.join(prev, "ad_id", "full").select(
