@@ -38,7 +38,7 @@ def ad_funnel_report(spark, base, window=None, cfg=None) -> DataFrame:
 def report_grand_total(spark, base, window=None, cfg=None) -> DataFrame:
     """The TOTAL row alone."""
     r = report_for(spark, base, window, cfg)
-    return r.grand_total.select(*r.report.columns[:-1])
+    return r.grand_total.select(*report_plans.report_columns(r.cfg))
 
 
 def campaign_funnel_rollup(spark, base, window=None, cfg=None) -> DataFrame:
