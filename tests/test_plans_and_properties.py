@@ -146,3 +146,12 @@ def test_session_time_zone_changes_nothing(spark):
         assert sorted(tuple(r) for r in jobs.all_touches(spark, base).collect()) == touches_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_release_drops_the_shared_frames(spark):
+    r = FunnelReport(load_inputs(spark, data_dir("sf0.001")), DEFAULT_WINDOW)
+    r.report.collect()
+    shared = [r.keys, r.enrollments, r.owner_facts, r.base]
+    assert all(df.is_cached for df in shared)
+    r.release()
+    assert not any(df.is_cached for df in shared)
