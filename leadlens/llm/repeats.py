@@ -113,18 +113,18 @@ def with_units(docs: DataFrame, wanted: DataFrame, units: Units, window: int) ->
 def resolve_groups(contexts: DataFrame, resolver: Resolver, kind: type) -> DataFrame:
     """The repeated windows of each context, found among all contexts of its anchor."""
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
+        held: list[pa.RecordBatch] = []  # ends with the group that may go on
+        for batch in slices(batches, "units", GROUP_BYTES):
             anchors = batch.column("anchor").to_numpy()
-            ends = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors))
-            start = 0
-            for end in ends:
-                if held and held[-1].column("anchor")[0].as_py() != anchors[start] \
-                        and sum(b.nbytes for b in held) > GROUP_BYTES:
-                    yield from resolve(held)
-                    held = []
-                held.append(batch.slice(start, end - start))
-                start = end
+            last = int(np.argmax(anchors == anchors[-1]))  # where the batch's last group starts
+            if last:
+                yield from resolve([*held, batch.slice(0, last)])
+                held = [batch.slice(last)]
+            elif held and held[-1].column("anchor")[0].as_py() != anchors[0]:
+                yield from resolve(held)
+                held = [batch]
+            else:
+                held.append(batch)
         yield from resolve(held)
 
     def resolve(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +139,9 @@ def resolve_groups(contexts: DataFrame, resolver: Resolver, kind: type) -> DataF
         runs = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("runs", runs)]))
 
-    return (contexts.select("anchor", "context", "first_doc", "units").repartition("anchor")
+    # Work per byte is high, so partitions are not merged by their size.
+    partitions = int(contexts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (contexts.select("anchor", "context", "first_doc", "units").repartition(partitions, "anchor")
             .sortWithinPartitions("anchor", "first_doc").mapInArrow(groups, RESOLVED))
 
 
