@@ -12,7 +12,6 @@ is checkpointed to the shared checkpoint folder to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +61,7 @@ def identity_graph(signups: DataFrame, inbound_forms: DataFrame, applications: D
     prospect_min = centres.groupBy("grp").agg(F.min("centre").alias("v"))
     by_prospect = centres.join(prospect_min, "grp").select(F.col("centre").alias("u"), "v")
     shared_scratch(pairs.sparkSession)
-    graph = pairs.unionByName(by_prospect).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    graph = pairs.unionByName(by_prospect).distinct().checkpoint()
     nodes = graph.select(F.col("u").alias("node")).distinct()
     return nodes, graph.where(F.col("u") != F.col("v"))
 
@@ -107,27 +106,23 @@ def _same_edges(a: DataFrame, b: DataFrame, sig_a: tuple, sig_b: tuple) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` with component = smallest node of its component.
 
     ``edges`` must be distinct and free of self loops. Each round's result is
-    checkpointed to the shared folder (cutting the lineage); the large-star
-    step in between is only kept in memory for the round.
+    checkpointed to the shared folder (cutting the lineage); rounds go on until one
+    changes nothing in either of its two steps.
     """
     shared_scratch(edges.sparkSession)
     current = edges.checkpoint()
     current_sig = _signature(current)
-    for _ in range(max_rounds):
-        large = _large_star(current).persist(StorageLevel.MEMORY_AND_DISK)
-        large_sig = _signature(large)
-        converged = _same_edges(large, current, large_sig, current_sig)
-        current = _small_star(large).checkpoint()
-        current_sig = _signature(current)
-        large.unpersist()
-        if converged:
+    while True:
+        after = _small_star(_large_star(current)).checkpoint()
+        after_sig = _signature(after)
+        unchanged = _same_edges(after, current, after_sig, current_sig)
+        current, current_sig = after, after_sig
+        if unchanged:
             break
-    else:
-        raise RuntimeError(f"identity graph did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its smallest node.
     labels = _symmetric(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("c"))
     return (nodes.join(labels, nodes["node"] == labels["u"], "left")

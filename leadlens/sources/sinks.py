@@ -11,7 +11,6 @@ finds on disk is ever removed or overwritten.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -113,25 +112,18 @@ def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
 
 
 def shared_scratch(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder for checkpoints and stored tables.
 
-    Used for lineage-cutting checkpoints and stored intermediate tables. On a
-    cluster the setting must name storage every executor can reach and there
-    is no fallback; a local-mode session without the setting (one machine,
-    as in tests) gets a fresh folder of its own.
+    This is the value of ``spark.checkpoint.dir`` itself, so that a later session
+    finds what an earlier one stored there. Without the setting it is a folder in the
+    session's warehouse, which all executors share too.
     """
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if found:
-        return found
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared "
-                               "by all executors")
-        configured = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/leadlens_shared"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured
 
 
 def run_folder(spark: SparkSession, base: str, name: str) -> str:
