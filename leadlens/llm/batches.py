@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.sources.sinks import shared_scratch
@@ -34,13 +34,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text`` that stands for a document's row; equal rows share it."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), F.coalesce(F.col("text"), F.lit("")))
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` (null read as empty) and ``row_key``, a hash of both
-    that stands for the row; equal rows share one key."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("doc_id", text.alias("text"),
-                       F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), text)
-                       .alias("row_key"))
+    """``doc_id``, ``text`` (null read as empty) and ``row_key``."""
+    return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), row_key().alias("row_key"))
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.batches import load_documents, raw_bytes, slices
+from leadlens.llm.batches import load_documents, raw_bytes, row_key, slices
 from leadlens.llm.near_copies import lower_words
 
 PASSAGE, STEP = 64, 24
@@ -231,3 +231,10 @@ def load_benchmark(spark: SparkSession, base: str) -> DataFrame:
 def leaked_documents(spark: SparkSession, base: str) -> DataFrame:
     """All benchmark items under ``base`` that its documents hold."""
     return find_leaks(load_documents(spark, base), load_benchmark(spark, base))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with their columns, whose text holds no benchmark item."""
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), row_key().alias("_key"))
+    leaked = find_leaks(docs.select(row_key().alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_key"))
+    return rows.join(leaked.distinct(), "_key", "left_anti").select("_row.*")

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.batches import (load_documents, mix, prefix_hashes, raw_bytes, slices, span_hashes, stored,
-                                  with_row_key, word_hashes)
+from leadlens.llm.batches import (load_documents, mix, prefix_hashes, raw_bytes, row_key, slices, span_hashes,
+                                  stored, with_row_key, word_hashes)
 from leadlens.operators.identity import connected_components
 
 SHINGLE = 5
@@ -199,9 +199,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with their columns, of which one stays for each group of near copies."""
     chosen = near_copy_groups(docs).select(F.col("kept_key").alias("_key")).distinct()
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), "doc_id", "text")
-    keyed = rows.select("_row", F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")),
-                                           F.coalesce("text", F.lit(""))).alias("_key"))
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), row_key().alias("_key"))
     return keyed.join(chosen, "_key").dropDuplicates(["_key"]).select("_row.*")
 
 

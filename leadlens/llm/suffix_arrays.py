@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.batches import load_documents, raw_bytes, slices, with_row_key
+from leadlens.llm.batches import load_documents, raw_bytes, row_key, slices, with_row_key
 from leadlens.llm.repeats import covered, mask_runs, repeated_spans
 
 MIN_BYTES = 400
@@ -74,6 +75,12 @@ def as_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return data, offsets
 
 
+def repeated_byte_spans(docs: DataFrame) -> DataFrame:
+    """``row_key`` and the byte ``spans`` to remove, for each text with any."""
+    return repeated_spans(with_row_key(docs).withColumn("doc", F.lit(0).cast("long")), as_bytes, np.uint8, MIN_BYTES,
+                          repeated_windows, earlier=False)
+
+
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Every document without the bytes that lie in a string of ``MIN_BYTES`` bytes
     which also starts anywhere else, in the same document too; one row each.
@@ -84,9 +91,6 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     null doc_ids keep their rows; further columns are ignored.
     """
     keyed = with_row_key(docs)
-    spans = repeated_spans(keyed.withColumn("doc", F.lit(0).cast("long")), as_bytes, np.uint8, MIN_BYTES,
-                           repeated_windows, earlier=False)
-
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             data, at = raw_bytes(part.column("text"))
@@ -100,7 +104,29 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                  *(pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(clean, CLEANED)
+    return keyed.join(repeated_byte_spans(docs), "row_key", "left").select("doc_id", "text", "spans").mapInArrow(clean, CLEANED)
+
+
+def without_repeated_bytes(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with their columns, whose ``text`` is what ``remove_repeated_bytes``
+    keeps; characters cut in two go, and so do rows of which no word is left."""
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
+        def one(t: str, s: np.ndarray) -> str:
+            data = np.frombuffer(t.encode(), np.uint8)
+            steps = np.zeros(len(data) + 1, np.int64)
+            for x in s:
+                steps[x["start"]] += 1
+                steps[x["end"]] -= 1
+            return data[np.cumsum(steps[:-1]) == 0].tobytes().decode(errors="ignore")
+        return pd.Series([one(t, s) for t, s in zip(text, spans, strict=True)])
+
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), row_key().alias("row_key"))
+    joined = rows.join(repeated_byte_spans(docs), "row_key", "left")
+    same = joined.where("spans IS NULL").select("_row.*")
+    cleaned = joined.where("spans IS NOT NULL").select("_row", cut("_row.text", "spans").alias("_text"))
+    columns = [F.col("_text").alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns]
+    return same.unionByName(cleaned.where(F.col("_text").rlike(r"[^\x20\x09-\x0D]")).select(*columns))
 
 
 def deduplicated_bytes(spark: SparkSession, base: str) -> DataFrame:
