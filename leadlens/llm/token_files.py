@@ -50,9 +50,11 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     full[large] = 0
     values[:, :FRAME] = full.reshape(n_frames, FRAME)
     flat = values.reshape(-1)
-    bits = np.zeros(flat.shape, np.uint8)
-    for width in np.unique(WIDTHS):  # the narrowest width that holds each value
-        bits[flat >> np.uint64(width) != 0] = width + 1
+    # Bits of each value, from the exponent of the float that holds its upper half, or else its lower one.
+    upper = flat >> np.uint64(30)
+    bits = np.frexp((flat & np.uint64(2 ** 30 - 1)).astype(np.float64))[1].astype(np.uint8)
+    if upper.any():
+        bits = np.where(upper > 0, np.frexp(upper.astype(np.float64))[1] + 30, bits).astype(np.uint8)
     at = np.arange(n_frames) * room
     ends = at + np.minimum(FRAME, len(ids) - np.arange(n_frames) * FRAME)
     found = []
