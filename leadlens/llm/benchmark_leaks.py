@@ -23,6 +23,8 @@ PASSAGE, STEP = 64, 24
 BLOCK = 1000
 #: Directions of the latent space.
 RANK = 256
+#: Text that is projected at a time: each benchmark word in it takes a row of RANK numbers.
+SLICE_BYTES = 1_000_000
 #: A word in more than this share of the passages says nothing about where a passage comes from.
 COMMON = 0.02
 #: ... unless it is among so many rarest ones of an item.
@@ -134,7 +136,7 @@ def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray) -> np.ndarr
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(vocabulary), rank), np.float32)
-        for part in slices(batches):
+        for part in slices(batches, most=SLICE_BYTES):
             p = PassageTerms(part, vocabulary, weights > 0)
             add_products(total, p.terms, p.sizes, weighted)
         some = np.flatnonzero(total.any(axis=1))
@@ -197,7 +199,7 @@ def search(docs: DataFrame, items: Items) -> DataFrame:
     vectors = unit(vectors)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, most=SLICE_BYTES):
             p = PassageTerms(part, items.vocabulary, weights > 0)
             cosines = unit(project(p.terms, p.sizes, basis)) @ vectors.T
             passage, item = np.nonzero(cosines >= MIN_COSINE)
