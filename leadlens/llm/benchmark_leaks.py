@@ -25,10 +25,10 @@ BLOCK = 1000
 RANK = 256
 #: Text that is projected at a time: each benchmark word in it takes a row of RANK numbers.
 SLICE_BYTES = 1_000_000
-#: A word in more than this share of the passages says nothing about where a passage comes from.
-COMMON = 0.02
+#: A word found more often than in this share of the passages says nothing about where a passage comes from.
+COMMON = 0.002
 #: ... unless it is among so many rarest ones of an item.
-KEPT_WORDS = 8
+KEPT_WORDS = 12
 MIN_COSINE = 0.35
 #: Share of an item's words found in order; the lower one holds if its answer is found too.
 QUOTED, PARAPHRASED = 0.6, 0.4
@@ -52,29 +52,44 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(b) - row.bit_count()
 
 
-def passages(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word and end of all passages: each word lies in one, long texts overlap."""
+def passages(first: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first word and end of all passages: together they hold every word, and with a
+    ``step`` below ``PASSAGE`` they overlap."""
     n = np.diff(first)
-    counts = np.where(n > 0, 1 + -(-np.maximum(n - PASSAGE, 0) // STEP), 0)
+    counts = np.where(n > 0, 1 + -(-np.maximum(n - PASSAGE, 0) // step), 0)
     text = np.repeat(np.arange(len(n)), counts)
-    start = first[text] + STEP * (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))
+    start = first[text] + step * (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))
     return text, start, np.minimum(start + PASSAGE, first[text + 1])
 
 
+class Vocabulary:
+    """Finds benchmark words among many words; few others get past a bitmap of hash prefixes."""
+
+    def __init__(self, words: np.ndarray, useful: np.ndarray | None = None):
+        self.numbers = np.flatnonzero(useful) if useful is not None else np.arange(len(words))
+        self.words = words[self.numbers]
+        self.prefixes = np.zeros(1 << 20, bool)
+        self.prefixes[self.words >> np.uint64(44)] = True
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the words that are in the vocabulary, and their numbers."""
+        places = np.flatnonzero(self.prefixes[words >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.words, words[places]), max(len(self.words) - 1, 0))
+        good = self.words[at] == words[places]
+        return places[good], self.numbers[at[good]]
+
+
 class PassageTerms:
     """The benchmark words in each passage of a slice of texts, passage by passage."""
 
-    def __init__(self, part: pa.RecordBatch, vocabulary: np.ndarray, useful: np.ndarray):
+    def __init__(self, part: pa.RecordBatch, vocabulary: Vocabulary, step: int):
         self.words, self.first = lower_words(*raw_bytes(part.column("text").fill_null("")))
-        self.text, self.start, self.end = passages(self.first)
-        term = np.minimum(np.searchsorted(vocabulary, self.words), len(vocabulary) - 1)
-        found = np.flatnonzero((vocabulary[term] == self.words) & useful[term])
+        self.text, self.start, self.end = passages(self.first, step)
+        found, terms = vocabulary.find(self.words)
         low, high = np.searchsorted(found, self.start), np.searchsorted(found, self.end)
         self.sizes = high - low
         ends = np.cumsum(self.sizes)
-        take = np.repeat(low - (ends - self.sizes), self.sizes) + np.arange(ends[-1] if len(ends) else 0)
-        self.terms = term[found[take]]
-        self.passage = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.terms = terms[np.repeat(low - (ends - self.sizes), self.sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def project(terms: np.ndarray, sizes: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -100,28 +115,28 @@ class Items:
 
 
 def term_weights(docs: DataFrame, items: Items) -> np.ndarray:
-    """Inverse passage frequency of each vocabulary word over all documents; 0 for common words."""
-    vocabulary = items.vocabulary
+    """Inverse frequency of each vocabulary word over all documents; 0 for common words."""
+    vocabulary = Vocabulary(items.vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(len(vocabulary), np.int64), 0
+        counts, total = np.zeros(len(vocabulary.words), np.int64), 0
         for part in slices(batches):
-            p = PassageTerms(part, vocabulary, np.ones(len(vocabulary), bool))
-            once = np.unique(p.passage * len(vocabulary) + p.terms) % len(vocabulary)
-            counts += np.bincount(once, minlength=len(vocabulary))
-            total += len(p.sizes)
+            words, _ = lower_words(*raw_bytes(part.column("text").fill_null("")))
+            counts += np.bincount(vocabulary.find(words)[1], minlength=len(counts))
+            total += len(words)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(counts))), pa.array(np.append(total, counts))],
                                          names=["term", "n"])
 
     rows = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    n = np.zeros(len(vocabulary) + 1)
+    n = np.zeros(len(vocabulary.words) + 1)
     for r in rows:
         n[r["term"] + 1] = r["n"]
+    n[0] /= PASSAGE
     kept = n[1:] <= max(COMMON * n[0], 20)
     for end, size in zip(np.cumsum(items.sizes), items.sizes, strict=True):
         own = items.terms[end - size:end]  # an item keeps its rarest words, however often it is quoted
         kept[own[np.argsort(n[1:][own], kind="stable")[:KEPT_WORDS]]] = True
-    return np.where(kept, np.log((n[0] + 1) / (n[1:] + 1)) + 1, 0).astype(np.float32)
+    return np.where(kept, np.log1p((n[0] + 1) / (n[1:] + 1)), 0).astype(np.float32)
 
 
 def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
@@ -133,11 +148,12 @@ def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray) -> np.ndarr
     vocabulary, rank = items.vocabulary, min(RANK, len(items.vocabulary))
     start = np.random.default_rng(11).standard_normal((len(vocabulary), rank)).astype(np.float32)
     weighted = start * weights[:, None]
+    useful = Vocabulary(vocabulary, weights > 0)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(vocabulary), rank), np.float32)
         for part in slices(batches, most=SLICE_BYTES):
-            p = PassageTerms(part, vocabulary, weights > 0)
+            p = PassageTerms(part, useful, PASSAGE)
             add_products(total, p.terms, p.sizes, weighted)
         some = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays(
@@ -197,10 +213,11 @@ def search(docs: DataFrame, items: Items) -> DataFrame:
     vectors = np.zeros((len(items.ids), basis.shape[1]), np.float32)
     vectors[items.sizes > 0] = project(items.terms, items.sizes, basis)
     vectors = unit(vectors)
+    useful = Vocabulary(items.vocabulary, weights > 0)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, most=SLICE_BYTES):
-            p = PassageTerms(part, items.vocabulary, weights > 0)
+            p = PassageTerms(part, useful, STEP)
             cosines = unit(project(p.terms, p.sizes, basis)) @ vectors.T
             passage, item = np.nonzero(cosines >= MIN_COSINE)
             best: dict[tuple[int, int], tuple[float, float, bool]] = {}

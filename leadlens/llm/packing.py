@@ -96,7 +96,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0,
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
-        for part in slices(batches, most=16_000_000):
+        for part in slices(batches, most=4_000_000):
             text_ids, counts = codec.encode(part.column("text"))
             totals = counts + 1
             doc_ends = np.cumsum(totals)

@@ -115,7 +115,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, shard, first = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for block, part in enumerate(slices(batches)):
+        for block, part in enumerate(slices(batches, most=4_000_000)):
             text_ids, counts = codec.encode(part.column("text"))
             ends = np.cumsum(counts + 1)
             ids = np.full(int(ends[-1]), end_id, np.uint64)

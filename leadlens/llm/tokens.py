@@ -15,9 +15,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A space before white space or the text's end; there the next word does not begin with the space.
 LOOSE_SPACE = r" ([\s\v\x{85}\pZ]|\z)"
-WORDS_A_CALL = 500
+WORDS_A_CALL, TEXTS_A_CALL = 500, 50
 #: Words that a worker remembers before it starts afresh (some 100 MB).
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -53,10 +53,12 @@ class BatchEncoder:
         self.ends_sentence = np.array([n[-1:] in ".!?Ċ" and n != "" for n in names])
 
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
-        return flat, counts
+        counts, flat = [], [np.zeros(0, np.uint32)]
+        for i in range(0, len(texts), TEXTS_A_CALL):  # what the library returns is many times larger than the ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[i:i + TEXTS_A_CALL], add_special_tokens=False)]
+            counts += map(len, found)
+            flat.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(flat), np.array(counts, np.int64)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of distinct words, each with the space before it, stand in
