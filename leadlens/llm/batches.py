@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from leadlens.sources.sinks import shared_scratch
 
-SLICE_BYTES = 8_000_000
+#: Text worked on at a time; hashing takes some 50 times as much memory.
+SLICE_BYTES = 2_000_000
 #: Odd multiplier of the polynomial hashes (modulo 2**64) and its inverse.
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2 ** 64)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from leadlens.llm.batches import load_documents, mix, raw_bytes, slices, stored, with_row_key
 from leadlens.llm.near_copies import lower_words
 
-CLASSES = GROUPS = 16
+CLASSES = GROUPS = 8
 #: Rows of hashed features for each kind of feature.
 FEATURE_BITS = 12
 KINDS = 3
@@ -28,6 +28,8 @@ ROUNDS = 2
 STEP, DAMPING = 1 / KINDS, 20.0
 #: Frequent words whose counts are sent to all tasks; the other words' counts are joined.
 SENT_WORDS = 200_000
+#: Words that a task counts before it passes the counts on.
+COUNTED_WORDS = 3_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 PARTS = "row_key long, word long, n_tokens long, n_known long, count_score double, context_score double"
 
@@ -88,16 +90,16 @@ def gradient(model: Model, words: np.ndarray, first: np.ndarray, sums: list[np.n
     classes, groups = outcomes(words)
     rows = features(words, first)
     at = np.arange(len(words))
-    for which, log_p, own in zip((0, 1), model.predict(rows, classes), (classes, groups), strict=True):
-        error = -np.exp(log_p)
+    errors = [-np.exp(log_p) for log_p in model.predict(rows, classes)]
+    for error, own in zip(errors, (classes, groups), strict=True):
         error[at, own] += 1
-        for kind in rows:
-            index = kind * CLASSES + classes if which else kind
-            order = np.argsort(index, kind="stable")
-            index = index[order]
-            begins = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
-            sums[which][index[begins], :-1] += np.add.reduceat(error[order], begins, axis=0)
-            sums[which][index[begins], -1] += np.diff(np.append(begins, len(index)))
+    for kind in rows:
+        index = kind * CLASSES + classes
+        order = np.argsort((index & 0xFFFF).astype(np.uint16), kind="stable")  # one kind's rows differ in 16 bits
+        for total, error, key in zip(sums, errors, (kind[order], index[order]), strict=True):
+            begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            total[key[begins], :-1] += np.add.reduceat(error[order], begins, axis=0)
+            total[key[begins], -1] += np.diff(np.append(begins, len(key)))
 
 
 def trained(texts: DataFrame, group_counts: np.ndarray) -> Model:
@@ -109,7 +111,7 @@ def trained(texts: DataFrame, group_counts: np.ndarray) -> Model:
     for _ in range(ROUNDS):
         def partial(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             sums = [np.zeros((len(w), width), np.float32) for w in (model.class_weights, model.group_weights)]
-            for part in slices(batches, most=2_000_000):
+            for part in slices(batches):
                 gradient(model, *tokens(part), sums)
             every = np.concatenate(sums)
             some = np.flatnonzero(every[:, -1])
@@ -136,9 +138,18 @@ def trained(texts: DataFrame, group_counts: np.ndarray) -> Model:
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (hash) and its count ``c`` over all texts, end tokens included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, most=16_000_000):
-            words, times = np.unique(tokens(part)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "c"])
+        held: list[np.ndarray] = []
+        for part in slices(batches):
+            held.append(tokens(part)[0])
+            if sum(map(len, held)) > COUNTED_WORDS:
+                yield totals(held)
+                held = []
+        if held:
+            yield totals(held)
+
+    def totals(held: list[np.ndarray]) -> pa.RecordBatch:
+        words, times = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "c"])
 
     return texts.mapInArrow(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
@@ -171,7 +182,7 @@ def score_documents(docs: DataFrame, held_out: str = "false") -> DataFrame:
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text a row with its own sums (no word), and one for each word whose count is to be joined."""
-        for part in slices(batches, most=2_000_000):
+        for part in slices(batches):
             words, first = tokens(part)
             classes, groups = outcomes(words)
             context = model.score(words, first) / np.log(10) - group_total[classes * GROUPS + groups]
