@@ -59,6 +59,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             end = max(start + 1, int(np.searchsorted(size, done + most, "right")))
             yield batch.slice(start, end - start)
             start = end
+        del batch
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,8 +16,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A space before white space or the text's end; there the next word does not begin with the space.
 LOOSE_SPACE = r" ([\s\v\x{85}\pZ]|\z)"
 WORDS_A_CALL, TEXTS_A_CALL = 500, 50
-#: Words that a worker remembers before it starts afresh (some 100 MB).
-KNOWN_WORDS = 400_000
+#: Words that a worker remembers before it starts afresh (some 40 MB).
+KNOWN_WORDS = 150_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
