@@ -3,6 +3,7 @@ vectorised hashing of their words."""
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import uuid
 from collections.abc import Iterator
@@ -59,8 +60,10 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             end = max(start + 1, int(np.searchsorted(size, done + most, "right")))
             yield batch.slice(start, end - start)
             start = end
-        del batch
-        pa.default_memory_pool().release_unused()  # workers outlive their tasks
+    # Workers outlive their tasks: what they no longer use goes back to the system.
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

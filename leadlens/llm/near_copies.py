@@ -180,14 +180,26 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     shared = stored(members.join(leaders, "value").select("value", "row_key", "leader"), "shared-sketches")
     texts = stored(keyed.select("row_key", "text").join(shared.select("row_key").distinct(), "row_key", "left_semi")
                    .dropDuplicates(["row_key"]), "candidate-texts")
-    first_pairs = shared.where("row_key != leader").select(F.col("row_key").alias("a"), F.col("leader").alias("b"))
-    first = stored(verified(first_pairs.distinct(), texts), "first-links")
-    unlike = (shared.where("row_key != leader").join(first, (F.col("a") == F.col("row_key")) & (F.col("b") == F.col("leader")),
-                                                     "left_anti"))
-    rest = unlike.join(unique.select("row_key", "sketch"), "row_key")
-    links = first.unionByName(verified(grouped_pairs(rest), texts)).distinct()
-    classes = connected_components(
-        unique.select(F.col("row_key").alias("node")), links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    nodes = unique.select(F.col("row_key").alias("node"))
+
+    def grouped(links: DataFrame) -> DataFrame:
+        return connected_components(nodes, links.select(F.col("a").alias("u"), F.col("b").alias("v")).distinct())
+
+    # Most near copies join their group over one pair each; only pairs that are still apart need more.
+    pairs = shared.where("row_key != leader").select("value", F.col("row_key").alias("a"), F.col("leader").alias("b"))
+    first = stored(verified(pairs.groupBy("a").agg(F.min("b").alias("b")), texts), "first-links")
+    groups = stored(grouped(first), "first-groups")
+
+    def apart(some: DataFrame) -> DataFrame:
+        side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}"))
+        return some.join(side("a"), "a").join(side("b"), "b").where("group_a != group_b").drop("group_a", "group_b")
+
+    open_pairs = stored(apart(pairs), "open-pairs")
+    second = stored(verified(open_pairs.select("a", "b").distinct(), texts), "second-links")
+    rest = (open_pairs.join(second, ["a", "b"], "left_anti").select("value", F.col("a").alias("row_key"))
+            .join(unique.select("row_key", "sketch"), "row_key"))
+    third = verified(apart(grouped_pairs(rest)), texts)
+    classes = grouped(first.unionByName(second).unionByName(third))
     rows = (sketched.select("row_key", "doc_id", "content").join(unique.select("content", F.col("row_key").alias("node")), "content")
             .join(classes, "node"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
