@@ -69,9 +69,16 @@ def strip_label(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), "[^a-zA-Z0-9 /]", "")
 
 
+def is_json(payload: Column | str) -> Column:
+    """Whether the whole text is one JSON value. The parser stops after a first value, so the
+    text is read as the single element of an array."""
+    whole = F.try_parse_json(F.concat(F.lit("["), _c(payload), F.lit("]")))
+    return whole.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
+
+
 def json_text(payload: Column | str, field: str) -> Column:
     """One top-level JSON field as text; null for null or invalid JSON."""
-    return F.get_json_object(_c(payload), f"$.{field}")
+    return F.when(is_json(payload), F.get_json_object(_c(payload), f"$.{field}"))
 
 
 def month_lag(created: Column | str, sale: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.config import ReportConfig, ReportWindow
-from leadlens.functions.columns import (ad_key, in_date_window, json_text, percent_label,
+from leadlens.functions.columns import (ad_key, in_date_window, is_json, json_text, percent_label,
                                         safe_ratio, scaled)
 from leadlens.sources.sinks import write_snapshot
 
@@ -73,7 +73,7 @@ def payload_reason(payload: str = "raw_payload"):
     # A JSON object parses to a non-null map; anything else (array, scalar,
     # truncated or malformed text) is invalid.
     as_object = F.try_parse_json(p)
-    is_object = as_object.isNotNull() & (F.schema_of_variant(as_object).startswith("OBJECT"))
+    is_object = is_json(p) & as_object.isNotNull() & (F.schema_of_variant(as_object).startswith("OBJECT"))
     kind = F.try_variant_get(as_object, "$.campaign_id", "string")
     is_string = F.schema_of_variant(F.variant_get(as_object, "$.campaign_id", "variant")) == "STRING"
     return (F.when(p.isNull(), F.lit("null"))

@@ -219,8 +219,5 @@ def cohort_lag_matrix(crm: DataFrame, cfg: ReportConfig) -> DataFrame:
         "month", F.trunc(F.to_date("enrolled_on"), "month"))
     latest = _latest_per(with_month, ["month", "email"])
     kept = latest.where(F.col("course_enrolled").isin(*cfg.track_courses))
-    return (kept.where(F.col("email").isNotNull())
-            .select("month", "course_enrolled",
-                    month_lag("lead_created_on", "month").alias("lag"), "email").distinct()
-            .groupBy("month", "course_enrolled", "lag")
-            .agg(F.count(F.lit(1)).alias("enrollments")))
+    return (kept.groupBy("month", "course_enrolled", month_lag("lead_created_on", "month").alias("lag"))
+            .agg(F.countDistinct("email").alias("enrollments")))

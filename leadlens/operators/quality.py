@@ -66,7 +66,7 @@ def duplicate_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
         part = per_key.agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
             F.coalesce(F.sum("_versions"), F.lit(0)).cast("long").alias("distinct_rows"),
-            F.sum(flag(F.col("_versions") > 1)).cast("long").alias("conflicting_keys")
+            F.coalesce(F.sum(flag(F.col("_versions") > 1)), F.lit(0)).cast("long").alias("conflicting_keys")
         ).select(F.lit(name).alias("table_name"), "rows", "distinct_rows", "conflicting_keys")
         out = part if out is None else out.unionByName(part)
     return out
@@ -114,7 +114,7 @@ def owner_roster_overlaps(owner_roster: DataFrame) -> DataFrame:
     """Roster periods of one owner, role and course that share a day (one row
     per unordered pair, earlier-starting period first), and periods that end
     before they start."""
-    rows = owner_roster.select(
+    rows = owner_roster.distinct().select(
         email_light("lead_owner").alias("owner"), "user_role", "course",
         F.col("effective_from").alias("f"), F.col("effective_to").alias("t"),
         F.monotonically_increasing_id().alias("rid"))

@@ -92,7 +92,7 @@ SELECT month, course_enrolled,
             - (year(lead_created_on) * 12 + month(lead_created_on)) AS INTEGER) AS lag,
        CAST(count(DISTINCT email) AS BIGINT) AS enrollments
 FROM latest
-WHERE course_enrolled IN ({quoted(_C.track_courses)}) AND email IS NOT NULL
+WHERE course_enrolled IN ({quoted(_C.track_courses)})
 GROUP BY 1, 2, 3
 """
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,27 +51,12 @@ def with_kpis(df: DataFrame) -> DataFrame:
 class FunnelReport:
     """All frames of one report run for window ``w``.
 
-    The frames that several branches read (touch contacts, per-prospect
-    facts, enrollments and the per-ad base) are persisted, memory first and
-    spilling to disk, so each input is scanned and shuffled once per run
-    even though each branch needs different columns of them. A lost block is
-    recomputed from its lineage. Call :meth:`release` when the run's results
-    have been consumed.
+    Frames are never kept in Spark's cache: a later report in the same session reads
+    the input files as they are then.
     """
 
     def __init__(self, inputs: Inputs, w: ReportWindow, cfg: ReportConfig = DEFAULT_CONFIG):
         self.inputs, self.w, self.cfg = inputs, w, cfg
-        self._shared: list[DataFrame] = []
-
-    def _share(self, df: DataFrame) -> DataFrame:
-        self._shared.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        return df
-
-    def release(self) -> None:
-        """Drop the persisted frames of this run."""
-        for df in self._shared:
-            df.unpersist()
-        self._shared.clear()
 
     # -- touches and leads ---------------------------------------------------
     @cached_property
@@ -89,7 +73,7 @@ class FunnelReport:
 
     @cached_property
     def keys(self) -> DataFrame:
-        return self._share(touch_ops.touch_keys(self.touches))
+        return touch_ops.touch_keys(self.touches)
 
     @cached_property
     def lead_counts(self) -> DataFrame:
@@ -98,7 +82,7 @@ class FunnelReport:
     # -- conversions ---------------------------------------------------------
     @cached_property
     def enrollments(self) -> DataFrame:
-        return self._share(
+        return (
             conversions.latest_enrollments(self.inputs.crm_activity, self.w, self.cfg))
 
     @cached_property
@@ -123,7 +107,7 @@ class FunnelReport:
 
     @cached_property
     def owner_facts(self) -> DataFrame:
-        return self._share(funnel.prospect_owner_facts(self.activity, self.cfg))
+        return funnel.prospect_owner_facts(self.activity, self.cfg)
 
     @cached_property
     def per_prospect(self) -> DataFrame:
@@ -183,7 +167,7 @@ class FunnelReport:
         counts = [*LEAD_MEASURES, *FUNNEL_MEASURES, *cohort_cols]
         zero = F.lit(0).cast("long")
         out = out.withColumns({c: F.coalesce(F.col(c).cast("long"), zero) for c in counts})
-        return self._share(
+        return (
             out.withColumn("conversions", sum((F.col(c) for c in cohort_cols), zero)))
 
     @cached_property

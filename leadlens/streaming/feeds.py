@@ -29,12 +29,12 @@ from leadlens.sources.sinks import committed_batches, run_folder, write_batch
 
 def file_stream(spark: SparkSession, folder: str, name: str,
                 max_files: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` (``<name>*.parquet``) under ``folder``."""
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the files of table ``name`` under ``folder``: ``<name>*.parquet``, each a file or
+    a folder of part files."""
+    reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _run(stream: DataFrame, path: str, checkpoint: str, partial) -> DataFrame:

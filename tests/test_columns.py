@@ -92,3 +92,9 @@ def test_window_rules():
     assert str(lo) == "2026-08-31 18:30:00" and str(hi) == "2026-09-17 18:30:00"
     prev = ReportWindow(date(2026, 3, 29), date(2026, 3, 31)).previous_month_same_days()
     assert (prev.start, prev.end) == (date(2026, 2, 28), date(2026, 2, 28))
+
+
+def test_json_text_needs_one_whole_value(spark):
+    # Made-up payloads: text after the object makes them invalid.
+    rows = spark.createDataFrame([('{"a": "1"}',), ('{"a": "1"} more',), ('{"a": "1"}, {}',), (None,)], "p string")
+    assert [r[0] for r in rows.select(C.json_text("p", "a")).collect()] == ["1", None, None, None]

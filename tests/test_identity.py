@@ -8,7 +8,7 @@ import re
 import pytest
 
 from conftest import build_inputs, data_dir
-from leadlens.operators.identity import cluster_leads_captured, identity_clusters
+from leadlens.operators.identity import cluster_leads_captured, connected_components, identity_clusters
 from leadlens.sources.io import load_inputs
 
 STRIP = re.compile("[ \t\n\x0b\f\r\u200c\u200d\ufeff]")
@@ -107,3 +107,10 @@ def test_person_counts_once_across_two_emails(spark):
         if node:
             expected.setdefault(t["ad_key"], set()).add(lookup[node])
     assert people == {k: len(v) for k, v in expected.items()}
+
+
+def test_components_go_on_until_a_whole_round_is_unchanged(spark):
+    edges = spark.createDataFrame([("b", "a"), ("c", "b"), ("d", "c"), ("p1", "a"), ("p1", "b"), ("p2", "b"), ("p2", "c")],
+                                  "u string, v string")
+    nodes = edges.selectExpr("u AS node").union(edges.selectExpr("v")).distinct()
+    assert {r["component"] for r in connected_components(nodes, edges).collect()} == {"a"}

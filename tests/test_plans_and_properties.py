@@ -1,6 +1,8 @@
 """Plan shape, approximation bounds, and invariance properties."""
 
 import math
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,10 +150,14 @@ def test_session_time_zone_changes_nothing(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_release_drops_the_shared_frames(spark):
-    r = FunnelReport(load_inputs(spark, data_dir("sf0.001")), DEFAULT_WINDOW)
-    r.report.collect()
-    shared = [r.keys, r.enrollments, r.owner_facts, r.base]
-    assert all(df.is_cached for df in shared)
-    r.release()
-    assert not any(df.is_cached for df in shared)
+def test_files_added_in_a_session_count(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "tables")
+    shutil.copytree(data_dir("sf0.001"), base, copy_function=shutil.copyfile)
+    captured = lambda: sum(r["leads_captured"] for r in jobs.leads_captured(spark, base).collect())
+    before = captured()
+    signups = spark.read.parquet(f"{base}/signups.parquet")
+    more = signups.withColumn("email", F.concat(F.lit("new."), "email"))
+    signups.unionByName(more).write.parquet(f"{scratch_dir}/signups")
+    os.replace(f"{base}/signups.parquet", f"{scratch_dir}/old.parquet")
+    os.replace(f"{scratch_dir}/signups", f"{base}/signups.parquet")
+    assert captured() > before
