@@ -21,9 +21,14 @@ from leadlens.operators.identity import connected_components
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES, MINIMA = 16, 3
-#: Shared sketch values from which two texts are compared, and from which they are most likely near copies.
-SOME_SHARED, MOST_SHARED = 2, 8
+#: Shared sketch values from which two texts are compared.
+SOME_SHARED = 2
+#: Bytes of a signature, and the share of equal ones from which texts are aligned: four standard deviations below 0.8.
+SIGNATURE, SIGNED_SHARE = 512, 0.73
+#: Texts under one sketch value that are dealt out together.
+BLOCK_TEXTS = 400
 SEEDS = np.random.default_rng(5).integers(1, 2 ** 63, (SKETCHES, 2), dtype=np.uint64) | np.uint64(1)
+SIGNATURE_SEEDS = np.random.default_rng(6).integers(1, 2 ** 63, (SIGNATURE, 2), dtype=np.uint64) | np.uint64(1)
 SKETCHED = "row_key long, doc_id long, content long, sketch array<long>"
 PAIRS = "a long, b long"
 
@@ -117,36 +122,85 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, PAIRS)
 
 
-def grouped_pairs(rest: DataFrame) -> DataFrame:
-    """Pairs among texts that share a sketch value but are unlike its first text. A text
-    that shares many values with an earlier one need not be compared with all others."""
+def signatures(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """``SIGNATURE`` bytes for each text: the share of equal bytes in two of them is close to
+    the share of 5-word sequences that the texts have in common."""
+    hashed, begin = shingles(words, first)
+    out = np.empty((len(begin) - 1, SIGNATURE), np.uint8)
+    for j, (add, times) in enumerate(SIGNATURE_SEEDS):
+        out[:, j] = mix(np.minimum.reduceat((hashed ^ add) * times, begin[:-1])) & np.uint64(255)
+    return out
+
+
+def crowded(shared: DataFrame, unique: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts under each sketch value that still joins several groups, with what ``alike`` needs.
+
+    A value with many texts is dealt out in blocks, each pair of blocks on its own (``left``, ``right``),
+    so that no task has to hold all texts of a large group."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            signed = signatures(*lower_words(*raw_bytes(part.column("text"))))
+            yield pa.RecordBatch.from_arrays([part.column("row_key"), pa.array([r.tobytes() for r in signed], pa.binary())],
+                                             names=["row_key", "signature"])
+
+    held = shared.select("value", "row_key").join(groups.withColumnRenamed("node", "row_key"), "row_key")
+    mixed = (held.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("value", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")))
+    held = stored(held.join(mixed, "value"), "crowded-values")
+    signed = (texts.join(held.select("row_key").distinct(), "row_key", "left_semi").mapInArrow(sign, "row_key long, signature binary")
+              .join(unique.select("row_key", "sketch"), "row_key"))
+    block = F.pmod(F.xxhash64("row_key"), F.col("blocks")).cast("int")
+    return (held.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("row_key", "value", "component", "block", F.least("block", "other").alias("left"),
+                    F.greatest("block", "other").alias("right")).join(signed, "row_key"))
+
+
+def alike(held: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of ``crowded`` texts of different groups that may be near copies by their sketches and
+    signatures: all of them, or only the ``nearest`` one of each text."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, list]] = []
-        value = None
+        rows: list[pa.RecordBatch] = []
+        key = None
         for batch in batches:
-            for v, key, sketch in zip(*(batch.column(c).to_pylist() for c in ("value", "row_key", "sketch")), strict=True):
-                if v != value:
-                    yield from among(held)
-                    held, value = [], v
-                held.append((key, sketch))
-        yield from among(held)
-
-    def among(held: list[tuple[int, list]]) -> Iterator[pa.RecordBatch]:
-        if len(held) < 2:
+            keys = list(zip(*(batch.column(c).to_pylist() for c in ("value", "left", "right")), strict=True))
+            start = 0
+            for i, k in enumerate(keys):
+                if k != key:
+                    rows.append(batch.slice(start, i - start))
+                    yield from among(key, rows)
+                    rows, start, key = [], i, k
+            rows.append(batch.slice(start))
+        yield from among(key, rows)
+
+    def among(key: tuple | None, rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sum(r.num_rows for r in rows) < 2:
             return
-        keys, sketch = np.array([k for k, _ in held]), np.array([s for _, s in held])
-        waiting = np.ones(len(keys), bool)
-        for i in range(len(keys)):
-            if waiting[i]:
-                waiting[i] = False
-                shared = (sketch == sketch[i]).sum(1)
-                found = np.flatnonzero((shared >= SOME_SHARED) & (keys != keys[i]))
-                waiting &= shared < MOST_SHARED
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(keys[found], keys[i])),
-                                                  pa.array(np.minimum(keys[found], keys[i]))], names=["a", "b"])
-
-    return (rest.select("value", "row_key", "sketch").repartition("value").sortWithinPartitions("value", "row_key")
-            .mapInArrow(pair, PAIRS).distinct())
+        table = pa.Table.from_batches(rows).combine_chunks()
+        keys, group, block = (table[c].to_numpy() for c in ("row_key", "component", "block"))
+        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+        signed = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+        value, left, right = key
+        for i in np.flatnonzero(block == left) if not nearest else range(len(keys)):
+            other = (group != group[i]) & (block == (left + right - block[i]))
+            if left == right and not nearest:
+                other[:i] = False
+            at = np.flatnonzero(other)
+            same = sketch[at] == sketch[i]
+            good = same.sum(1) >= SOME_SHARED
+            if not nearest:  # a pair counts under the first value that it shares
+                good &= sketch[i][same.argmax(1)] == value
+            at = at[good]
+            share = (signed[at] == signed[i]).mean(1)
+            at, share = at[share >= SIGNED_SHARE], share[share >= SIGNED_SHARE]
+            if nearest and len(at):
+                at, share = at[[share.argmax()]], share[[share.argmax()]]
+            if len(at):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), keys[i])), pa.array(keys[at]), pa.array(share)],
+                                                 names=["a", "b", "share"])
+
+    order = ["value", "left", "right"]
+    found = held.repartition(*order).sortWithinPartitions(*order, "row_key").mapInArrow(pair, PAIRS + ", share double")
+    return found.groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b")) if nearest else found.select("a", "b")
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -175,9 +229,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     # One row stands for all texts with the same words.
     unique = stored(sketched.groupBy("content").agg(F.min("row_key").alias("row_key"), F.min("sketch").alias("sketch")),
                     "unique-texts")
-    members = unique.select("row_key", F.explode(F.array_distinct("sketch")).alias("value"))
-    leaders = members.groupBy("value").agg(F.min("row_key").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(members.join(leaders, "value").select("value", "row_key", "leader"), "shared-sketches")
+    members = unique.select("row_key", F.explode("sketch").alias("value"))
+    sizes = members.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(members.join(sizes, "value"), "shared-sketches")
     texts = stored(keyed.select("row_key", "text").join(shared.select("row_key").distinct(), "row_key", "left_semi")
                    .dropDuplicates(["row_key"]), "candidate-texts")
     nodes = unique.select(F.col("row_key").alias("node"))
@@ -185,20 +239,21 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     def grouped(links: DataFrame) -> DataFrame:
         return connected_components(nodes, links.select(F.col("a").alias("u"), F.col("b").alias("v")).distinct())
 
-    # Most near copies join their group over one pair each; only pairs that are still apart need more.
-    pairs = shared.where("row_key != leader").select("value", F.col("row_key").alias("a"), F.col("leader").alias("b"))
-    first = stored(verified(pairs.groupBy("a").agg(F.min("b").alias("b")), texts), "first-links")
+    # Most near copies are like the text in the middle of their group, whose sketch values are the most common.
+    middle = shared.groupBy("row_key").agg(F.struct(F.sum("n").alias("texts"), "row_key").alias("rank"))
+    ranked = shared.select("value", "row_key").join(middle, "row_key")
+    leaders = ranked.groupBy("value").agg(F.max("rank").alias("leader"))
+    pairs = (ranked.join(leaders, "value").groupBy(F.col("row_key").alias("a")).agg(F.max("leader").alias("leader"))
+             .select("a", F.col("leader.row_key").alias("b")).where("a != b"))
+    first = stored(verified(pairs, texts), "first-links")
     groups = stored(grouped(first), "first-groups")
 
-    def apart(some: DataFrame) -> DataFrame:
-        side = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}"))
-        return some.join(side("a"), "a").join(side("b"), "b").where("group_a != group_b").drop("group_a", "group_b")
-
-    open_pairs = stored(apart(pairs), "open-pairs")
-    second = stored(verified(open_pairs.select("a", "b").distinct(), texts), "second-links")
-    rest = (open_pairs.join(second, ["a", "b"], "left_anti").select("value", F.col("a").alias("row_key"))
-            .join(unique.select("row_key", "sketch"), "row_key"))
-    third = verified(apart(grouped_pairs(rest)), texts)
+    # The others are held against all texts of other groups: first the nearest, which joins most of them.
+    held = stored(crowded(shared, unique, groups, texts), "crowded-texts")
+    second = stored(verified(alike(held, nearest=True), texts), "second-links")
+    groups = stored(grouped(first.unionByName(second)), "second-groups")
+    held = held.drop("component").join(groups.withColumnRenamed("node", "row_key"), "row_key")
+    third = stored(verified(alike(held, nearest=False), texts), "third-links")
     classes = grouped(first.unionByName(second).unionByName(third))
     rows = (sketched.select("row_key", "doc_id", "content").join(unique.select("content", F.col("row_key").alias("node")), "content")
             .join(classes, "node"))

@@ -100,6 +100,29 @@ def test_repeated_words_of_earlier_documents(docs, rows, monkeypatch, grouped):
     assert sorted((r.n_removed, r.kept) for r in suffix_automata.remove_repeated_words(docs).collect()) == sorted(expected)
 
 
+def test_large_group_of_near_copies_keeps_every_link(spark, monkeypatch):
+    """Variants of one text, many of them near copies of only a few others, against all pairs."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 20)
+    r = random.Random(8)
+    base = prose(9, 120).split()
+    texts = []
+    for _ in range(150):
+        text = list(base)
+        for _ in range(r.randrange(9)):
+            text[r.randrange(len(text))] = f"new{r.randrange(10 ** 6)}"
+        texts.append(" ".join(text))
+    words = [near_copies.lower_words(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0] for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_copies.near(words[i], words[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copies.near_copy_groups(docs).collect()} == dict(enumerate(group))
+    assert 5 < len(set(group)) < len(texts) - 20
+
+
 def test_near_copies(spark):
     base = prose(7, 300).split()
     texts = {10: base, 11: base[:150] + ["other"] + base[151:], 12: [*base[:20], "new", *base[20:]], 13: prose(8, 300).split(), 14: []}
