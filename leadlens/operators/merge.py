@@ -67,16 +67,6 @@ def lead_events(signups: DataFrame, inbound_forms: DataFrame,
     }
 
 
-def lead_table_dedup(signups: DataFrame, inbound_forms: DataFrame,
-                     applications: DataFrame) -> DataFrame:
-    parts = list(lead_events(signups, inbound_forms, applications).values())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-
 def store_lead_tables(events: dict[str, DataFrame], out_path: str) -> dict[str, str]:
     """Store one deduplicated table per channel under ``out_path`` (each a
     snapshot, replaced whole for readers on rerun). Returns each channel's

@@ -36,6 +36,14 @@ def _blank(value) -> F.Column:
     return F.regexp_replace(value, " ", "") == ""
 
 
+def _every_column(counts: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """``counts`` with a row of zeros for each of the ``columns`` whose table is empty."""
+    measures = [c for c in counts.columns if c not in ("table_name", "column_name")]
+    known = counts.sparkSession.createDataFrame(columns, "table_name string, column_name string")
+    zeros = known.select("*", *[F.lit(0).cast("long").alias(c) for c in measures])
+    return counts.unionByName(zeros).groupBy("table_name", "column_name").agg(*[F.sum(c).alias(c) for c in measures])
+
+
 def input_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, blanks (text that is empty without
     U+0020 spaces) and exact distinct non-null values."""
@@ -46,12 +54,13 @@ def input_profile(tables: dict[str, DataFrame]) -> DataFrame:
     per_value = cells.groupBy("table_name", "column_name", "is_text", "value").agg(
         F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    return per_value.groupBy("table_name", "column_name").agg(
+    counts = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("long").alias("rows"),
         F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).cast("long").alias("nulls"),
         F.sum(F.when(F.col("is_text") & _blank(v), F.col("n")).otherwise(0)).cast("long")
         .alias("blanks"),
         F.count(v).cast("long").alias("distinct_values"))
+    return _every_column(counts, [(name, c) for name, df in tables.items() for c in df.columns])
 
 
 def duplicate_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
@@ -102,12 +111,13 @@ def contact_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     email_ok = v.rlike(f"^[^@ \\t\\n\\x0B\\f\\r]+@[^@ \\t\\n\\x0B\\f\\r]+$")
     is_phone = F.col("column_name") == "phone"
     malformed = usable & F.when(is_phone, _phone_malformed(v)).otherwise(~email_ok)
-    return cells.groupBy("table_name", "column_name").agg(
+    counts = cells.groupBy("table_name", "column_name").agg(
         F.sum(flag(v.isNull())).cast("long").alias("nulls"),
         F.sum(flag(blank)).cast("long").alias("blanks"),
         F.sum(flag(usable & (F.trim(v) != v))).cast("long").alias("padded"),
         F.sum(flag(v.rlike(HIDDEN))).cast("long").alias("hidden"),
         F.sum(flag(malformed)).cast("long").alias("malformed"))
+    return _every_column(counts, [(name, c) for name, cols in CONTACT_COLUMNS.items() for c in cols])
 
 
 def owner_roster_overlaps(owner_roster: DataFrame) -> DataFrame:

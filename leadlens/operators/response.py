@@ -2,7 +2,8 @@
 
 Each (campaign, day) with spend and captured leads is one point. The curve
 is a power law, ``leads = a * spend ** b``, fitted by least squares on
-logarithms. The fit needs only five sums per campaign, so it is one
+logarithms; a day without leads counts as half a lead, so that it pulls the
+curve down instead of dropping out. The fit needs only five sums per campaign, so it is one
 aggregation with partial sums on every task, however many days there are.
 """
 
@@ -33,12 +34,12 @@ def daily_points(ad_rows: DataFrame, rollup: DataFrame, timed_touches: DataFrame
 
 
 def fit_power_law(points: DataFrame) -> DataFrame:
-    """Per campaign: days used (spend > 0 and leads > 0), exponent ``b``
+    """Per campaign: days used (spend > 0), exponent ``b``
     (elasticity of leads to spend), scale ``a``, and ``r2`` of the log fit.
     ``b`` is null with fewer than two distinct spend levels."""
-    usable = points.where((F.col("spend") > 0) & (F.col("leads") > 0)).select(
+    usable = points.where(F.col("spend") > 0).select(
         "campaign_name", F.log(F.col("spend").cast("double")).alias("x"),
-        F.log(F.col("leads").cast("double")).alias("y"))
+        F.log(F.greatest(F.col("leads").cast("double"), F.lit(0.5))).alias("y"))
     s = usable.groupBy("campaign_name").agg(
         F.count(F.lit(1)).alias("days"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),

@@ -19,6 +19,7 @@ from leadlens.plans import report as report_plans
 from leadlens.plans.report import FunnelReport
 from leadlens.sources.io import load_inputs, load_table
 from leadlens.sources.schemas import TABLES
+from leadlens.sources.sinks import read_snapshot, run_folder
 
 
 def report_for(spark: SparkSession, base: str, window: ReportWindow | None = None,
@@ -372,9 +373,12 @@ def owner_roster_overlaps(spark, base) -> DataFrame:
 
 
 def ad_payload_quarantine(spark, base) -> DataFrame:
-    """Delivery rows whose payload cannot give a campaign id, with the reason."""
-    quarantined, _ = ads.ad_payload_quarantine(load_table(spark, base, "ad_daily"))
-    return quarantined
+    """Delivery rows whose payload cannot give a campaign id, with the reason.
+
+    They are stored as a table of their own, and all other rows as the cleaned table."""
+    out = run_folder(spark, base, "ad_payloads")
+    ads.store_quarantine(load_table(spark, base, "ad_daily"), f"{out}/quarantined", f"{out}/clean")
+    return read_snapshot(spark, f"{out}/quarantined")
 
 
 # -- merged current tables ---------------------------------------------------------
@@ -390,10 +394,13 @@ def crm_activity_incremental_merge(spark, base) -> DataFrame:
 
 
 def lead_table_dedup(spark, base) -> DataFrame:
-    """Deduplicated lead events of the three channels with their event time."""
-    return merge.lead_table_dedup(load_table(spark, base, "signups"),
-                                  load_table(spark, base, "inbound_forms"),
-                                  load_table(spark, base, "applications"))
+    """Deduplicated lead events of the three channels with their event time,
+    read back from the tables stored for each channel."""
+    events = merge.lead_events(load_table(spark, base, "signups"), load_table(spark, base, "inbound_forms"),
+                               load_table(spark, base, "applications"))
+    folders = merge.store_lead_tables(events, run_folder(spark, base, "lead_tables"))
+    signup, inbound, application = (read_snapshot(spark, f) for f in folders.values())
+    return signup.unionByName(inbound).unionByName(application)
 
 
 # -- identity resolution -----------------------------------------------------------
@@ -429,7 +436,7 @@ def markov_attribution(spark, base, window=None, cfg=None) -> DataFrame:
 
 
 def enrollment_propensity(spark, base, window=None, cfg=None) -> DataFrame:
-    """The window's leads scored by a model trained on the month before."""
+    """The window's leads scored by a model trained on the three months before."""
     r = report_for(spark, base, window, cfg)
     return propensity.enrollment_propensity(r.inputs, r.lookup, r.w, r.cfg)
 

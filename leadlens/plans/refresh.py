@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT_CONFIG, DEFAULT_WINDOW, ReportConfig, ReportWindow
-from leadlens.plans.report import FunnelReport
+from leadlens.plans.report import FunnelReport, present
 from leadlens.sources.io import Inputs, load_inputs, stamp_run
 from leadlens.sources.sinks import (committed_children, read_snapshot, run_folder, write_run,
                                     write_snapshot)
@@ -22,13 +22,14 @@ def refresh_snapshot(inputs: Inputs, out_path: str, month: str, year: str | int,
 
     Invalid arguments raise before anything is written. The stored snapshot
     becomes the new run only once it is completely written, and rerunning
-    with the same arguments and clock stores the same rows again.
+    with the same arguments and clock stores the same rows again. A ``csv``
+    snapshot is one for readers: labelled columns in display order, TOTAL last.
     """
     w = ReportWindow.from_typed(month, year, first_day, last_day)
     synced = clock.astimezone(timezone.utc).replace(tzinfo=None) if clock.tzinfo else clock
     synced = synced.replace(microsecond=0)
-    report = stamp_run(FunnelReport(inputs, w, cfg).report, w, synced)
-    write_snapshot(report, out_path, fmt)
+    report = FunnelReport(inputs, w, cfg).report
+    write_snapshot(stamp_run(present(report, cfg) if fmt == "csv" else report, w, synced), out_path, fmt)
     return read_snapshot(inputs.ad_daily.sparkSession, out_path, fmt)
 
 

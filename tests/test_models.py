@@ -100,6 +100,13 @@ def test_power_law_fit_matches_least_squares(spark):
     assert got["c3"]["b"] is None
 
 
+def test_days_without_leads_stay_in_the_fit(spark):
+    df = spark.createDataFrame([("c", 10.0, 0), ("c", 20.0, 2), ("c", 40.0, 8), ("c", 0.0, 5)],
+                               "campaign_name string, spend double, leads long")
+    row = fit_power_law(df).first()
+    assert row["days"] == 3 and math.isclose(row["b"], 2.0) and math.isclose(row["a"], 0.005)
+
+
 def _leads(spark, n, seed):
     rnd = random.Random(seed)
     rows = []

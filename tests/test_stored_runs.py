@@ -83,6 +83,32 @@ def test_lead_tables_one_per_channel(spark, scratch_dir):
         assert stored.select("source_id").distinct().count() == stored.count()
 
 
+def test_audit_jobs_store_their_tables(spark):
+    """Both jobs answer from what they stored, and the stored tables together hold every row."""
+    from leadlens.plans import jobs
+    from leadlens.sources.io import load_table
+    from leadlens.sources.sinks import run_folder
+    base = data_dir("odd")
+    quarantined = jobs.ad_payload_quarantine(spark, base)
+    folder = run_folder(spark, base, "ad_payloads")
+    total = quarantined.count() + read_snapshot(spark, f"{folder}/clean").count()
+    assert total == load_table(spark, base, "ad_daily").count()
+    events = jobs.lead_table_dedup(spark, base)
+    folder = run_folder(spark, base, "lead_tables")
+    stored = {c: read_snapshot(spark, f"{folder}/{c}").count() for c in ("signup", "inbound", "application")}
+    assert {r["channel"]: r["count"] for r in events.groupBy("channel").count().collect()} == stored
+
+
+def test_profiles_list_every_column_of_empty_tables(spark):
+    from leadlens.operators import quality
+    from leadlens.sources.schemas import TABLES
+    empty = {name: spark.createDataFrame([], schema) for name, schema in TABLES.items()}
+    profile = quality.input_profile(empty).collect()
+    assert {(r["table_name"], r["column_name"]) for r in profile} == {(n, c) for n, s in TABLES.items() for c in s.names}
+    assert {r["rows"] for r in profile} == {0}
+    assert {tuple(r)[2:] for r in quality.contact_quality_profile(empty).collect()} == {(0,) * 5}
+
+
 def test_schema_mismatch_fails_the_load(spark, scratch_dir):
     from leadlens.sources.io import SchemaMismatch, load_table
     bad = os.path.join(scratch_dir, "ad_aliases.parquet")
@@ -98,7 +124,9 @@ def test_command_line_refresh(spark, scratch_dir, capsys):
             "--first-day", "2", "--last-day", "29", "--format", "csv"]
     assert main(args, spark) == 0
     stored = read_snapshot(spark, out, "csv")
-    assert "synced_at" in stored.columns and stored.where("ad_id = 'TOTAL'").count() == 1
+    assert stored.columns[:4] == ["Ad ID", "Ad Name", "Ad Group Name", "Campaign Name"] and len(stored.columns) == 29 + 3
+    ids = [r["Ad ID"] for r in stored.collect()]
+    assert "synced_at" in stored.columns and ids.index("TOTAL") == len(ids) - 1
     with pytest.raises(ValueError):
         main([*args[:4], "--month", "Juno", *args[6:]], spark)
     assert len(os.listdir(out)) == 1
