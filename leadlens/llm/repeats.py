@@ -193,12 +193,14 @@ def repeated_spans(docs: DataFrame, units: Units, kind: type, window: int, resol
     runs = resolve_groups(compared.where("NOT hot"), resolver, kind).unionByName(
         resolve_windows(compared.where("hot"), repeated, window, kind))
     verdicts = contexts.select("anchor", "context", "copies", "first_doc").join(runs, ["anchor", "context"], "left")
+    # Read from files, the verdicts let Spark split the join below where one context has very many places.
+    verdicts = stored(verdicts.where("copies > 1 OR runs IS NOT NULL"), "verdicts")
     whole = F.col("first_doc") < F.col("doc") if earlier else F.col("copies") > 1
     span = lambda first, last: F.struct((F.col("low") + first).alias("start"),
                                         (F.col("low") + last + window).alias("end"))
     spans = F.when(whole, F.array(span(F.lit(0), F.col("high") - F.col("low")))).otherwise(
         F.transform("runs", lambda r: span(r["first"], r["last"])))
-    return (found.join(verdicts.where("copies > 1 OR runs IS NOT NULL"), ["anchor", "context"])
+    return (found.join(verdicts, ["anchor", "context"])
             .select("row_key", spans.alias("spans")).where("spans IS NOT NULL")
             .groupBy("row_key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
