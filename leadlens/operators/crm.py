@@ -33,7 +33,7 @@ def crm_prospect_latest_state(crm: DataFrame) -> DataFrame:
 
 
 def with_previous(rows: DataFrame, key: str, ts: str, tie: str, value: str,
-                  grain: str = "minute") -> DataFrame:
+                  grain: str = "day") -> DataFrame:
     """Add ``_first`` (first row of its key's sequence ordered by ``ts, tie``)
     and ``_prev`` (``value`` of the row before) to every row.
 
@@ -64,7 +64,7 @@ def with_previous(rows: DataFrame, key: str, ts: str, tie: str, value: str,
             .drop("_prev_local", "_prev_bucket", "_first_bucket", "_bucket_last"))
 
 
-def prospect_stage_history(crm: DataFrame, grain: str = "minute") -> DataFrame:
+def prospect_stage_history(crm: DataFrame, grain: str = "day") -> DataFrame:
     """One validity interval per run of equal ``prospect_stage`` values
     (null equals null) in each prospect's time-ordered activity.
 
@@ -103,7 +103,7 @@ def prospect_stage_history(crm: DataFrame, grain: str = "minute") -> DataFrame:
         "prospect_id", "prospect_stage", "valid_from", "valid_to", "rows")
 
 
-def stage_transition_counts(crm: DataFrame, cfg: ReportConfig, grain: str = "minute") -> DataFrame:
+def stage_transition_counts(crm: DataFrame, cfg: ReportConfig, grain: str = "day") -> DataFrame:
     """Counts of consecutive stage-change pairs whose stage differs."""
     rows = (_one_per_activity(crm.where((F.col("event") == F.lit(cfg.stage_event))
                                         & F.col("current_stage").isNotNull()), "current_stage"))
