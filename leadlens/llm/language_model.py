@@ -1,10 +1,11 @@
-"""Scoring texts with a hashed maximum-entropy language model.
-
-A word's probability has three factors: its class given the words before, its group within
-the class given the words before, and its share of the group by exact counts. The first two
-are softmax models over hashed features (the word before, the two before, and the one before
-last alone), trained by gradient updates that every task computes over its texts
-and Spark adds up. Every text ends with an end token that counts as a word.
+"""Scoring texts with a maximum-entropy language model of the words before each word.
+
+The features are every pair of a context and a word found after it. Contexts are the word before,
+the two before, and the one before last alone. Each kind of feature changes the distribution below it (all
+words by their counts, then the word before, then the two before) as little as its discounted counts
+allow. That has an exact solution in each context, so the texts' words are dealt out by context and
+learned from and scored in the same place; no task holds the whole model. Every
+text ends with an end token that counts as a word.
 """
 
 from __future__ import annotations
@@ -13,25 +14,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.batches import load_documents, mix, raw_bytes, slices, stored, with_row_key
 from leadlens.llm.near_copies import lower_words
 
-CLASSES = GROUPS = 8
-#: Rows of hashed features for each kind of feature.
-FEATURE_BITS = 12
-KINDS = 3
-ROUNDS = 2
-#: A step's length against the second derivative, shared by the kinds of features, and its damping for rare ones.
-STEP, DAMPING = 1 / KINDS, 20.0
-#: Frequent words whose counts are sent to all tasks; the other words' counts are joined.
+#: What a feature's count loses to the words not seen in its context.
+DISCOUNT = 0.75
+#: Weight of the distribution given the word before last alone.
+SKIP_WEIGHT = 0.1
+#: Frequent words, told apart by all tasks; the other words' counts are joined.
 SENT_WORDS = 200_000
-#: Words that a task counts before it passes the counts on.
+#: Other words that share an outcome on average; within it each has its share by exact counts.
+SHARED_OUTCOME = 4
+#: Words that a task holds before it passes them or their counts on.
 COUNTED_WORDS = 3_000_000
+#: Words that are learned from at a time, and those of one context that stay together.
+BUCKET_WORDS, CONTEXT_WORDS = 1_500_000, 400_000
+#: One text in so many is searched for very frequent pairs of words.
+SAMPLED = 64
+RARE = np.uint32(1 << 31)
 END = np.uint64(0x5851F42D4C957F2D)
-PARTS = "row_key long, word long, n_tokens long, n_known long, count_score double, context_score double"
+PARTS = "row_key long, word long, n_tokens long, n_known long, count_score double"
+DEALT = "bucket int, chunk long, row_keys binary, n int, words binary"
+GAINS = "chunk long, row_keys binary, texts binary, gains binary"
 
 
 def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -40,99 +48,205 @@ def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-def outcomes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each word and its group in the class."""
-    spread = (words >> np.uint64(20)).astype(np.int64)
-    return spread % CLASSES, spread // CLASSES % GROUPS
-
-
-def features(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Feature rows of each token by kind; before a text's start stands nothing (0)."""
-    one, two = np.append(np.uint64(0), words[:-1]), np.append(np.zeros(2, np.uint64), words[:-2])[:len(words)]
+def before(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each token and the one before that; before a text's start stand end tokens."""
+    one, two = np.append(END, words[:-1]), np.append(np.full(2, END), words[:-2])[:len(words)]
     starts = first[:-1]
-    one[starts] = two[starts] = 0
-    two[(starts + 1)[starts + 1 < first[1:]]] = 0
-    kinds = (one, mix(one * np.uint64(3) + two), two + np.uint64(1))
-    return np.stack([(mix(k) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) + (i << FEATURE_BITS)
-                     for i, k in enumerate(kinds)])
-
-
-class Model:
-    """Weights by feature row: for classes, and for the groups of each class."""
-
-    def __init__(self, group_counts: np.ndarray):
-        rows = KINDS << FEATURE_BITS
-        share = (group_counts + 1.0).reshape(CLASSES, GROUPS)
-        self.class_bias = np.log(share.sum(1) / share.sum()).astype(np.float32)
-        self.group_bias = np.log(share / share.sum(1, keepdims=True)).astype(np.float32)
-        self.class_weights = np.zeros((rows, CLASSES), np.float32)
-        self.group_weights = np.zeros((rows * CLASSES, GROUPS), np.float32)
-
-    def predict(self, rows: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probabilities of all classes, and of all groups within each token's class."""
-        a, b = self.class_bias, self.group_bias[classes]
-        for kind in rows:
-            a = a + self.class_weights[kind]
-            b += self.group_weights[kind * CLASSES + classes]
-        return tuple(x - np.log(np.exp(x).sum(1, keepdims=True)) for x in (a, b))
-
-    def score(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Natural log probability of each token's class and group."""
-        classes, groups = outcomes(words)
-        a, b = self.predict(features(words, first), classes)
-        at = np.arange(len(words))
-        return a[at, classes].astype(np.float64) + b[at, groups]
-
-
-def gradient(model: Model, words: np.ndarray, first: np.ndarray, sums: list[np.ndarray]) -> None:
-    """Adds to ``sums``, for classes and for groups: observed less expected outcomes by
-    feature row, and the tokens with the row."""
-    classes, groups = outcomes(words)
-    rows = features(words, first)
-    at = np.arange(len(words))
-    errors = [-np.exp(log_p) for log_p in model.predict(rows, classes)]
-    for error, own in zip(errors, (classes, groups), strict=True):
-        error[at, own] += 1
-    for kind in rows:
-        index = kind * CLASSES + classes
-        order = np.argsort((index & 0xFFFF).astype(np.uint16), kind="stable")  # one kind's rows differ in 16 bits
-        for total, error, key in zip(sums, errors, (kind[order], index[order]), strict=True):
-            begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-            total[key[begins], :-1] += np.add.reduceat(error[order], begins, axis=0)
-            total[key[begins], -1] += np.diff(np.append(begins, len(key)))
-
-
-def trained(texts: DataFrame, group_counts: np.ndarray) -> Model:
-    """The model after ``ROUNDS`` updates, each computed over all ``texts``."""
-    model = Model(group_counts)
-    schema = "row int, sums array<float>"
-    width = CLASSES + 1  # as wide for groups
-
-    for _ in range(ROUNDS):
-        def partial(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            sums = [np.zeros((len(w), width), np.float32) for w in (model.class_weights, model.group_weights)]
-            for part in slices(batches):
-                gradient(model, *tokens(part), sums)
-            every = np.concatenate(sums)
-            some = np.flatnonzero(every[:, -1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some.astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * width),
-                                          pa.array(every[some].reshape(-1)))], names=["row", "sums"])
-
-        added = (texts.mapInArrow(partial, schema).groupBy("row")
-                 .agg(F.array(*(F.sum(F.col("sums")[i]).cast("float") for i in range(width))).alias("sums")).toArrow())
-        total = np.zeros((len(model.class_weights) + len(model.group_weights), width), np.float32)
-        if added.num_rows:
-            total[added["row"].to_numpy()] = added["sums"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        updated = Model(group_counts)
-        split = len(model.class_weights)
-        for old, new, change in ((model.class_weights, updated.class_weights, total[:split]),
-                                 (model.group_weights, updated.group_weights, total[split:])):
-            # The second derivative is n p (1 - p), about n / outcomes.
-            new[:] = old + STEP * change[:, :-1] / ((change[:, -1:] + DAMPING) / new.shape[1])
-        model = updated
-    return model
+    one[starts] = two[starts] = END
+    two[(starts + 1)[starts + 1 < first[1:]]] = END
+    return one, two
+
+
+class Words:
+    """The frequent words with their counts, and how often each outcome occurs: a frequent
+    word, or a group of the others, whose number grows with theirs."""
+
+    def __init__(self, counts: DataFrame):
+        frequent = counts.orderBy(F.desc("c"), "word").limit(SENT_WORDS).toArrow()
+        self.by_rank = frequent["c"].to_numpy()
+        words = frequent["word"].to_numpy()
+        self.rank = np.argsort(words).astype(np.uint32)
+        self.sorted = words[self.rank]
+        n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
+        self.tokens, self.distinct = n, v
+        self.groups = 1 << max(0, (v - len(words)) // SHARED_OUTCOME).bit_length()
+        group = F.shiftrightunsigned("word", 32).bitwiseAND(F.lit(self.groups - 1))
+        sizes = counts.groupBy(group.alias("g")).agg(F.sum(F.col("c") + 1).alias("n")).toArrow()
+        rest = np.ones(self.groups)  # one for the unknown words of each group
+        rest[sizes["g"].to_numpy()] += sizes["n"].to_numpy()
+        np.subtract.at(rest, (words.view(np.uint64) >> np.uint64(32)).astype(np.int64) & self.groups - 1, self.by_rank + 1)
+        self.total = n + v + self.groups
+        self.share = (np.append(self.by_rank + 1, rest) / self.total).astype(np.float32)
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are frequent, and a code for each: its rank, or bits of its hash."""
+        codes = (words >> np.uint64(32)).astype(np.uint32) | RARE
+        if not len(self.sorted):
+            return np.zeros(len(words), bool), codes
+        signed = words.view(np.int64)
+        at = np.minimum(np.searchsorted(self.sorted, signed), len(self.sorted) - 1)
+        known = self.sorted[at] == signed
+        return known, np.where(known, self.rank[at], codes)
+
+    def outcomes(self, codes: np.ndarray) -> np.ndarray:
+        """The outcome of each code, as a place in ``share``."""
+        return np.where(codes < RARE, codes, len(self.by_rank) + (codes & np.uint32(self.groups - 1))).astype(np.uint64)
+
+
+def refined(context: np.ndarray, outcome: np.ndarray, below: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """Probability of each token's outcome in its context (a number under 2**32).
+
+    Outcomes found there in the ``learned`` tokens have their discounted share; the others keep their
+    proportions ``below``. No other distribution with these shares diverges less from ``below``."""
+    key = context.astype(np.uint64) << np.uint64(32) | outcome
+    order = np.argsort(key)
+    key = key[order]
+    begin = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    count = np.add.reduceat(learned[order].astype(np.int64), begin)
+    own, seen = below[order[begin]], count > 0
+    held = key[begin] >> np.uint64(32)
+    first = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
+    total, kinds, covered = (np.add.reduceat(x, first) for x in (count, seen.astype(np.int64), np.where(seen, own, 0)))
+    left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1) / np.maximum(1 - covered, 1e-6), 1)
+    size = np.diff(np.append(first, len(begin)))
+    p = np.where(seen, (count - DISCOUNT) / np.maximum(np.repeat(total, size), 1), own * np.repeat(left, size))
+    out = np.empty(len(key))
+    out[order] = np.repeat(p, np.diff(np.append(begin, len(key))))
+    return out
+
+
+def context_gains(one: np.ndarray, two: np.ndarray, outcome: np.ndarray, share: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """Log10 of how much likelier each outcome is after the words before it than anywhere."""
+    plain = share[outcome].astype(np.float64)
+    pair = two.astype(np.uint64) << np.uint64(32) | one
+    order = np.argsort(pair)
+    number = np.empty(len(pair), np.uint64)
+    number[order] = np.cumsum(np.append(False, pair[order][1:] != pair[order][:-1]))
+    p = refined(number, outcome, refined(one, outcome, plain, learned), learned)
+    return np.log10(((1 - SKIP_WEIGHT) * p + SKIP_WEIGHT * refined(two, outcome, plain, learned)) / plain)
+
+
+def packed(columns: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, equal bytes of each column side by side."""
+    planes = np.ascontiguousarray(columns).view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, columns: int, n: int) -> np.ndarray:
+    """What ``packed`` was given."""
+    planes = np.frombuffer(pa.decompress(data, columns * n * 4, codec="zstd"), np.uint8).reshape(columns, 4, n)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint32).reshape(columns, n)
+
+
+def frequent_pairs(texts: DataFrame, n_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the pairs of words too frequent to stay together, and into how many parts each is dealt."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            one, two = before(*tokens(part))
+            pairs, times = np.unique(mix(one * np.uint64(3) + two), return_counts=True)
+            some = times > 1
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[some].view(np.int64)), pa.array(times[some])], names=["pair", "c"])
+
+    if n_tokens <= 4 * CONTEXT_WORDS:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    found = (texts.where(F.pmod("row_key", F.lit(SAMPLED)) == 0).select("text").mapInArrow(count, "pair long, c long")
+             .groupBy("pair").agg(F.sum("c").alias("c")).where(F.col("c") * SAMPLED > CONTEXT_WORDS).orderBy("pair").toArrow())
+    pairs = found["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(pairs)
+    return pairs[order], (found["c"].to_numpy()[order] * SAMPLED // CONTEXT_WORDS + 1).astype(np.uint64)
+
+
+def gains_by_text(texts: DataFrame, known: Words, n_tokens: int) -> DataFrame:
+    """``row_key`` and ``context_score``, the sum of its words' gains, for every row of ``texts``.
+
+    Words with the same word before them meet in one bucket. Where that is a very frequent word they are
+    divided by the word before it, and those after a very frequent pair by their texts: each part has
+    enough words of its own to learn from."""
+    buckets = n_tokens // BUCKET_WORDS + 1
+    pairs, pair_parts = frequent_pairs(texts, n_tokens)
+    word_parts = (known.by_rank * (n_tokens / max(known.tokens, 1)) // CONTEXT_WORDS + 1).astype(np.uint64)
+    word_parts = word_parts[word_parts > 1]  # ranks are by count
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        chunk = TaskContext.get().partitionId() << 32
+        for part in slices(batches):
+            words, first = tokens(part)
+            one, two = before(words, first)
+            codes = known.find(words)[1]
+            end = known.find(np.array([END]))[1]
+            a, b = np.append(end, codes[:-1]), np.append(np.repeat(end, 2), codes[:-2])[:len(codes)]
+            a[one == END], b[two == END] = end, end
+            keys = part.column("row_key").to_numpy()
+            text = np.repeat(np.arange(len(keys)), np.diff(first))
+            place = one.copy()
+            if len(word_parts):
+                often = np.flatnonzero(a < len(word_parts))
+                place[often] += mix(two[often]) % word_parts[a[often]] + np.uint64(1)
+            if len(pairs):
+                pair = mix(one * np.uint64(3) + two)
+                at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+                often = np.flatnonzero(pairs[at] == pair)
+                place[often] += mix(keys.view(np.uint64)[text[often]]) % pair_parts[at[often]] << np.uint64(20)
+            learned = ~part.column("held_out").to_numpy(zero_copy_only=False)
+            held.append((keys, np.stack([codes, a, b, (text + sum(len(h[0]) for h in held)) * 2 + learned[text]]).astype(np.uint32),
+                         (mix(place) % np.uint64(buckets)).astype(np.int32)))
+            if sum(len(h[2]) for h in held) > COUNTED_WORDS:
+                yield from parcels(held, chunk)
+                held, chunk = [], chunk + 1
+        if held:
+            yield from parcels(held, chunk)
+
+    def parcels(held: list[tuple], chunk: int) -> Iterator[pa.RecordBatch]:
+        keys, columns, bucket = (np.concatenate(x, axis=-1) for x in zip(*held, strict=True))
+        order = np.argsort(bucket, kind="stable")
+        begin = np.flatnonzero(np.append(True, bucket[order][1:] != bucket[order][:-1]))
+        ends = np.append(begin[1:], len(order))
+        rows = [{"bucket": int(bucket[order[i]]), "chunk": chunk, "row_keys": None if i else keys.tobytes(), "n": int(j - i),
+                 "words": packed(columns[:, order[i:j]])} for i, j in zip(begin, ends, strict=True)]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), (
+            "row_keys", pa.binary()), ("n", pa.int32()), ("words", pa.binary())]))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if held and row["bucket"] != held[0]["bucket"]:
+                    yield scored(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield scored(held)
+
+    def scored(rows: list[dict]) -> pa.RecordBatch:
+        codes, one, two, text = np.concatenate([unpacked(r["words"], 4, r["n"]) for r in rows], axis=1)
+        gains = context_gains(one, two, known.outcomes(codes), known.share, (text & 1).astype(bool))
+        out, start = [], 0
+        for r in rows:
+            own = text[start:start + r["n"]] >> 1
+            begin = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            sums = np.add.reduceat(gains[start:start + r["n"]], begin).astype(np.float32)
+            out.append({"chunk": r["chunk"], "row_keys": r["row_keys"], "texts": packed(own[begin][None]), "gains": sums.tobytes()})
+            start += r["n"]
+        return pa.RecordBatch.from_pylist(out, pa.schema([("chunk", pa.int64()), *(
+            (c, pa.binary()) for c in ("row_keys", "texts", "gains"))]))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys: dict[int, np.ndarray] = {}
+        sums: dict[int, np.ndarray] = {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["row_keys"] is not None:  # comes first
+                keys[row["chunk"]] = np.frombuffer(row["row_keys"], np.int64)
+                sums[row["chunk"]] = np.zeros(len(keys[row["chunk"]]))
+            gains = np.frombuffer(row["gains"], np.float32)
+            sums[row["chunk"]][unpacked(row["texts"], 1, len(gains))[0]] += gains
+        for chunk, own in keys.items():
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(sums[chunk])], names=["row_key", "context_score"])
+
+    dealt = texts.select("row_key", "text", "held_out").mapInArrow(deal, DEALT)
+    gains = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(learn, GAINS)
+    return (gains.repartition("chunk").sortWithinPartitions("chunk", F.col("row_keys").isNull())
+            .mapInArrow(add_up, "row_key long, context_score double"))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -157,63 +271,53 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def score_documents(docs: DataFrame, held_out: str = "false") -> DataFrame:
     """Log10 probabilities of every document, one row each.
 
-    The model learns from the rows for which the SQL condition ``held_out`` is false or null.
-    Words are runs of other characters than white space, A-Z read as a-z. ``n_tokens`` counts a
-    document's words and its end, ``n_known`` those that occur in training, ``train_tokens`` all of
+    The model learns from the rows for which the SQL condition ``held_out`` is false or null; their own
+    scores are higher for it. Words are runs of other characters than white space, A-Z read as a-z. ``n_tokens``
+    counts a document's words and its end, ``n_known`` those that occur in training, ``train_tokens`` all of
     training. ``base_score`` is the add-one unigram score, ``score`` the model's. A null
     text is an empty one (only its end); repeated rows count each time; further columns are ignored.
     """
     flagged = with_row_key(docs).withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(False)))
-    texts = flagged.where("NOT held_out").select("text")
-    counts = stored(word_counts(texts), "word-counts")
-    group = F.pmod(F.shiftrightunsigned("word", 20), F.lit(CLASSES * GROUPS)).cast("int")
-    sizes = counts.groupBy(group.alias("g")).agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("v")).collect()
-    tokens_in, words_in = np.zeros(CLASSES * GROUPS), np.zeros(CLASSES * GROUPS)
-    for r in sizes:
-        place = r["g"] % CLASSES * GROUPS + r["g"] // CLASSES
-        tokens_in[place], words_in[place] = r["n"], r["v"]
-    n, v = int(tokens_in.sum()), int(words_in.sum())
-    model = trained(texts, tokens_in)
-    # In its group a word has (c + 1) of all counts plus one for each known word and one for the unknown.
-    group_total = np.log10(tokens_in + words_in + 1)
-    frequent = counts.orderBy(F.desc("c"), "word").limit(SENT_WORDS).toArrow()
-    order = np.argsort(frequent["word"].to_numpy())
-    sent, sent_counts = frequent["word"].to_numpy()[order], frequent["c"].to_numpy()[order]
+    counts = stored(word_counts(flagged.where("NOT held_out").select("text")), "word-counts")
+    known = Words(counts)
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text a row with its own sums (no word), and one for each word whose count is to be joined."""
         for part in slices(batches):
             words, first = tokens(part)
-            classes, groups = outcomes(words)
-            context = model.score(words, first) / np.log(10) - group_total[classes * GROUPS + groups]
-            signed = words.view(np.int64)
-            at = np.minimum(np.searchsorted(sent, signed), max(len(sent) - 1, 0))
-            known = sent[at] == signed if len(sent) else np.zeros(len(words), bool)
-            own = np.where(known, np.log10(sent_counts[at] + 1.0), 0) if len(sent) else np.zeros(len(words))
+            frequent, codes = known.find(words)
+            own = np.zeros(len(words))
+            own[frequent] = np.log10(known.by_rank[codes[frequent]] + 1.0)
             text = np.repeat(np.arange(part.num_rows), np.diff(first))
             total = lambda x: np.add.reduceat(x, first[:-1])
-            keys, rare = part.column("row_key"), np.flatnonzero(~known)
+            keys, rare = part.column("row_key"), np.flatnonzero(~frequent)
             here = pa.array(text[rare])
             yield pa.RecordBatch.from_arrays(
                 [keys, pa.nulls(len(keys), pa.int64()), pa.array(np.diff(first)),
-                 pa.array(total(known.astype(np.int64))), pa.array(total(own)), pa.array(total(context))], names=names)
+                 pa.array(total(frequent.astype(np.int64))), pa.array(total(own))], names=names)
             yield pa.RecordBatch.from_arrays(
-                [keys.take(here), pa.array(signed[rare]), *(pa.nulls(len(rare), k) for k in (
-                    pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names=names)
+                [keys.take(here), pa.array(words.view(np.int64)[rare]), *(pa.nulls(len(rare), k) for k in (
+                    pa.int64(), pa.int64(), pa.float64()))], names=names)
 
-    names = ["row_key", "word", "n_tokens", "n_known", "count_score", "context_score"]
+    names = ["row_key", "word", "n_tokens", "n_known", "count_score"]
     found = stored(flagged.select("row_key", "text").mapInArrow(parts, PARTS), "score-parts")
+    n_tokens = found.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    none, nothing = F.lit(0).cast("long"), F.lit(0.0)
     joined = found.where("word IS NOT NULL").select("row_key", "word").join(counts, "word").select(
-        "row_key", F.lit(0).alias("copies"), F.lit(0).cast("long").alias("n_tokens"), F.lit(1).cast("long").alias("n_known"),
-        F.log10(F.col("c") + 1).alias("count_score"), F.lit(0.0).alias("context_score"))
-    own = found.where("word IS NULL").select("row_key", F.lit(1).alias("copies"), *names[2:])
-    sums = own.unionByName(joined).groupBy("row_key").agg(*(F.sum(c).alias(c) for c in ["copies", *names[2:]]))
+        "row_key", F.lit(0).alias("copies"), none.alias("n_tokens"), F.lit(1).cast("long").alias("n_known"),
+        F.log10(F.col("c") + 1).alias("count_score"), nothing.alias("context_score"))
+    own = found.where("word IS NULL").select("row_key", F.lit(1).alias("copies"), *names[2:], nothing.alias("context_score"))
+    gains = gains_by_text(flagged, known, n_tokens).select(
+        "row_key", F.lit(0).alias("copies"), none.alias("n_tokens"), none.alias("n_known"), nothing.alias("count_score"), "context_score")
+    sums = own.unionByName(joined).unionByName(gains).groupBy("row_key").agg(
+        *(F.sum(c).alias(c) for c in ["copies", *names[2:], "context_score"]))
     each = lambda c: F.col(c) / F.col("copies")  # equal rows share a key
+    log_total = lambda extra: each("n_tokens") * float(np.log10(known.tokens + known.distinct + extra))
     return flagged.select("doc_id", "held_out", "row_key").join(sums, "row_key").select(
         "doc_id", "held_out", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (each("count_score") - each("n_tokens") * float(np.log10(n + v + 1))).alias("base_score"),
-        (each("count_score") + each("context_score")).alias("score"))
+        F.lit(known.tokens).cast("long").alias("train_tokens"),
+        (each("count_score") - log_total(1)).alias("base_score"),
+        (each("count_score") - log_total(known.groups) + each("context_score")).alias("score"))
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:

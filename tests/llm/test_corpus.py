@@ -153,6 +153,31 @@ def test_language_model(docs, rows):
     assert all(np.isfinite(r.score) and r.score < 0 for r in got)
 
 
+@pytest.mark.parametrize("n_words", [1_000, 10_000])
+def test_language_model_learns_every_context(spark, n_words):
+    # Made-up texts in which each word has two that can follow it.
+    rng = np.random.default_rng(n_words)
+    follow, at = rng.integers(0, n_words, (n_words, 2)), rng.integers(0, n_words, n_words // 5)
+    texts = [at]
+    for _ in range(99):
+        texts.append(follow[texts[-1], rng.integers(0, 2, len(at))])
+    made_up = [(i, " ".join(f"w{w}" for w in text)) for i, text in enumerate(np.stack(texts, axis=1).tolist())]
+    docs = spark.createDataFrame(made_up, "doc_id long, text string")
+    r = language_model.score_documents(docs, "doc_id % 7 = 2").where("held_out").agg(
+        F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert (r[0] - r[1]) / r[2] > np.log10(n_words) - 1.5
+
+
+def test_language_model_adds_up_to_one():
+    rng = np.random.default_rng(3)
+    share = rng.dirichlet(np.ones(9)).astype(np.float32)
+    one, two, outcome = rng.integers(0, 4, (3, 60))
+    every = np.arange(9)  # all outcomes after the words 1 and 2, not learned from
+    codes = [np.append(a, b).astype(np.uint32) for a, b in ((one, every * 0 + 1), (two, every * 0 + 2))]
+    gains = language_model.context_gains(*codes, np.append(outcome, every).astype(np.uint64), share, np.arange(69) < 60)
+    assert np.isclose((share * 10 ** gains[60:]).sum(), 1, atol=1e-5)
+
+
 def test_quality(spark):
     line = "the cat and the dog of this house are in a room with us today"
     docs = spark.createDataFrame([(1, line), (2, f"{line}\n{line}"), (3, None), (4, "# " * 30)], "doc_id long, text string")
