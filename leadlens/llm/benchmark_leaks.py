@@ -26,7 +26,7 @@ RANK = 256
 #: Text that is projected at a time: each benchmark word in it takes a row of RANK numbers.
 SLICE_BYTES = 1_000_000
 #: A word found more often than in this share of the passages says nothing about where a passage comes from.
-COMMON = 0.002
+COMMON = 0.02
 #: ... unless it is among so many rarest ones of an item.
 KEPT_WORDS = 12
 MIN_COSINE = 0.35

@@ -143,6 +143,18 @@ def test_leaks(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found} == {(20, 1), (21, 1)}
 
 
+def test_leaks_without_the_rare_words(spark):
+    # Made-up texts; the last one holds an item whose 12 rarest words of 30 are replaced.
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{w}" for w in rng.integers(0, 6400, 64)) for _ in range(5000)]
+    item = [f"w{w}" for w in rng.permutation(6400)[:30]]
+    rare = set(rng.permutation(30)[:12].tolist())
+    texts.append(" ".join(f"other{i}" if i in rare else w for i, w in enumerate(item)))
+    benchmark = spark.createDataFrame([(1, " ".join(f"rare{i}" if i in rare else w for i, w in enumerate(item)))], "item_id long, text string")
+    got = benchmark_leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert [(r.doc_id, r.common_share) for r in got.collect()] == [(5000, 0.6)]
+
+
 def test_language_model(docs, rows):
     got = language_model.score_documents(docs, "doc_id = 6").collect()
     texts = [(d, (t or "").split() + [None]) for d, t in rows]
