@@ -99,7 +99,7 @@ def project(terms: np.ndarray, sizes: np.ndarray, basis: np.ndarray) -> np.ndarr
 
 
 class Items:
-    """A block of benchmark items as word lists and their vocabulary."""
+    """A block of benchmark items as word lists, their vocabulary, and the passages they are searched for by."""
 
     def __init__(self, rows: list):
         self.ids = [r["item_id"] for r in rows]
@@ -111,7 +111,8 @@ class Items:
             self.answers.append(own[-min(last, ANSWER_WORDS):] if own else [])
         self.vocabulary = np.unique(words) if len(words) else np.zeros(1, np.uint64)
         self.terms = np.searchsorted(self.vocabulary, words)
-        self.sizes = np.diff(first)
+        self.item, start, end = passages(first, PASSAGE)
+        self.sizes, self.offsets = end - start, start - first[self.item]
 
 
 def term_weights(docs: DataFrame, items: Items) -> np.ndarray:
@@ -210,23 +211,22 @@ def search(docs: DataFrame, items: Items) -> DataFrame:
     weights = term_weights(docs, items)
     basis = latent_basis(docs, items, weights) * weights[:, None]
     unit = lambda m: m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-9)
-    vectors = np.zeros((len(items.ids), basis.shape[1]), np.float32)
-    vectors[items.sizes > 0] = project(items.terms, items.sizes, basis)
-    vectors = unit(vectors)
+    vectors = unit(project(items.terms, items.sizes, basis))
     useful = Vocabulary(items.vocabulary, weights > 0)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, most=SLICE_BYTES):
             p = PassageTerms(part, useful, STEP)
             cosines = unit(project(p.terms, p.sizes, basis)) @ vectors.T
-            passage, item = np.nonzero(cosines >= MIN_COSINE)
+            passage, piece = np.nonzero(cosines >= MIN_COSINE)
             best: dict[tuple[int, int], tuple[float, float, bool]] = {}
             where = np.flatnonzero(p.sizes)[passage]
-            for at, i, cosine in zip(where.tolist(), item.tolist(), cosines[passage, item].tolist(), strict=True):
+            for at, i, offset, cosine in zip(where.tolist(), items.item[piece].tolist(), items.offsets[piece].tolist(),
+                                             cosines[passage, piece].tolist(), strict=True):
                 text, own, answer = int(p.text[at]), items.words[i], items.answers[i]
-                # What the passage cuts off stands beside it.
-                low = max(int(p.start[at]) - STEP, int(p.first[text]))
-                high = min(int(p.end[at]) + max(STEP, len(own) - PASSAGE), int(p.first[text + 1]))
+                # What the passage cuts off stands beside it, as does the rest of a long item.
+                low = max(int(p.start[at]) - offset - STEP, int(p.first[text]))
+                high = min(int(p.end[at]) + max(len(own) - offset - PASSAGE, 0) + STEP, int(p.first[text + 1]))
                 words = p.words[low:high]
                 share = common_subsequence(words.tolist(), own) / len(own)
                 has_answer = share >= PARAPHRASED and words.tobytes().find(np.array(answer, np.uint64).tobytes()) >= 0

@@ -155,6 +155,14 @@ def test_leaks_without_the_rare_words(spark):
     assert [(r.doc_id, r.common_share) for r in got.collect()] == [(5000, 0.6)]
 
 
+def test_leaks_of_long_items(spark):
+    # Made-up texts; one holds an item of 2,000 words.
+    item = " ".join(f"w{i}" for i in range(2000))
+    docs = spark.createDataFrame([(1, f"{prose(1, 90)} {item} {prose(2, 90)}"), (2, prose(3, 90))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, item), (6, None)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.common_share) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {(1, 5, 1.0)}
+
+
 def test_language_model(docs, rows):
     got = language_model.score_documents(docs, "doc_id = 6").collect()
     texts = [(d, (t or "").split() + [None]) for d, t in rows]
