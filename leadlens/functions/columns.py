@@ -71,9 +71,12 @@ def strip_label(col: Column | str) -> Column:
 
 def is_json(payload: Column | str) -> Column:
     """Whether the whole text is one JSON value. The parser stops after a first value, so the
-    text is read as the single element of an array."""
-    whole = F.try_parse_json(F.concat(F.lit("["), _c(payload), F.lit("]")))
-    return whole.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    text is read as the first element of an array and its own hash as the second: only a text
+    that is one value leaves the hash in second place."""
+    text = _c(payload)
+    own = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), own.cast("string"), F.lit("]")))
+    return F.coalesce(F.try_variant_get(whole, "$[1]", "bigint") == own, F.lit(False))
 
 
 def json_text(payload: Column | str, field: str) -> Column:

@@ -123,11 +123,13 @@ def contact_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def owner_roster_overlaps(owner_roster: DataFrame) -> DataFrame:
     """Roster periods of one owner, role and course that share a day (one row
     per unordered pair, earlier-starting period first), and periods that end
-    before they start."""
-    rows = owner_roster.distinct().select(
-        email_light("lead_owner").alias("owner"), "user_role", "course",
-        F.col("effective_from").alias("f"), F.col("effective_to").alias("t"),
-        F.monotonically_increasing_id().alias("rid"))
+    before they start. Copies of a row do not overlap each other, but each
+    reversed one is listed."""
+    def periods(roster: DataFrame) -> DataFrame:
+        return roster.select(email_light("lead_owner").alias("owner"), "user_role", "course",
+                             F.col("effective_from").alias("f"), F.col("effective_to").alias("t"))
+
+    rows = periods(owner_roster.distinct()).withColumn("rid", F.monotonically_increasing_id())
     proper = rows.where(F.col("t").isNull() | (F.col("t") >= F.col("f")))
     a, b = proper.alias("a"), proper.alias("b")
     # Order of the pair: start, then end (open last), then row identity.
@@ -146,7 +148,7 @@ def owner_roster_overlaps(owner_roster: DataFrame) -> DataFrame:
         F.col("a.course").alias("course"), F.lit("overlap").alias("issue"),
         F.col("a.f").alias("from_a"), F.col("a.t").alias("to_a"),
         F.col("b.f").alias("from_b"), F.col("b.t").alias("to_b"))
-    reversed_ = rows.where(F.col("t") < F.col("f")).select(
+    reversed_ = periods(owner_roster).where(F.col("t") < F.col("f")).select(
         F.col("owner").alias("lead_owner"), "user_role", "course", F.lit("reversed").alias("issue"),
         F.col("f").alias("from_a"), F.col("t").alias("to_a"),
         F.lit(None).cast("date").alias("from_b"), F.lit(None).cast("date").alias("to_b"))

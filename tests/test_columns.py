@@ -98,3 +98,9 @@ def test_json_text_needs_one_whole_value(spark):
     # Made-up payloads: text after the object makes them invalid.
     rows = spark.createDataFrame([('{"a": "1"}',), ('{"a": "1"} more',), ('{"a": "1"}, {}',), (None,)], "p string")
     assert [r[0] for r in rows.select(C.json_text("p", "a")).collect()] == ["1", None, None, None]
+
+
+def test_text_after_a_closing_bracket_is_no_json(spark):
+    made = ['{"a": "1"}] junk', '{"a": "1"}, 2', '[1], [2', ' {"a": "1"} ', "", None]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(made)], "i int, p string").orderBy("i")
+    assert [r[0] for r in rows.select(C.json_text("p", "a")).collect()] == [None, None, None, "1", None, None]
