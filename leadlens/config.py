@@ -145,8 +145,6 @@ class ReportConfig:
     # Sales funnel stages reached by stage-change events.
     stage_event: str = "StageChange"
     stages: tuple[str, str, str] = ("Prospect", "Session Scheduled", "Session Done")
-    # Largest dimension (aliases, roster) broadcast to every task.
-    max_broadcast_rows: int = 1_000_000
 
     @property
     def track_courses(self) -> tuple[str, ...]:

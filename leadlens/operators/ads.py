@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadlens.config import ReportConfig, ReportWindow
 from leadlens.functions.columns import (ad_key, in_date_window, is_json, json_text, percent_label,
                                         safe_ratio, scaled)
+from leadlens.operators.merge import latest_restatements
 from leadlens.sources.sinks import write_snapshot
 
 AD_ATTRIBUTES = ("ad_name", "ad_group_id", "ad_group_name", "campaign_id", "campaign_name",
@@ -49,6 +50,27 @@ def delivery_kpis(df: DataFrame) -> DataFrame:
     })
 
 
+def ad_fatigue(ad_daily: DataFrame, cfg: ReportConfig, days: int = 7) -> DataFrame:
+    """Per in-scope ad: its latest click rate over ``days`` calendar days beside its best.
+
+    Rates are taken at the end of every day with a delivery row, once the ad is ``days`` days old,
+    from the latest restated figures. Missing days and null figures add nothing to the sums.
+    """
+    rows = latest_restatements(ad_daily.select(
+        "ad_id", "date", "platform", "campaign_name", "impressions", "outbound_clicks", "loaded_at"))
+    scoped = rows.where((F.col("platform") == F.lit(cfg.platform)) & F.col("campaign_name").isin(*cfg.campaigns))
+    day = F.unix_date("date")
+    week = Window.partitionBy("ad_id").orderBy(day).rangeBetween(1 - days, 0)
+    shown, clicks = F.sum("impressions").over(week), F.coalesce(F.sum("outbound_clicks").over(week), F.lit(0))
+    rated = scoped.select(
+        "ad_id", "date", shown.alias("shown"), (F.lit(100.0) * F.try_divide(clicks, shown)).alias("rate"),
+        (day - F.min(day).over(Window.partitionBy("ad_id"))).alias("age"))
+    per_ad = rated.where((F.col("age") >= days - 1) & (F.col("shown") > 0)).groupBy("ad_id").agg(
+        F.count(F.lit(1)).alias("days"), F.max("rate").alias("peak_rate"),
+        F.max(F.struct("date", "rate")).getField("rate").alias("latest_rate"))
+    return per_ad.withColumn("drop_pct", F.lit(100.0) * (1 - F.try_divide("latest_rate", "peak_rate")))
+
+
 def ad_delivery_kpis(ad_daily: DataFrame, w: ReportWindow, cfg: ReportConfig) -> DataFrame:
     return delivery_kpis(ad_rollup(scope_ads(ad_daily, w, cfg))).select(
         "ad_id", "ctr_pct", "cpm", "cost_per_click")

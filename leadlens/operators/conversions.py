@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leadlens.config import ReportConfig, ReportWindow
 from leadlens.functions.columns import day_start, email_strict, flag, month_lag, phone_strict
+from leadlens.operators.util import HEAVY_ROWS, join_heavy
 
 ENROLLMENT_COLUMNS = ("email", "course_enrolled", "sale_date", "alt_email", "phone",
                       "lead_created_on")
@@ -93,7 +94,8 @@ def touch_match_keys(touches: DataFrame) -> DataFrame:
 
 
 def match_candidates(enrollments: DataFrame, touches: DataFrame,
-                     touch_cols: tuple[str, ...] = (), distinct: bool = False) -> DataFrame:
+                     touch_cols: tuple[str, ...] = (), distinct: bool = False,
+                     heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Every (enrollment, touch) pair matching by email, alternate or phone,
     with its rank. A phone match needs the touch email to differ null-safely
     from both CRM emails. ``touches`` may be raw touches (one row per touch)
@@ -102,14 +104,15 @@ def match_candidates(enrollments: DataFrame, touches: DataFrame,
     With ``distinct`` the touch side is first reduced to distinct
     ``(kind, value, ad_key, touch email)``, which is all a winner depends on:
     a value shared by very many contacts (a blank email) then meets each
-    enrollment once per ad key instead of once per contact.
+    enrollment once per ad key instead of once per contact. Touches of a value with
+    more than ``heavy_rows`` of them are matched in parts.
     """
     ek = enrollment_match_keys(enrollments)
     tk = touch_match_keys(touches).select(
         "kind", "value", F.col("ad_key"), F.col("email").alias("_t_email"), *touch_cols)
     if distinct:
         tk = tk.distinct()
-    pairs = ek.join(tk, ["kind", "value"], "inner")
+    pairs = join_heavy(tk, ek, ["kind", "value"], heavy_rows)
     phone_ok = (~F.col("_t_email").eqNullSafe(F.col("email"))
                 & ~F.col("_t_email").eqNullSafe(F.col("alt_email")))
     return pairs.where((F.col("match_rank") < 3) | phone_ok).drop("kind", "value", "_t_email")

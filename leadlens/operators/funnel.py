@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlens.config import ReportConfig, ReportWindow
 from leadlens.functions.columns import email_light, flag, in_window, phone_light_crm
-from leadlens.operators.util import broadcast_if_small
+from leadlens.operators.util import HEAVY_ROWS, join_heavy
 
 STAGE_FLAGS = ("is_prospect", "is_session_scheduled", "is_session_done")
 
@@ -68,11 +68,10 @@ def prospect_facts(facts: DataFrame) -> DataFrame:
 
 def sales_roster(owner_roster: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Roster periods of sales owners of the report's course, with the owner
-    cleaned like CRM owners. Broadcast when its size is within the bound."""
-    periods = owner_roster.where((F.col("user_role") == F.lit(cfg.roster_role))
+    cleaned like CRM owners."""
+    return owner_roster.where((F.col("user_role") == F.lit(cfg.roster_role))
                                  & (F.col("course") == F.lit(cfg.roster_course))).select(
         email_light("lead_owner").alias("r_owner"), "effective_from", "effective_to")
-    return broadcast_if_small(periods, periods.count(), cfg.max_broadcast_rows)
 
 
 def roster_matched_assignments(assignments: DataFrame, roster: DataFrame) -> DataFrame:
@@ -112,12 +111,12 @@ def contact_keys(keys: DataFrame) -> DataFrame:
     return email.unionByName(phone).distinct()
 
 
-def prospect_ad_links(contacts: DataFrame, touch_contacts: DataFrame) -> DataFrame:
+def prospect_ad_links(contacts: DataFrame, touch_contacts: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Every ad key a valid prospect touched, by email, alternate email or
     phone, one row per ``(prospect_id, ad_key)`` with the stage flags.
 
     The three OR-ed conditions become one equi-join on exploded
-    ``(kind, value)`` keys.
+    ``(kind, value)`` keys. Very many prospects may share one, such as a blank email.
     """
     e, alt, ph = F.col("email"), F.col("alt_email"), F.col("phone")
     keys = F.array(
@@ -128,7 +127,7 @@ def prospect_ad_links(contacts: DataFrame, touch_contacts: DataFrame) -> DataFra
                                                     ph.alias("value"))))
     exploded = (contacts.withColumn("_k", F.explode(keys)).where(F.col("_k").isNotNull())
                 .select("prospect_id", *STAGE_FLAGS, "_k.kind", "_k.value"))
-    return (exploded.join(touch_contacts, ["kind", "value"], "inner")
+    return (join_heavy(exploded, touch_contacts, ["kind", "value"], heavy_rows)
             .select("prospect_id", "ad_key", *STAGE_FLAGS).distinct())
 
 
@@ -181,6 +180,29 @@ def lead_response_time(matched: DataFrame, crm: DataFrame) -> DataFrame:
         F.max("_hours").alias("max_hours"))
 
 
+def recorded_links(touches: DataFrame, lead_links: DataFrame, valid: DataFrame) -> DataFrame:
+    """Distinct ``(prospect_id, ad_key)`` pairs by the CRM's own record: lead rows filed under a
+    valid prospect, with the ad key of the touch that the row is."""
+    filed = lead_links.select("prospect_id", F.explode(F.array(*[
+        F.struct(F.lit(channel).alias("channel"), F.col(c).alias("source_id"))
+        for channel, c in (("signup", "signup_id"), ("inbound", "response_id"), ("application", "application_id"))]))
+        .alias("_l")).select("prospect_id", "_l.channel", "_l.source_id").where(F.col("source_id").isNotNull()).distinct()
+    return (filed.join(valid.select("prospect_id"), "prospect_id", "left_semi")
+            .join(touches.select("channel", "source_id", "ad_key").distinct(), ["channel", "source_id"])
+            .select("prospect_id", "ad_key").distinct())
+
+
+def contact_match_audit(by_contact: DataFrame, by_record: DataFrame) -> DataFrame:
+    """Per ad key: prospects linked to it by contact details, by record, and by both.
+
+    The two sets of distinct pairs are stacked and counted, not joined, so null keys meet too."""
+    pairs = (by_contact.select("prospect_id", "ad_key", F.lit(1).alias("c"), F.lit(0).alias("r"))
+             .unionByName(by_record.select("prospect_id", "ad_key", F.lit(0).alias("c"), F.lit(1).alias("r")))
+             .groupBy("prospect_id", "ad_key").agg(F.max("c").alias("c"), F.max("r").alias("r")))
+    return pairs.groupBy("ad_key").agg(
+        F.sum("c").alias("by_contact"), F.sum("r").alias("by_record"), F.sum(F.col("c") * F.col("r")).alias("in_both"))
+
+
 def multi_ad_prospects(links: DataFrame) -> DataFrame:
     """Valid prospects linked to two or more distinct ad keys (null is one)."""
     return (links.groupBy("prospect_id").agg(F.count(F.lit(1)).alias("ad_keys"))

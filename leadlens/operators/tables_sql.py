@@ -154,7 +154,7 @@ OWNER_ROSTER_OVERLAPS_SQL = f"""
 WITH r AS (
   SELECT {LIGHT('lead_owner')} AS owner, user_role, course, effective_from AS f, effective_to AS t,
          row_number() OVER () AS rid
-  FROM owner_roster
+  FROM (SELECT DISTINCT * FROM owner_roster)
 ),
 p AS (SELECT * FROM r WHERE t IS NULL OR t >= f)
 SELECT a.owner AS lead_owner, a.user_role, a.course, 'overlap' AS issue,
@@ -166,8 +166,9 @@ FROM p a JOIN p b
                                    OR (a.t IS NOT DISTINCT FROM b.t AND a.rid < b.rid))))
  AND (a.t IS NULL OR b.f <= a.t)
 UNION ALL
-SELECT owner, user_role, course, 'reversed', f, t, CAST(NULL AS DATE), CAST(NULL AS DATE)
-FROM r WHERE t < f
+SELECT {LIGHT('lead_owner')}, user_role, course, 'reversed', effective_from, effective_to,
+       CAST(NULL AS DATE), CAST(NULL AS DATE)
+FROM owner_roster WHERE effective_to < effective_from
 """
 
 AD_RENAME_LOG_SQL = f"""
@@ -277,3 +278,47 @@ SELECT prospect_id,
        max(modified_on) AS last_modified_on
 FROM crm_activity WHERE prospect_id IS NOT NULL GROUP BY prospect_id
 """
+
+ALIAS_SUGGESTIONS_SQL = f"""
+WITH paid AS (
+  {' UNION '.join(f"SELECT '{t}' AS t, {i} AS id, {K('utm_medium')} AS tag_key FROM {t} "
+                  f"WHERE lower(utm_source) IN ({quoted(_C.paid_sources)})"
+                  for t, i in (('signups', 'signup_id'), ('inbound_forms', 'response_id'), ('applications', 'application_id')))}
+),
+keys AS (SELECT DISTINCT {K('ad_name')} AS ad_key FROM ad_daily WHERE {K('ad_name')} <> ''),
+tags AS (SELECT tag_key, count(*) AS leads FROM paid
+         WHERE tag_key <> '' AND tag_key NOT IN (SELECT ad_key FROM keys) GROUP BY tag_key),
+near AS (SELECT tag_key, leads, ad_key, levenshtein(tag_key, ad_key) AS edits,
+                row_number() OVER (PARTITION BY tag_key ORDER BY levenshtein(tag_key, ad_key), ad_key) AS rn
+         FROM tags, keys)
+SELECT tag_key, ad_key, CAST(edits AS INTEGER) AS edits, leads,
+       (SELECT min({K('canonical')}) FROM ad_aliases WHERE {K('variant')} = tag_key) AS listed_key
+FROM near WHERE rn = 1 AND edits <= 3
+"""
+
+AD_FATIGUE_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ad_id, date ORDER BY loaded_at DESC) AS rn FROM ad_daily)
+  WHERE rn = 1 AND platform = '{_C.platform}' AND campaign_name IN ({quoted(_C.campaigns)})
+),
+weeks AS (
+  SELECT a.ad_id, a.date, 100.0 * coalesce(sum(b.outbound_clicks), 0) / CAST(sum(b.impressions) AS DOUBLE) AS rate
+  FROM latest a JOIN latest b ON a.ad_id = b.ad_id AND b.date BETWEEN a.date - 6 AND a.date
+  WHERE a.date >= (SELECT min(f.date) FROM latest f WHERE f.ad_id = a.ad_id) + 6
+  GROUP BY a.ad_id, a.date HAVING sum(b.impressions) > 0
+)
+SELECT ad_id, count(*) AS days, max(rate) AS peak_rate, max_by(rate, date) AS latest_rate,
+       CASE WHEN max(rate) > 0 THEN 100 * (1 - max_by(rate, date) / max(rate)) END AS drop_pct
+FROM weeks GROUP BY ad_id
+"""
+
+CUSTOMER_EXCLUSION_AUDIENCE_SQL = f"""
+WITH customers AS (SELECT DISTINCT prospect_id FROM crm_activity WHERE enrolled_on IS NOT NULL
+                   AND course_enrolled IN ({quoted(_C.track_courses)}) AND prospect_id IS NOT NULL),
+rows AS (SELECT * FROM crm_activity WHERE prospect_id IN (SELECT prospect_id FROM customers))
+SELECT 'email' AS kind, sha256(v) AS sha256
+FROM (SELECT {STRICT('email')} AS v FROM rows UNION SELECT {STRICT('alt_email')} FROM rows)
+WHERE length(v) - length(replace(v, '@', '')) = 1 AND v NOT LIKE '@%' AND v NOT LIKE '%@'
+UNION
+SELECT 'phone', sha256('91' || {DIGITS('phone')}) FROM rows WHERE length({DIGITS('phone')}) = 10
+"""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT_CONFIG, DEFAULT_WINDOW, ReportConfig, ReportWindow
-from leadlens.operators import (ads, aliases, conversions, crm, funnel, identity, leads, markov,
-                                merge, propensity, quality, response)
+from leadlens.operators import (ads, aliases, audience, conversions, crm, forecast, funnel, identity, leads,
+                                markov, merge, propensity, quality, response)
 from leadlens.operators import touches as touch_ops
 from leadlens.plans import report as report_plans
 from leadlens.plans.report import FunnelReport
@@ -78,6 +78,11 @@ def ad_rename_log(spark, base) -> DataFrame:
     return ads.ad_rename_log(load_table(spark, base, "ad_daily"))
 
 
+def ad_fatigue(spark, base, cfg=None) -> DataFrame:
+    """Per in-scope ad: latest weekly click rate against the best week it ever had."""
+    return ads.ad_fatigue(load_table(spark, base, "ad_daily"), cfg or DEFAULT_CONFIG)
+
+
 def approx_daily_cpc_quantiles(spark, base, window=None, cfg=None) -> DataFrame:
     """Approximate median and 90th percentile of daily cost per click per campaign."""
     return ads.approx_daily_cpc_quantiles(load_table(spark, base, "ad_daily"),
@@ -97,6 +102,15 @@ def alias_conflicts(spark, base) -> DataFrame:
                                    load_table(spark, base, "ad_daily"))
 
 
+def alias_suggestions(spark, base, cfg=None) -> DataFrame:
+    """Misspelt ad tags on paid leads and the ad each most likely means."""
+    leads_by_id = {"signup_id": load_table(spark, base, "signups"),
+                   "response_id": load_table(spark, base, "inbound_forms"),
+                   "application_id": load_table(spark, base, "applications")}
+    return aliases.alias_suggestions(leads_by_id, load_table(spark, base, "ad_daily"), alias_lookup(spark, base),
+                                     cfg or DEFAULT_CONFIG)
+
+
 def signup_touches(spark, base, window=None, cfg=None) -> DataFrame:
     """Paid signups of the window as touches."""
     r = report_for(spark, base, window, cfg)
@@ -262,6 +276,17 @@ def cohort_lag_matrix(spark, base, cfg=None) -> DataFrame:
                                          cfg or DEFAULT_CONFIG)
 
 
+def enrollment_forecast(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per month of leads: enrollments so far and those expected in the end."""
+    return forecast.enrollment_forecast(load_table(spark, base, "crm_activity"), window or DEFAULT_WINDOW,
+                                        cfg or DEFAULT_CONFIG)
+
+
+def customer_exclusion_audience(spark, base, cfg=None) -> DataFrame:
+    """Hashed emails and phones of enrolled prospects, to stop showing them ads."""
+    return audience.customer_exclusion_audience(load_table(spark, base, "crm_activity"), cfg or DEFAULT_CONFIG)
+
+
 # -- sales funnel ------------------------------------------------------------
 
 def first_assignments(spark, base, window=None, cfg=None) -> DataFrame:
@@ -290,6 +315,13 @@ def prospect_ad_links(spark, base, window=None, cfg=None) -> DataFrame:
     return report_for(spark, base, window, cfg).links.select("prospect_id", "ad_key")
 
 
+def contact_match_audit(spark, base, window=None, cfg=None) -> DataFrame:
+    """Per ad key: how far links by contact details agree with the CRM's own record."""
+    r = report_for(spark, base, window, cfg)
+    recorded = funnel.recorded_links(r.touches, load_table(spark, base, "lead_links"), r.valid)
+    return funnel.contact_match_audit(r.links, recorded)
+
+
 def assigned_leads_by_ad(spark, base, window=None, cfg=None) -> DataFrame:
     """Per ad key: linked valid prospects."""
     return report_for(spark, base, window, cfg).funnel_counts.select("ad_key", "assigned_leads")

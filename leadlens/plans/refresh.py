@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from leadlens.config import DEFAULT_CONFIG, DEFAULT_WINDOW, ReportConfig, ReportWindow
 from leadlens.plans.report import FunnelReport, present
 from leadlens.sources.io import Inputs, load_inputs, stamp_run
-from leadlens.sources.sinks import (committed_children, read_snapshot, run_folder, write_run,
+from leadlens.sources.schemas import TABLES
+from leadlens.sources.sinks import (committed_children, file_stamps, read_snapshot, run_folder, write_run,
                                     write_snapshot)
 
 
@@ -90,5 +92,11 @@ def backfill_monthly_reports(inputs: Inputs, out_path: str, cfg: ReportConfig =
 
 def monthly_report_backfill(spark: SparkSession, base: str, out_path: str | None = None,
                             cfg: ReportConfig | None = None) -> DataFrame:
-    out = out_path or run_folder(spark, base, "monthly_report")
-    return backfill_monthly_reports(load_inputs(spark, base), out, cfg or DEFAULT_CONFIG)
+    """The stored monthly reports over the tables under ``base``, computed where missing.
+
+    By default they lie in a folder for the present names, sizes and times of all input
+    files: a restart goes on where the last run stopped, and changed inputs are reported anew."""
+    if out_path is None:
+        files = sorted(file_stamps(spark, base, TABLES).items())
+        out_path = f"{run_folder(spark, base, 'monthly_report')}/{hashlib.sha1(repr(files).encode()).hexdigest()[:12]}"
+    return backfill_monthly_reports(load_inputs(spark, base), out_path, cfg or DEFAULT_CONFIG)

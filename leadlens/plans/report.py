@@ -61,7 +61,7 @@ class FunnelReport:
     # -- touches and leads ---------------------------------------------------
     @cached_property
     def lookup(self) -> DataFrame:
-        return aliases.alias_lookup(self.inputs.ad_aliases, self.cfg.max_broadcast_rows)
+        return aliases.alias_lookup(self.inputs.ad_aliases)
 
     @cached_property
     def touches(self) -> DataFrame:
@@ -170,10 +170,6 @@ class FunnelReport:
         return (
             out.withColumn("conversions", sum((F.col(c) for c in cohort_cols), zero)))
 
-    @cached_property
-    def ad_report_rows(self) -> DataFrame:
-        return with_kpis(self.base).select(*report_columns(self.cfg))
-
     @cached_property
     def grand_total(self) -> DataFrame:
         """The TOTAL row: sums over the ad rows, every ratio recomputed from
@@ -190,15 +186,22 @@ class FunnelReport:
         """Ad rows ordered by campaign, name and id (nulls last) and numbered
         1..n, then the TOTAL row as n+1.
 
-        The numbering is a window over the finished report, which holds one
-        row per ad: a few hundred rows, not a data-sized set.
+        Every ad row is also a part of TOTAL, so one aggregation over both roles of a
+        row gives the whole report and its base is computed once. A part without
+        figures makes sure that TOTAL exists without ads. The numbering is a window over
+        the finished report, which holds one row per ad: not a data-sized set.
         """
-        order = Window.orderBy(*[F.col(c).asc_nulls_last()
-                                 for c in ("campaign_name", "ad_name", "ad_id")])
-        cols = report_columns(self.cfg)
-        rows = self.ad_report_rows.withColumn("row_order", F.row_number().over(order))
-        total = self.grand_total.withColumn("row_order", (F.col("_n") + 1).cast("int"))
-        return rows.select(*cols, "row_order").unionByName(total.select(*cols, "row_order"))
+        summed = [c for c in report_columns(self.cfg)[4:] if c in self.base.columns]
+        ad = F.struct(F.lit(False).alias("is_total"), *DIMENSIONS)
+        total = F.struct(F.lit(True).alias("is_total"), *[F.lit("TOTAL").alias(d) for d in DIMENSIONS])
+        parts = self.base.select(F.explode(F.array(ad, total)).alias("row"), *summed)
+        seed = self.base.sparkSession.range(1).select(
+            total.alias("row"), *[F.lit(None).cast(self.base.schema[c].dataType).alias(c) for c in summed])
+        rows = parts.unionByName(seed).groupBy("row").agg(*[F.sum(c).alias(c) for c in summed]).select(
+            "row.*", F.col("spend").cast("decimal(18,2)").alias("spend"), *[c for c in summed if c != "spend"])
+        order = Window.orderBy("is_total", *[F.col(c).asc_nulls_last() for c in ("campaign_name", "ad_name", "ad_id")])
+        return (with_kpis(rows).withColumn("row_order", F.row_number().over(order))
+                .select(*report_columns(self.cfg), "row_order"))
 
 
 def ad_funnel_report(inputs: Inputs, w: ReportWindow,

@@ -591,3 +591,39 @@ SELECT r.ad_key, CAST(count(*) AS BIGINT) AS ads,
 FROM ad_rollup r LEFT JOIN leads_captured l ON l.ad_key = r.ad_key
 WHERE r.ad_key IS NOT NULL
 GROUP BY r.ad_key HAVING count(*) >= 2""")
+
+CONTACT_MATCH_AUDIT_SQL = _q("""
+SELECT ad_key, count(*) FILTER (WHERE c) AS by_contact, count(*) FILTER (WHERE r) AS by_record,
+       count(*) FILTER (WHERE c AND r) AS in_both
+FROM (
+  SELECT prospect_id, ad_key, bool_or(kind = 'c') AS c, bool_or(kind = 'r') AS r
+  FROM (
+    SELECT 'c' AS kind, prospect_id, ad_key FROM prospect_ad_links
+    UNION ALL
+    SELECT 'r', l.prospect_id, t.ad_key
+    FROM lead_links l JOIN all_touches t ON t.source_id = CASE t.channel
+      WHEN 'signup' THEN l.signup_id WHEN 'inbound' THEN l.response_id ELSE l.application_id END
+    WHERE l.prospect_id IN (SELECT prospect_id FROM valid_assigned_prospects)
+  ) GROUP BY 1, 2
+) GROUP BY ad_key""")
+
+ENROLLMENT_FORECAST_SQL = f"""
+WITH people AS (
+  SELECT date_trunc('month', min(lead_created_on)) AS c,
+         date_trunc('month', min(enrolled_on) FILTER (WHERE course_enrolled IN ({quoted(_C.track_courses)}))) AS e
+  FROM crm_activity WHERE prospect_id IS NOT NULL GROUP BY prospect_id HAVING min(lead_created_on) IS NOT NULL
+),
+aged AS (SELECT c, date_diff('month', c, DATE '$W_START') AS n, 
+               CASE WHEN e IS NOT NULL THEN greatest(date_diff('month', c, e), 0) END AS lag FROM people),
+grid AS (
+  SELECT a.c, a.n, k, count(*) AS leads, count(*) FILTER (WHERE a.lag <= k) AS enrolled
+  FROM aged a, range(0, 240) r(k) WHERE k <= a.n GROUP BY a.c, a.n, k
+),
+growth AS (
+  SELECT a.k, CASE WHEN sum(a.enrolled) = 0 THEN 1.0 ELSE sum(b.enrolled) / CAST(sum(a.enrolled) AS DOUBLE) END AS g
+  FROM grid a JOIN grid b ON a.c = b.c AND b.k = a.k + 1 GROUP BY a.k
+)
+SELECT CAST(c AS DATE) AS cohort, leads, enrolled,
+       CAST(enrolled * coalesce((SELECT product(g) FROM growth WHERE growth.k >= grid.n), 1.0) AS DOUBLE) AS expected
+FROM grid WHERE k = n
+"""

@@ -13,7 +13,7 @@ from datetime import timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.sources.schemas import TABLES
+from leadlens.sources.schemas import SCHEMAS, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -22,7 +22,7 @@ class SchemaMismatch(ValueError):
 
 def check_schema(df: DataFrame, name: str) -> DataFrame:
     """Return ``df`` with the declared columns in declared order, or raise."""
-    declared = TABLES[name]
+    declared = SCHEMAS[name]
     found = {f.name: f.dataType for f in df.schema.fields}
     want = {f.name: f.dataType for f in declared.fields}
     missing = sorted(set(want) - set(found))
@@ -45,7 +45,7 @@ def load_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         df = spark.read.parquet(table_path(base, name))
     else:
-        df = spark.read.format(fmt).schema(TABLES[name]).option("header", True).load(
+        df = spark.read.format(fmt).schema(SCHEMAS[name]).option("header", True).load(
             f"{base.rstrip('/')}/{name}")
     return check_schema(df, name)
 

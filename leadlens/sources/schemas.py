@@ -1,4 +1,4 @@
-"""Declared schemas of the seven report inputs.
+"""Declared schemas of the seven report inputs and of the CRM's lead links.
 
 Timestamps are zone-less and hold UTC (``TimestampNTZType``); money is
 ``decimal(18,2)``. Every column is nullable.
@@ -55,6 +55,12 @@ OWNER_ROSTER = _schema(
 
 AD_ALIASES = _schema(("variant", _S), ("canonical", _S))
 
+# Lead rows filed under CRM prospects; one of the three lead ids is set.
+LEAD_LINKS = _schema(
+    ("link_id", _L), ("signup_id", _L), ("response_id", _L), ("application_id", _L),
+    ("prospect_id", _S), ("linked_at", _TS),
+)
+
 TABLES: dict[str, T.StructType] = {
     "ad_daily": AD_DAILY,
     "signups": SIGNUPS,
@@ -65,6 +71,9 @@ TABLES: dict[str, T.StructType] = {
     "ad_aliases": AD_ALIASES,
 }
 
+# Every table a job may read: the report inputs and those that only audits need.
+SCHEMAS: dict[str, T.StructType] = TABLES | {"lead_links": LEAD_LINKS}
+
 # Columns that identify one record of each table (a repeated key with a
 # different row is a conflicting version).
 RECORD_KEYS: dict[str, tuple[str, ...]] = {

@@ -4,17 +4,15 @@ Each job reads an input table as a file stream with its declared schema and
 a checkpoint, so a restart resumes after the last committed micro-batch.
 
 Every result is an idempotent, order-independent reduction per key (a
-distinct, a min, a max, a latest-by-load-time). So each micro-batch only
-writes its own partial result, as one folder of an append-only log keyed by
-the batch id; a replayed batch rewrites its own folder, never doubling it.
-Reading reduces the committed folders again, so rows may arrive in any
-order, however late, and a batch costs in proportion to its own size, not
-to everything stored so far.
+distinct, a min, a max, a latest-by-load-time). Each micro-batch is reduced and merged into
+a stored table that is kept in parts, by month or by key. Only parts that have new
+rows are written again, and reading costs the same however many batches came before. A
+replayed batch changes nothing, and rows may arrive in any order, however late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT_CONFIG, ReportConfig
@@ -24,7 +22,7 @@ from leadlens.operators.merge import latest_restatements
 from leadlens.operators.touches import application_event_time
 from leadlens.sources.io import load_table
 from leadlens.sources.schemas import TABLES
-from leadlens.sources.sinks import committed_batches, run_folder, write_batch
+from leadlens.sources.sinks import feed_folder, merge_into_parts, read_parts
 
 
 def file_stream(spark: SparkSession, folder: str, name: str,
@@ -37,22 +35,28 @@ def file_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
-def _run(stream: DataFrame, path: str, checkpoint: str, partial) -> DataFrame:
-    """Drain the stream's available files into the log at ``path``; return
-    the union of all committed partial results (not yet reduced)."""
+def month_of(day: Column) -> Column:
+    """The month of a date or timestamp as the name of a part; 'none' for null."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
+
+
+def key_part(key: str, parts: int = 64) -> Column:
+    """One of ``parts`` names for parts, by the key's hash."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("string")
+
+
+def _run(stream: DataFrame, path: str, checkpoint: str, part: Column, partial, combine=None) -> DataFrame:
+    """Drain the stream's available files into the table at ``path`` and return it.
+    ``partial`` reduces a batch, and ``combine`` (by default the same) stored and new rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(partial(batch), path, batch_id)
+        merge_into_parts(partial(batch), path, part, combine or partial)
 
     query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     spark = stream.sparkSession
-    folders = committed_batches(spark, path)
-    if not folders:
-        empty = spark.createDataFrame([], stream.schema)
-        return spark.createDataFrame([], partial(empty).schema)
-    return spark.read.parquet(*folders)
+    return read_parts(spark, path, partial(spark.createDataFrame([], stream.schema)).schema)
 
 
 # -- daily paid leads ----------------------------------------------------------
@@ -62,7 +66,7 @@ def lead_stream_touches(spark: SparkSession, folder: str, ad_aliases: DataFrame,
                         max_files: int | None = None) -> DataFrame:
     """Paid touches of all three channels as one stream, with their day
     (stored day for signups, local day otherwise); no window."""
-    lookup = alias_lookup(ad_aliases, cfg.max_broadcast_rows)
+    lookup = alias_lookup(ad_aliases)
 
     def local(c):
         return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(cfg.local_tz), c))
@@ -107,8 +111,7 @@ def run_daily_leads(spark: SparkSession, folder: str, ad_aliases: DataFrame, out
     ``folder``. The stored state is the set of distinct (channel, day, key,
     email) pairs; counts are derived from it, so late rows update old days."""
     stream = lead_stream_touches(spark, folder, ad_aliases, cfg, max_files)
-    logged = _run(stream, out_path, checkpoint, _daily_lead_pairs)
-    return daily_leads_from_pairs(_daily_lead_pairs(logged))
+    return daily_leads_from_pairs(_run(stream, out_path, checkpoint, month_of(F.col("day")), _daily_lead_pairs))
 
 
 # -- monthly ad spend ----------------------------------------------------------
@@ -126,9 +129,7 @@ def run_ad_spend(spark: SparkSession, folder: str, out_path: str, checkpoint: st
     """Keep the current (latest load per ad and day) delivery table up to date
     and return monthly spend derived from it; a restatement arriving later
     revises its month."""
-    logged = _run(file_stream(spark, folder, "ad_daily", max_files), out_path, checkpoint,
-                  latest_restatements)
-    return monthly_spend(latest_restatements(logged))
+    return monthly_spend(run_restatement_merge(spark, folder, out_path, checkpoint, max_files))
 
 
 # -- per-prospect funnel state ---------------------------------------------------
@@ -158,16 +159,16 @@ def run_prospect_funnel(spark: SparkSession, folder: str, out_path: str, checkpo
                         max_files: int | None = None) -> DataFrame:
     """Keep the per-prospect funnel table up to date with CRM files."""
     stream = file_stream(spark, folder, "crm_activity", max_files)
-    logged = _run(stream, out_path, checkpoint, lambda batch: prospect_state_delta(batch, cfg))
-    return combine_prospect_states(logged).select(
+    return _run(stream, out_path, checkpoint, key_part("prospect_id"),
+                lambda batch: prospect_state_delta(batch, cfg), combine_prospect_states).select(
         "prospect_id", "first_assigned_at", "reached_prospect", "reached_scheduled",
         "reached_done", "last_modified_on")
 
 
 # -- jobs over a folder of input files --------------------------------------------
 
-def _folders(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
-    root = run_folder(spark, base, name)
+def _folders(spark: SparkSession, base: str, name: str, *tables: str) -> tuple[str, str]:
+    root = feed_folder(spark, base, name, tables)
     return f"{root}/table", f"{root}/checkpoint"
 
 
@@ -175,21 +176,21 @@ def streaming_daily_leads(spark: SparkSession, base: str,
                           cfg: ReportConfig | None = None) -> DataFrame:
     """Daily paid leads per channel and ad key, kept current from the lead
     files under ``base``."""
-    out, chk = _folders(spark, base, "streaming_daily_leads")
+    out, chk = _folders(spark, base, "streaming_daily_leads", "signups", "inbound_forms", "applications", "ad_aliases")
     return run_daily_leads(spark, base, load_table(spark, base, "ad_aliases"), out, chk,
                            cfg or DEFAULT_CONFIG)
 
 
 def streaming_ad_spend(spark: SparkSession, base: str) -> DataFrame:
     """Monthly spend per ad, kept current from the delivery files under ``base``."""
-    out, chk = _folders(spark, base, "streaming_ad_spend")
+    out, chk = _folders(spark, base, "streaming_ad_spend", "ad_daily")
     return run_ad_spend(spark, base, out, chk)
 
 
 def streaming_prospect_funnel(spark: SparkSession, base: str,
                               cfg: ReportConfig | None = None) -> DataFrame:
     """Per-prospect funnel state, kept current from the CRM files under ``base``."""
-    out, chk = _folders(spark, base, "streaming_prospect_funnel")
+    out, chk = _folders(spark, base, "streaming_prospect_funnel", "crm_activity")
     return run_prospect_funnel(spark, base, out, chk, cfg or DEFAULT_CONFIG)
 
 
@@ -197,32 +198,30 @@ def streaming_prospect_funnel(spark: SparkSession, base: str,
 
 def run_activity_merge(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
                        max_files: int | None = None) -> DataFrame:
-    """Load new CRM activity files from ``folder`` into the stored activity
-    log and return the deduplicated table (one row per activity id). The
-    stream's checkpoint records which files were loaded, so a restart skips
-    them; a replayed batch rewrites only its own folder."""
-    logged = _run(file_stream(spark, folder, "crm_activity", max_files), out_path, checkpoint,
-                  lambda df: df.dropDuplicates(["activity_id"]))
-    return logged.dropDuplicates(["activity_id"])
+    """Merge new CRM activity files from ``folder`` into the stored activity
+    table (one row per activity id) and return it. The stream's checkpoint
+    records which files were loaded, so a restart skips them. Copies of a row
+    share its month, so a month's part is all that a late copy must be compared with."""
+    return _run(file_stream(spark, folder, "crm_activity", max_files), out_path, checkpoint,
+                month_of(F.col("modified_on")), lambda df: df.dropDuplicates(["activity_id"]))
 
 
 def run_restatement_merge(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Upsert new ad delivery files into the stored current table: per ad and
     day the load with the greatest ``loaded_at``, whatever the arrival order."""
-    logged = _run(file_stream(spark, folder, "ad_daily", max_files), out_path, checkpoint,
-                  latest_restatements)
-    return latest_restatements(logged)
+    return _run(file_stream(spark, folder, "ad_daily", max_files), out_path, checkpoint,
+                month_of(F.col("date")), latest_restatements)
 
 
 def crm_activity_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     """The deduplicated CRM activity table kept from the files under ``base``."""
-    out, chk = _folders(spark, base, "crm_activity_incremental_merge")
+    out, chk = _folders(spark, base, "crm_activity_incremental_merge", "crm_activity")
     return run_activity_merge(spark, base, out, chk)
 
 
 def ad_daily_restatement_merge(spark: SparkSession, base: str) -> DataFrame:
     """The current ad delivery table (latest load per ad and day) kept from
     the files under ``base``."""
-    out, chk = _folders(spark, base, "ad_daily_restatement_merge")
+    out, chk = _folders(spark, base, "ad_daily_restatement_merge", "ad_daily")
     return run_restatement_merge(spark, base, out, chk)

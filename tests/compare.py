@@ -8,14 +8,14 @@ from decimal import Decimal
 
 import duckdb
 
-from leadlens.sources.schemas import TABLES
+from leadlens.sources.schemas import SCHEMAS
 
 
 def duck_connection(base: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with each input table registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
     return con
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from leadlens.sources.io import Inputs
-from leadlens.sources.schemas import TABLES
+from leadlens.sources.schemas import SCHEMAS, TABLES
 
 
 def data_dir(name: str) -> str:
@@ -45,7 +45,7 @@ def scratch_dir():
 
 def frame(spark, name: str, rows: list[dict]):
     """A DataFrame of table ``name`` from dicts; missing columns are null."""
-    schema = TABLES[name]
+    schema = SCHEMAS[name]
     data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(data, schema)
 

@@ -152,7 +152,9 @@ def test_session_time_zone_changes_nothing(spark):
 
 def test_files_added_in_a_session_count(spark, scratch_dir):
     base = os.path.join(scratch_dir, "tables")
-    shutil.copytree(data_dir("sf0.001"), base, copy_function=shutil.copyfile)
+    os.mkdir(base)
+    for file in os.listdir(data_dir("sf0.001")):  # the folder itself may be read-only
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), file), os.path.join(base, file))
     captured = lambda: sum(r["leads_captured"] for r in jobs.leads_captured(spark, base).collect())
     before = captured()
     signups = spark.read.parquet(f"{base}/signups.parquet")

@@ -5,12 +5,14 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import compare, duck_connection
 from conftest import data_dir
 from leadlens.operators import tables_sql as S
 from leadlens.streaming import feeds
 from leadlens.sources.io import load_table
+from leadlens.sources.sinks import current_parts, merge_into_parts, read_parts
 
 TABLES = ("signups", "inbound_forms", "applications", "ad_daily", "crm_activity", "ad_aliases")
 
@@ -92,3 +94,30 @@ def test_incremental_file_merge_survives_restart(spark, arriving, table):
         else S.AD_DAILY_RESTATEMENT_MERGE_SQL
     assert compare(got.select(*load_table(spark, data_dir("sf0.001"), table).columns),
                    duck_connection(data_dir("sf0.001")), sql) == []
+
+
+def test_a_merge_writes_changed_parts_only_and_reads_each_once(spark, scratch_dir):
+    def merge(*days):
+        rows = spark.createDataFrame([(d, n) for d, n in days], "day string, n int")
+        merge_into_parts(rows, scratch_dir, F.substring("day", 1, 7), lambda df: df.groupBy("day").agg(F.max("n").alias("n")))
+        return current_parts(spark, scratch_dir)
+
+    first = merge(("2026-01-01", 1), ("2026-02-01", 1))
+    for n in range(5):
+        last = merge(("2026-02-01", n), ("2026-02-02", n))
+    assert last.keys() == first.keys() == {"2026-01", "2026-02"}
+    assert last["2026-01"] == first["2026-01"] and last["2026-02"] != first["2026-02"]
+    table = read_parts(spark, scratch_dir, spark.createDataFrame([], "day string, n int").schema)
+    assert sorted(map(tuple, table.collect())) == [("2026-01-01", 1), ("2026-02-01", 4), ("2026-02-02", 4)]
+    assert len(table.inputFiles()) == 2
+
+
+def test_a_file_written_again_under_its_name_counts_anew(spark, scratch_dir):
+    rows = load_table(spark, data_dir("sf0.001"), "crm_activity").where("activity_id IS NOT NULL").dropDuplicates(["activity_id"])
+    table = pq.read_table(f"{data_dir('sf0.001')}/crm_activity.parquet")
+    pq.write_table(table, f"{scratch_dir}/crm_activity.parquet")
+    assert feeds.crm_activity_incremental_merge(spark, scratch_dir).count() == rows.count()
+    pq.write_table(table.slice(0, 1), f"{scratch_dir}/crm_activity.parquet")
+    assert feeds.crm_activity_incremental_merge(spark, scratch_dir).count() == 1
+    pq.write_table(table.slice(0, 0), f"{scratch_dir}/crm_activity-2.parquet")
+    assert feeds.crm_activity_incremental_merge(spark, scratch_dir).count() == 1
