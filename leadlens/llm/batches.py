@@ -6,7 +6,7 @@ from __future__ import annotations
 import ctypes
 import functools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +60,29 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             end = max(start + 1, int(np.searchsorted(size, done + most, "right")))
             yield batch.slice(start, end - start)
             start = end
-    # Workers outlive their tasks: what they no longer use goes back to the system.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give the memory that this process no longer uses back to the system."""
+    _powers.clear()
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
 
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing(task: Task) -> Task:
+    """``task`` for ``mapInArrow``, with its memory released when it is done: Python workers outlive
+    their tasks, and several wait in each executor for the next."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+    return run
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary array without nulls, and the row offsets."""
     if not len(texts):
@@ -78,17 +95,17 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-@functools.cache
-def powers(n: int, base: int = BASE) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    factors = np.full(n, base, np.uint64)
-    factors[:1] = 1
-    return np.cumprod(factors, dtype=np.uint64)
+#: The longest table of powers made for each base in the present task.
+_powers: dict[int, np.ndarray] = {}
 
 
 def power_table(n: int, base: int = BASE) -> np.ndarray:
-    """``powers`` of at least ``n`` entries; sizes are doubled so few tables exist."""
-    return powers(1 << max(10, int(n).bit_length()), base)
+    """base**0, base**1, ... modulo 2**64, at least ``n`` of them."""
+    if base not in _powers or len(_powers[base]) < n:
+        factors = np.full(n + n // 8 + 1000, base, np.uint64)
+        factors[0] = 1
+        _powers[base] = np.cumprod(factors, dtype=np.uint64)
+    return _powers[base]
 
 
 def mix(h: np.ndarray) -> np.ndarray:

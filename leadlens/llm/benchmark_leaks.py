@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.batches import load_documents, raw_bytes, row_key, slices
+from leadlens.llm.batches import load_documents, raw_bytes, releasing, row_key, slices
 from leadlens.llm.near_copies import lower_words
 
 PASSAGE, STEP = 64, 24
@@ -128,7 +128,7 @@ def term_weights(docs: DataFrame, items: Items) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(counts))), pa.array(np.append(total, counts))],
                                          names=["term", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    rows = docs.select("text").mapInArrow(releasing(count), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     n = np.zeros(len(vocabulary.words) + 1)
     for r in rows:
         n[r["term"] + 1] = r["n"]
@@ -170,7 +170,7 @@ def latent_basis(docs: DataFrame, items: Items, weights: np.ndarray) -> np.ndarr
                                          pa.schema([("term", pa.int64()), ("row", pa.list_(pa.float32()))]))
 
     schema = "term long, row array<float>"
-    rows = docs.select("text").mapInArrow(multiply, schema).repartition("term").mapInArrow(add_up, schema).toArrow()
+    rows = docs.select("text").mapInArrow(releasing(multiply), schema).repartition("term").mapInArrow(releasing(add_up), schema).toArrow()
     total = np.zeros((len(vocabulary), rank), np.float32)
     for term, row in zip(rows["term"].to_pylist(), rows["row"], strict=True):
         total[term] = row.values.to_numpy()
@@ -239,7 +239,7 @@ def search(docs: DataFrame, items: Items) -> DataFrame:
                 ("doc_id", pa.int64()), ("item_id", pa.int64()), ("cosine", pa.float64()),
                 ("common_share", pa.float64()), ("answer_found", pa.bool_())]))
 
-    return docs.select("doc_id", "text").mapInArrow(match, MATCHES)
+    return docs.select("doc_id", "text").mapInArrow(releasing(match), MATCHES)
 
 
 def load_benchmark(spark: SparkSession, base: str) -> DataFrame:

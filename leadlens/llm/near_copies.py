@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.batches import (load_documents, mix, prefix_hashes, raw_bytes, row_key, slices, span_hashes,
+from leadlens.llm.batches import (load_documents, mix, prefix_hashes, raw_bytes, releasing, row_key, slices, span_hashes,
                                   stored, with_row_key, word_hashes)
 from leadlens.operators.identity import connected_components
 
@@ -119,7 +119,7 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield part.select(["a", "b"]).filter(pa.array(good))
 
     side = lambda c: texts.select(F.col("row_key").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, PAIRS)
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(releasing(compare), PAIRS)
 
 
 def signatures(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -147,7 +147,7 @@ def crowded(shared: DataFrame, unique: DataFrame, groups: DataFrame, texts: Data
     mixed = (held.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("value", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")))
     held = stored(held.join(mixed, "value"), "crowded-values")
-    signed = (texts.join(held.select("row_key").distinct(), "row_key", "left_semi").mapInArrow(sign, "row_key long, signature binary")
+    signed = (texts.join(held.select("row_key").distinct(), "row_key", "left_semi").mapInArrow(releasing(sign), "row_key long, signature binary")
               .join(unique.select("row_key", "sketch"), "row_key"))
     block = F.pmod(F.xxhash64("row_key"), F.col("blocks")).cast("int")
     return (held.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -199,7 +199,7 @@ def alike(held: DataFrame, nearest: bool) -> DataFrame:
                                                  names=["a", "b", "share"])
 
     order = ["value", "left", "right"]
-    found = held.repartition(*order).sortWithinPartitions(*order, "row_key").mapInArrow(pair, PAIRS + ", share double")
+    found = held.repartition(*order).sortWithinPartitions(*order, "row_key").mapInArrow(releasing(pair), PAIRS + ", share double")
     return found.groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b")) if nearest else found.select("a", "b")
 
 
@@ -225,7 +225,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
                  pa.ListArray.from_arrays(at, pa.array(values.reshape(-1)))],
                 names=["row_key", "doc_id", "content", "sketch"])
 
-    sketched = stored(keyed.mapInArrow(sketch, SKETCHED), "sketches")
+    sketched = stored(keyed.mapInArrow(releasing(sketch), SKETCHED), "sketches")
     # One row stands for all texts with the same words.
     unique = stored(sketched.groupBy("content").agg(F.min("row_key").alias("row_key"), F.min("sketch").alias("sketch")),
                     "unique-texts")

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.batches import load_documents, slices
+from leadlens.llm.batches import load_documents, releasing, slices
 from leadlens.llm.tokens import encoder, tokenizer_json
 
 MAX_TOKENS = 1024
@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0,
             ], names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             sequence += len(cuts)
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(releasing(pack), PIECES)
 
 
 def packed_pieces(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.llm.batches import (BASE_INVERSE, byte_values, mix, power_table, prefix_hashes, raw_bytes, slices,
+from leadlens.llm.batches import (BASE_INVERSE, byte_values, mix, power_table, prefix_hashes, raw_bytes, releasing, slices,
                                   span_hashes, stored)
 
 #: Contexts of an anchor up to which they are compared in one group.
@@ -88,7 +88,7 @@ def occurrences(docs: DataFrame, units: Units, window: int) -> DataFrame:
                  pa.array(high.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64))],
                 names=["row_key", "doc", "low", "high", "anchor", "context"])
 
-    return docs.select("row_key", "doc", "text").mapInArrow(find, OCCURRENCES)
+    return docs.select("row_key", "doc", "text").mapInArrow(releasing(find), OCCURRENCES)
 
 
 def with_units(docs: DataFrame, wanted: DataFrame, units: Units, window: int) -> DataFrame:
@@ -107,7 +107,7 @@ def with_units(docs: DataFrame, wanted: DataFrame, units: Units, window: int) ->
             yield pa.RecordBatch.from_arrays([*(flat.field(i) for i in range(5)), pa.array(cuts, pa.binary())],
                                              names=[*names, "units"])
 
-    return docs.select("row_key", "text").join(places, "row_key").select("text", "places").mapInArrow(cut, CONTEXTS)
+    return docs.select("row_key", "text").join(places, "row_key").select("text", "places").mapInArrow(releasing(cut), CONTEXTS)
 
 
 def resolve_groups(contexts: DataFrame, resolver: Resolver, kind: type) -> DataFrame:
@@ -142,7 +142,7 @@ def resolve_groups(contexts: DataFrame, resolver: Resolver, kind: type) -> DataF
     # Work per byte is high, so partitions are not merged by their size.
     partitions = int(contexts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (contexts.select("anchor", "context", "first_doc", "units").repartition(partitions, "anchor")
-            .sortWithinPartitions("anchor", "first_doc").mapInArrow(groups, RESOLVED))
+            .sortWithinPartitions("anchor", "first_doc").mapInArrow(releasing(groups), RESOLVED))
 
 
 def mask_runs(mask: np.ndarray) -> np.ndarray:
@@ -165,7 +165,7 @@ def resolve_windows(contexts: DataFrame, repeated: Column, window: int, kind: ty
                      pa.array(at.astype(np.int32))],
                     names=["window", "anchor", "context", "first_doc", "copies", "at"])
 
-    windows = contexts.mapInArrow(explode, WINDOWS)
+    windows = contexts.mapInArrow(releasing(explode), WINDOWS)
     totals = windows.groupBy("window").agg(F.sum("copies").alias("total"), F.min("first_doc").alias("first"))
     return (windows.join(totals, "window").where(repeated).groupBy("anchor", "context")
             .agg(F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("runs")))

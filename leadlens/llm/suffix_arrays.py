@@ -11,12 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.batches import load_documents, raw_bytes, row_key, slices, with_row_key
+from leadlens.llm.batches import load_documents, raw_bytes, releasing, row_key, slices, with_row_key
 from leadlens.llm.repeats import covered, mask_runs, repeated_spans
 
 MIN_BYTES = 400
@@ -104,22 +103,17 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                  *(pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return keyed.join(repeated_byte_spans(docs), "row_key", "left").select("doc_id", "text", "spans").mapInArrow(clean, CLEANED)
+    return keyed.join(repeated_byte_spans(docs), "row_key", "left").select("doc_id", "text", "spans").mapInArrow(releasing(clean), CLEANED)
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with their columns, whose ``text`` is what ``remove_repeated_bytes``
     keeps; characters cut in two go, and so do rows of which no word is left."""
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-        def one(t: str, s: np.ndarray) -> str:
-            data = np.frombuffer(t.encode(), np.uint8)
-            steps = np.zeros(len(data) + 1, np.int64)
-            for x in s:
-                steps[x["start"]] += 1
-                steps[x["end"]] -= 1
-            return data[np.cumsum(steps[:-1]) == 0].tobytes().decode(errors="ignore")
-        return pd.Series([one(t, s) for t, s in zip(text, spans, strict=True)])
+    @F.arrow_udf("string")
+    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+        data, at = raw_bytes(text)
+        return pa.array([data[a:b][~covered(s, b - a)].tobytes().decode(errors="ignore")
+                         for a, b, s in zip(at[:-1], at[1:], spans, strict=True)], pa.string())
 
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), row_key().alias("row_key"))
     joined = rows.join(repeated_byte_spans(docs), "row_key", "left")

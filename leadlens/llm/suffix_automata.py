@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.batches import load_documents, slices, with_row_key, word_hashes
+from leadlens.llm.batches import load_documents, releasing, slices, with_row_key, word_hashes
 from leadlens.llm.repeats import covered, repeated_spans
 
 MIN_WORDS = 50
@@ -132,7 +132,7 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
                 [part.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(clean, CLEANED)
+    return keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(releasing(clean), CLEANED)
 
 
 def deduplicated_words(spark: SparkSession, base: str) -> DataFrame:
