@@ -104,17 +104,14 @@ def draw_documents(weighed: DataFrame, percent: int = 10, least_words: int = 20,
     fit = F.col("n_words") >= least_words
     higher = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
     tally = (scored.where(fit).groupBy("score").agg(F.count("*").alias("n"))
-             .select("score", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("above"),
+             .select(F.col("score").alias("drawn_score"), F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("above"),
                      F.expr(f"sum(n) over () * {percent} div 100").alias("wanted"))
              .where(F.col("above") < F.col("wanted")))
-    lowest = tally.agg(F.min("score").alias("lowest"))
-    near = fit & (F.col("score") >= F.col("lowest"))
-    marked = scored.join(F.broadcast(lowest)).withColumn("near", F.coalesce(near, F.lit(False)))  # one row
+    marked = scored.join(tally, fit & (F.col("score") == F.col("drawn_score")), "left")
     ties = Window.partitionBy("score").orderBy(F.col("doc_id").asc_nulls_last())
     place = F.col("above") + F.row_number().over(ties)
-    drawn = (marked.where("near").join(tally, "score")
-             .withColumn("rank", F.when(place <= F.col("wanted"), place)))
-    rest = marked.where(~F.col("near")).withColumn("rank", F.lit(None).cast("long"))
+    drawn = marked.where("above IS NOT NULL").withColumn("rank", F.when(place <= F.col("wanted"), place))
+    rest = marked.where("above IS NULL").withColumn("rank", F.lit(None).cast("long"))
     columns = [*weighed.columns, "score", "rank"]
     return drawn.select(columns).unionByName(rest.select(columns))
 
