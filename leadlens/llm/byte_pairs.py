@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from leadlens.llm.batches import load_documents, slices
+from leadlens.llm.batches import load_documents, releasing, slices
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Contractions, words, numbers, other signs and white space; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters encoded in one call. What the library returns is many times larger than the ids.
-CALL_CHARACTERS = 500_000
+CALL_CHARACTERS = 200_000
 #: A match of the pattern never goes on from a word into the space before the next.
 BETWEEN_WORDS = re.compile(r"(?<=\w)(?= \w)")
 
@@ -68,14 +68,14 @@ def continues(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80
 
 
-class ByteCoder:
-    """Encodes and decodes batches with one tokenizer definition."""
+class ByteTable:
+    """The bytes of every token of a tokenizer definition: the reverse of :func:`byte_characters`.
+
+    Made on Spark's driver and sent to the tasks; it is far smaller than a tokenizer."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each task
-        self.tokenizer = Tokenizer.from_str(definition)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
-        tokens = {i: bytes(map(byte_of.__getitem__, name)) for name, i in self.tokenizer.get_vocab().items()}
+        tokens = {i: bytes(map(byte_of.__getitem__, name)) for name, i in Tokenizer.from_str(definition).get_vocab().items()}
         parts = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
         self.data = np.frombuffer(b"".join(parts), np.uint8)
         self.sizes = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -84,6 +84,22 @@ class ByteCoder:
         #: Characters whose first byte each token holds.
         self.begun = begun[self.starts + self.sizes] - begun[self.starts]
 
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids, and where each id's bytes end."""
+        size = self.sizes[ids]
+        ends = np.cumsum(size)
+        at = np.repeat(self.starts[ids] - (ends - size), size)
+        at += np.arange(len(at))
+        return self.data[at], ends
+
+
+class ByteCoder:
+    """Encodes batches of texts with one tokenizer definition."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each task
+        self.tokenizer = Tokenizer.from_str(definition)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the number of ids of each text."""
         counts, flat = np.zeros(len(texts), np.int64), [np.zeros(0, np.int32)]
@@ -93,14 +109,6 @@ class ByteCoder:
             flat.append(np.fromiter(chain.from_iterable(found), np.int32))
         return np.concatenate(flat), counts
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids, and where each id's bytes end."""
-        size = self.sizes[ids]
-        ends = np.cumsum(size)
-        at = np.repeat(self.starts[ids] - (ends - size), size)
-        at += np.arange(len(at))
-        return self.data[at], ends
-
 
 def _calls(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
     """The texts in calls of limited size; long ones are cut between words."""
@@ -136,19 +144,20 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     doc_id = rows.schema["doc_id"].dataType.simpleString()
+    table = ByteTable(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = coder(definition)
         for part in slices(batches):
             ids, counts = work.encode(part.column("text").to_pylist())
             at = np.append(0, np.cumsum(counts))
-            begun = np.append(0, np.cumsum(work.begun[ids]))
+            begun = np.append(0, np.cumsum(table.begun[ids]))
             ends = begun[1:] - np.repeat(begun[at[:-1]], counts)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.ListArray.from_arrays(at.astype(np.int32), ids),
                  pa.ListArray.from_arrays(at.astype(np.int32), ends.astype(np.int32))], ["doc_id", "ids", "ends"])
 
-    return rows.mapInArrow(encode, f"doc_id {doc_id}, ids array<int>, ends array<int>")
+    return rows.mapInArrow(releasing(encode), f"doc_id {doc_id}, ids array<int>, ends array<int>")
 
 
 def decode_ids(tokens: DataFrame, definition: str) -> DataFrame:
@@ -161,20 +170,20 @@ def decode_ids(tokens: DataFrame, definition: str) -> DataFrame:
     """
     rows = tokens.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
     doc_id = rows.schema["doc_id"].dataType.simpleString()
+    table = ByteTable(definition)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = coder(definition)
         for batch in batches:
             lists = batch.column("ids")
             at = lists.offsets.to_numpy().astype(np.int64)
-            data, ends = work.decode(lists.values.to_numpy()[at[0]:at[-1]])
+            data, ends = table.decode(lists.values.to_numpy()[at[0]:at[-1]])
             cuts = np.append(0, ends)[at - at[0]]
             decoded = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
             head, tail = split_characters(data, cuts)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, decoded.cast(pa.binary()), pa.array(head),
                                               pa.array(tail)], ["doc_id", "ids", "decoded", "head", "tail"])
 
-    found = rows.mapInArrow(decode, f"doc_id {doc_id}, ids array<int>, decoded binary, head int, tail int")
+    found = rows.mapInArrow(releasing(decode), f"doc_id {doc_id}, ids array<int>, decoded binary, head int, tail int")
     size = F.octet_length("decoded")
     inside = F.substring("decoded", F.col("head") + 1, size - F.col("head") - F.col("tail"))
     return found.select("doc_id", "ids", "decoded", F.substring("decoded", F.lit(1), F.col("head")).alias("head"),
