@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from leadlens.llm.batches import load_documents, releasing, slices
+from leadlens.llm.tokens import BatchEncoder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Contractions, words, numbers, other signs and white space; each match is encoded by itself.
@@ -93,20 +94,22 @@ class ByteTable:
         return self.data[at], ends
 
 
-class ByteCoder:
-    """Encodes batches of texts with one tokenizer definition."""
+class ByteCoder(BatchEncoder):
+    """Encodes batches of texts with a tokenizer made from ranks.
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core for each task
-        self.tokenizer = Tokenizer.from_str(definition)
+    With ``by_word``, each distinct word of a batch is encoded once. The pattern must then start a new
+    match at every space before a visible character, as :data:`SPLIT_PATTERN` does."""
+
+    def __init__(self, definition: str, by_word: bool = True):
+        super().__init__(definition)
+        self.by_word = by_word
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and the number of ids of each text."""
-        counts, flat = np.zeros(len(texts), np.int64), [np.zeros(0, np.int32)]
+    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        counts, flat = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint32)]
         for owners, parts in _calls(texts):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
             np.add.at(counts, owners, np.fromiter(map(len, found), np.int64, len(found)))
-            flat.append(np.fromiter(chain.from_iterable(found), np.int32))
+            flat.append(np.fromiter(chain.from_iterable(found), np.uint32))
         return np.concatenate(flat), counts
 
 
@@ -130,31 +133,31 @@ def _calls(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
 
 
 @functools.lru_cache(maxsize=1)
-def coder(definition: str) -> ByteCoder:
+def coder(definition: str, by_word: bool) -> ByteCoder:
     """One coder for each worker process."""
-    return ByteCoder(definition)
+    return ByteCoder(definition, by_word)
 
 
-def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, by_word: bool = True) -> DataFrame:
     """Token ids of every text: ``doc_id``, ``ids`` and, for each id, ``ends``: how many characters
     of the text have begun when its bytes end.
 
     A null text reads as empty and has no ids. Rows are kept as they are, repeated ones too; other
-    columns are left out. An empty table gives an empty one.
+    columns are left out. An empty table gives an empty one. For ``by_word`` see :class:`ByteCoder`.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     doc_id = rows.schema["doc_id"].dataType.simpleString()
     table = ByteTable(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = coder(definition)
+        work = coder(definition, by_word)
         for part in slices(batches):
-            ids, counts = work.encode(part.column("text").to_pylist())
+            ids, counts = work.encode(part.column("text"))
             at = np.append(0, np.cumsum(counts))
             begun = np.append(0, np.cumsum(table.begun[ids]))
             ends = begun[1:] - np.repeat(begun[at[:-1]], counts)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.ListArray.from_arrays(at.astype(np.int32), ids),
+                [part.column("doc_id"), pa.ListArray.from_arrays(at.astype(np.int32), ids.astype(np.int32)),
                  pa.ListArray.from_arrays(at.astype(np.int32), ends.astype(np.int32))], ["doc_id", "ids", "ends"])
 
     return rows.mapInArrow(releasing(encode), f"doc_id {doc_id}, ids array<int>, ends array<int>")

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -37,11 +38,13 @@ def small_letters(text):
     return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
 
 
-def test_ids_are_those_of_the_rank_file(spark, rows):
+@pytest.mark.parametrize("by_word", [True, False])
+def test_ids_are_those_of_the_rank_file(spark, rows, by_word):
     ranks = byte_pairs.read_ranks()
     plain = tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     definition = byte_pairs.tokenizer_from_ranks(ranks)
-    got = byte_pairs.decode_ids(byte_pairs.encode_texts(table(spark, rows).repartition(3), definition), definition).collect()
+    tokens = byte_pairs.encode_texts(table(spark, rows).repartition(3), definition, by_word)
+    got = byte_pairs.decode_ids(tokens, definition).collect()
     found = Counter((g.doc_id, tuple(g.ids), bytes(g.decoded), g.text) for g in got)
     assert found == Counter((d, tuple(plain.encode_ordinary(t or "")), (t or "").encode(), t or "") for d, t, *_ in rows)
 
@@ -52,7 +55,7 @@ def test_overlapping_merges_take_the_left_pair():
     work = byte_pairs.ByteCoder(byte_pairs.tokenizer_from_ranks(ranks))
     r = random.Random(1)
     for text in ("".join(r.choices("ab", k=n)) for n in range(1, 60) for _ in range(20)):
-        assert work.encode([text])[0].tolist() == plain.encode_ordinary(text)
+        assert work.encode(pa.array([text]))[0].tolist() == plain.encode_ordinary(text)
 
 
 def test_pieces_cut_within_characters(spark):
