@@ -28,6 +28,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters encoded in one call. What the library returns is many times larger than the ids.
 CALL_CHARACTERS = 200_000
+#: Text encoded, and tokens decoded, at a time.
+SLICE_BYTES, SLICE_TOKENS = 1_000_000, 300_000
 #: A match of the pattern never goes on from a word into the space before the next.
 BETWEEN_WORDS = re.compile(r"(?<=\w)(?= \w)")
 
@@ -151,7 +153,7 @@ def encode_texts(docs: DataFrame, definition: str, by_word: bool = True) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = coder(definition, by_word)
-        for part in slices(batches):
+        for part in slices(batches, most=SLICE_BYTES):
             ids, counts = work.encode(part.column("text"))
             at = np.append(0, np.cumsum(counts))
             begun = np.append(0, np.cumsum(table.begun[ids]))
@@ -176,7 +178,7 @@ def decode_ids(tokens: DataFrame, definition: str) -> DataFrame:
     table = ByteTable(definition)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _by_tokens(batches):
             lists = batch.column("ids")
             at = lists.offsets.to_numpy().astype(np.int64)
             data, ends = table.decode(lists.values.to_numpy()[at[0]:at[-1]])
@@ -194,6 +196,16 @@ def decode_ids(tokens: DataFrame, definition: str) -> DataFrame:
                         F.substring("decoded", size - F.col("tail") + 1, F.col("tail")).alias("tail"))
 
 
+def _by_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in order, with about ``SLICE_TOKENS`` ids at a time (one row at least)."""
+    for batch in batches:
+        at, start = batch.column("ids").offsets.to_numpy(), 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(at, at[start] + SLICE_TOKENS, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def split_characters(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many bytes at the start of each row end a character of the row before, and how
     many at its end begin one that goes on. Row ``i`` is ``data[cuts[i]:cuts[i + 1]]``."""
