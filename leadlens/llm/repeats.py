@@ -9,8 +9,10 @@ anchor, and such a stretch with all its text is one context. So
    the inside of long copies;
 2. only where an anchor stands in different contexts, one copy of each goes on
    to an exact comparison of the windows in it, anchor by anchor;
-3. anchors with very many contexts (a passage that a large part of the corpus quotes)
-   are not gathered: their windows are counted by hash, with partial sums before the shuffle.
+3. an anchor with very many contexts (a passage that a large part of the corpus quotes)
+   is lengthened first. Each window reaches beyond it by half the remaining units or more on
+   one side, so a context falls into at most two, each with a longer anchor; these go through
+   the same steps, until every group is small. An anchor as long as a window has one context.
 
 Text units (bytes or words) are compared by 64-bit hashes in steps 1 and 3.
 """
@@ -21,13 +23,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.llm.batches import (BASE_INVERSE, byte_values, mix, power_table, prefix_hashes, raw_bytes, releasing, slices,
                                   span_hashes, stored)
 
-#: Contexts of an anchor up to which they are compared in one group.
+#: Contexts compared in one group; an anchor with more is lengthened.
 GROUPED_CONTEXTS = 500
 GROUP_BYTES = 2_000_000
 
@@ -39,9 +41,8 @@ Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 Resolver = Callable[[list[int], list[np.ndarray], list[int]], list[np.ndarray]]
 
 OCCURRENCES = "row_key long, doc long, low int, high int, anchor long, context long"
-RESOLVED = "anchor long, context long, runs array<struct<first:int,last:int>>"
-CONTEXTS = "anchor long, context long, first_doc long, copies long, hot boolean, units binary"
-WINDOWS = "window long, anchor long, context long, first_doc long, copies long, at int"
+RESOLVED = "context long, runs array<struct<first:int,last:int>>"
+CONTEXTS = "anchor long, context long, first_doc long, large boolean, units binary"
 
 
 def hashes(units: np.ndarray) -> np.ndarray:
@@ -49,6 +50,12 @@ def hashes(units: np.ndarray) -> np.ndarray:
     return byte_values()[units] if units.dtype == np.uint8 else units
 
 
+def hashes_of_length(prefix: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every span of ``length`` units."""
+    n = len(prefix) - length
+    return mix((prefix[length:] - prefix[:n]) * power_table(len(prefix), BASE_INVERSE)[:n])
+
+
 def window_runs(units: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Stretches of window starts with one anchor: text number, lowest and highest
     start (in the text), anchor and hash of all units the stretch's windows cover."""
@@ -57,8 +64,7 @@ def window_runs(units: np.ndarray, first: np.ndarray, window: int) -> tuple[np.n
     if len(units) < window:
         return none
     prefix = prefix_hashes(hashes(units))
-    n = len(units) - half + 1
-    halves = least = mix((prefix[half:] - prefix[:n]) * power_table(len(prefix), BASE_INVERSE)[:n])
+    halves = least = hashes_of_length(prefix, half)
     width, reach = 1, window - half + 1  # half-windows in a window
     while width < reach:
         step = min(width, reach - width)
@@ -81,19 +87,55 @@ def occurrences(docs: DataFrame, units: Units, window: int) -> DataFrame:
     """All contexts of all documents (``row_key``, ``doc``, ``text``)."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            text, low, high, anchor, context = window_runs(*units(*raw_bytes(part.column("text"))), window)
-            take = pa.array(text)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("row_key").take(take), part.column("doc").take(take), pa.array(low.astype(np.int32)),
-                 pa.array(high.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64))],
-                names=["row_key", "doc", "low", "high", "anchor", "context"])
+            yield occurrence_rows(part, *window_runs(*units(*raw_bytes(part.column("text"))), window))
 
     return docs.select("row_key", "doc", "text").mapInArrow(releasing(find), OCCURRENCES)
 
 
+def occurrence_rows(part: pa.RecordBatch, text: np.ndarray, low: np.ndarray, high: np.ndarray, anchor: np.ndarray,
+                    context: np.ndarray) -> pa.RecordBatch:
+    """The stretches found in the texts of ``part`` as rows."""
+    take = pa.array(text)
+    return pa.RecordBatch.from_arrays(
+        [part.column("row_key").take(take), part.column("doc").take(take), pa.array(low.astype(np.int32)),
+         pa.array(high.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64))],
+        names=["row_key", "doc", "low", "high", "anchor", "context"])
+
+
+def longer_anchors(units: np.ndarray, first: np.ndarray, anchors: np.ndarray, length: int,
+                   window: int) -> tuple[np.ndarray, ...]:
+    """The windows of each context, dealt to two longer anchors, in the form of ``window_runs``:
+    those that start far enough before the anchor of ``length`` units, and the others, which end
+    far enough behind it."""
+    more = (window - length + 1) // 2
+    prefix = prefix_hashes(hashes(units))
+    row = np.repeat(np.arange(len(anchors)), np.diff(first))
+    same = np.flatnonzero(hashes_of_length(prefix, length) == anchors[row[:len(units) - length + 1]])
+    at = same[np.unique(row[same], return_index=True)[1]]  # an anchor's first place is the one all windows hold
+    last = first[1:] - window
+    text = np.tile(np.arange(len(anchors)), 2)
+    low = np.concatenate([first[:-1], np.maximum(first[:-1], at - more + 1)])
+    high = np.concatenate([np.minimum(last, at - more), last])
+    begin = np.concatenate([at - more, at])
+    keep = high >= low
+    text, low, high, begin = text[keep], low[keep], high[keep], begin[keep]
+    return (text, low - first[text], high - first[text], hashes_of_length(prefix, length + more)[begin],
+            span_hashes(prefix, low, high + window))
+
+
+def finer_occurrences(contexts: DataFrame, units: Units, length: int, window: int) -> DataFrame:
+    """The contexts (``row_key``, ``doc``, ``text``, ``anchor``) as texts that hold contexts of longer anchors."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            anchors = part.column("anchor").to_numpy().view(np.uint64)
+            yield occurrence_rows(part, *longer_anchors(*units(*raw_bytes(part.column("text"))), anchors, length, window))
+
+    return contexts.mapInArrow(releasing(find), OCCURRENCES)
+
+
 def with_units(docs: DataFrame, wanted: DataFrame, units: Units, window: int) -> DataFrame:
     """The ``wanted`` contexts with their units, cut from the texts that hold them."""
-    names = ["anchor", "context", "first_doc", "copies", "hot"]
+    names = ["anchor", "context", "first_doc", "large"]
     places = wanted.groupBy("row_key").agg(F.collect_list(F.struct(*names, "low", "high")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +144,9 @@ def with_units(docs: DataFrame, wanted: DataFrame, units: Units, window: int) ->
             lists = part.column("places")
             flat = lists.flatten()
             row = np.repeat(first[:-1], lists.value_lengths().to_numpy())
-            low, high = (flat.field(i).to_numpy() for i in (5, 6))
+            low, high = (flat.field(i).to_numpy() for i in (4, 5))
             cuts = [all_units[a:b].tobytes() for a, b in zip(row + low, row + high + window, strict=True)]
-            yield pa.RecordBatch.from_arrays([*(flat.field(i) for i in range(5)), pa.array(cuts, pa.binary())],
+            yield pa.RecordBatch.from_arrays([*(flat.field(i) for i in range(4)), pa.array(cuts, pa.binary())],
                                              names=[*names, "units"])
 
     return docs.select("row_key", "text").join(places, "row_key").select("text", "places").mapInArrow(releasing(cut), CONTEXTS)
@@ -133,11 +175,10 @@ def resolve_groups(contexts: DataFrame, resolver: Resolver, kind: type) -> DataF
         table = pa.Table.from_batches(held)
         units = [np.frombuffer(u.as_buffer(), kind) for u in table["units"]]
         masks = resolver(table["anchor"].to_pylist(), units, table["first_doc"].to_pylist())
-        rows = [{"anchor": a, "context": c, "runs": [{"first": int(f), "last": int(e) - 1} for f, e in mask_runs(m)]}
-                for a, c, m in zip(table["anchor"].to_pylist(), table["context"].to_pylist(), masks, strict=True)
-                if m.any()]
+        rows = [{"context": c, "runs": [{"first": int(f), "last": int(e) - 1} for f, e in mask_runs(m)]}
+                for c, m in zip(table["context"].to_pylist(), masks, strict=True) if m.any()]
         runs = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("runs", runs)]))
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("context", pa.int64()), ("runs", runs)]))
 
     # Work per byte is high, so partitions are not merged by their size.
     partitions = int(contexts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -151,58 +192,52 @@ def mask_runs(mask: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2)
 
 
-def resolve_windows(contexts: DataFrame, repeated: Column, window: int, kind: type) -> DataFrame:
-    """The same for anchors with very many contexts, by counts over all their windows."""
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, blob in enumerate(batch.column("units")):
-                prefix = prefix_hashes(hashes(np.frombuffer(blob.as_buffer(), kind)))
-                at = np.arange(len(prefix) - window)
-                take = pa.array(np.full(len(at), i))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(span_hashes(prefix, at, at + window).view(np.int64)),
-                     *(batch.column(c).take(take) for c in ("anchor", "context", "first_doc", "copies")),
-                     pa.array(at.astype(np.int32))],
-                    names=["window", "anchor", "context", "first_doc", "copies", "at"])
-
-    windows = contexts.mapInArrow(releasing(explode), WINDOWS)
-    totals = windows.groupBy("window").agg(F.sum("copies").alias("total"), F.min("first_doc").alias("first"))
-    return (windows.join(totals, "window").where(repeated).groupBy("anchor", "context")
-            .agg(F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("runs")))
-
-
-def repeated_spans(docs: DataFrame, units: Units, kind: type, window: int, resolver: Resolver,
-                   earlier: bool) -> DataFrame:
-    """``row_key`` and the ``spans`` of units that repeated windows cover, for each text with any.
-
-    ``docs`` has ``row_key``, ``doc`` (its place in the order of documents) and ``text``. A
-    window counts as repeated if it also starts in an earlier document (``earlier``) or
-    anywhere else. Spans may overlap."""
-    found = stored(occurrences(docs, units, window), "occurrences")
+def repeated_runs(docs: DataFrame, found: DataFrame, units: Units, kind: type, window: int, length: int,
+                  resolver: Resolver, earlier: bool) -> DataFrame:
+    """``row_key`` and the ``runs`` of starts of repeated windows (``first`` to ``last``) for each text
+    with any. ``found`` holds the contexts of the texts by anchors of ``length`` units."""
     contexts = found.groupBy("anchor", "context").agg(
         F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first_doc"),
         F.min(F.struct("doc", "row_key", "low", "high")).alias("at"))
     contexts = stored(contexts.join(
         contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchor", "left")
         .where("n > 1 OR copies > 1"), "contexts")
-    compared = with_units(docs, contexts.where("n > 1").select(
-        "anchor", "context", "first_doc", "copies", (F.col("n") > GROUPED_CONTEXTS).alias("hot"),
-        "at.row_key", "at.low", "at.high"), units, window)
-    compared = stored(compared, "compared")
-    repeated = F.col("first") < F.col("first_doc") if earlier else F.col("total") > 1
-    runs = resolve_groups(compared.where("NOT hot"), resolver, kind).unionByName(
-        resolve_windows(compared.where("hot"), repeated, window, kind))
-    verdicts = contexts.select("anchor", "context", "copies", "first_doc").join(runs, ["anchor", "context"], "left")
+    compared = stored(with_units(docs, contexts.where("n > 1").select(
+        "anchor", "context", "first_doc", (F.col("n") > GROUPED_CONTEXTS).alias("large"), "at.row_key", "at.low", "at.high"),
+        units, window), "compared")
+    runs = resolve_groups(compared.where("NOT large"), resolver, kind)
+    # Equal contexts have equal anchors, so the context alone names a row.
+    large = compared.where("large").select(F.col("context").alias("row_key"), F.col("first_doc").alias("doc"),
+                                           F.col("units").alias("text"), "anchor")
+    if not large.isEmpty():
+        as_units = lambda data, offsets: (data.view(kind), offsets // np.dtype(kind).itemsize)
+        finer = stored(finer_occurrences(large, as_units, length, window), "occurrences")
+        runs = runs.unionByName(
+            repeated_runs(large, finer, as_units, kind, window, length + (window - length + 1) // 2, resolver, earlier)
+            .withColumnRenamed("row_key", "context"))
+    verdicts = contexts.select("anchor", "context", "copies", "first_doc").join(runs, "context", "left")
     # Read from files, the verdicts let Spark split the join below where one context has very many places.
     verdicts = stored(verdicts.where("copies > 1 OR runs IS NOT NULL"), "verdicts")
     whole = F.col("first_doc") < F.col("doc") if earlier else F.col("copies") > 1
-    span = lambda first, last: F.struct((F.col("low") + first).alias("start"),
-                                        (F.col("low") + last + window).alias("end"))
-    spans = F.when(whole, F.array(span(F.lit(0), F.col("high") - F.col("low")))).otherwise(
-        F.transform("runs", lambda r: span(r["first"], r["last"])))
+    run = lambda first, last: F.struct((F.col("low") + first).alias("first"), (F.col("low") + last).alias("last"))
+    runs = F.when(whole, F.array(run(F.lit(0), F.col("high") - F.col("low")))).otherwise(
+        F.transform("runs", lambda r: run(r["first"], r["last"])))
     return (found.join(verdicts, ["anchor", "context"])
-            .select("row_key", spans.alias("spans")).where("spans IS NOT NULL")
-            .groupBy("row_key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+            .select("row_key", runs.alias("runs")).where("runs IS NOT NULL")
+            .groupBy("row_key").agg(F.flatten(F.collect_list("runs")).alias("runs")))
+
+
+def repeated_spans(docs: DataFrame, units: Units, kind: type, window: int, resolver: Resolver,
+                   earlier: bool) -> DataFrame:
+    """``row_key`` and the ``spans`` of units that repeated windows cover, for each text with any.
+
+    ``docs`` has ``row_key``, ``doc`` (its place in the order of documents) and ``text``. A
+    window counts as repeated if it also starts in an earlier document (``earlier``) or
+    anywhere else. Spans may overlap."""
+    found = stored(occurrences(docs, units, window), "occurrences")
+    runs = repeated_runs(docs, found, units, kind, window, window // 2, resolver, earlier)
+    return runs.select("row_key", F.transform("runs", lambda r: F.struct(
+        r["first"].alias("start"), (r["last"] + window).alias("end"))).alias("spans"))
 
 
 def covered(spans: pa.Scalar, n: int) -> np.ndarray:

@@ -67,37 +67,59 @@ def test_codes_round_trip(most):
     assert (token_files.decode_ids(*token_files.encode_ids(ids), len(ids)) == ids).all()
 
 
-@pytest.mark.parametrize("grouped", [500, 0])
-def test_repeated_bytes(docs, rows, monkeypatch, grouped):
-    monkeypatch.setattr(repeats, "GROUPED_CONTEXTS", grouped)
+def without_repeated_bytes(rows):
     texts = [(d, (t or "").encode()) for d, t in rows]
     counts = Counter(b[i:i + 400] for _, b in texts for i in range(len(b) - 399))
-    expected = []
     for d, b in texts:
         gone = np.zeros(len(b), bool)
         for i in range(len(b) - 399):
             gone[i:i + 400] |= counts[b[i:i + 400]] > 1
-        expected.append((str(d), int(gone.sum()), np.frombuffer(b, np.uint8)[~gone].tobytes()))
-    got = [(str(r.doc_id), r.n_removed, bytes(r.kept)) for r in suffix_arrays.remove_repeated_bytes(docs).collect()]
-    assert sorted(got) == sorted(expected)
+        yield str(d), int(gone.sum()), np.frombuffer(b, np.uint8)[~gone].tobytes()
 
 
-@pytest.mark.parametrize("grouped", [500, 0])
-def test_repeated_words_of_earlier_documents(docs, rows, monkeypatch, grouped):
-    monkeypatch.setattr(repeats, "GROUPED_CONTEXTS", grouped)
+def without_earlier_words(rows):
     texts = [(float("inf") if d is None else d, (t or "").split()) for d, t in rows]
     first = {}
     for d, w in texts:
         for i in range(len(w) - 49):
             first[tuple(w[i:i + 50])] = min(d, first.get(tuple(w[i:i + 50]), d))
-    expected = []
     for d, w in texts:
         gone = set()
         for i in range(len(w) - 49):
             if first[tuple(w[i:i + 50])] < d:
                 gone.update(range(i, i + 50))
-        expected.append((len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
-    assert sorted((r.n_removed, r.kept) for r in suffix_automata.remove_repeated_words(docs).collect()) == sorted(expected)
+        yield len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)
+
+
+@pytest.mark.parametrize("grouped", [500, 0])
+def test_repeated_bytes(docs, rows, monkeypatch, grouped):
+    monkeypatch.setattr(repeats, "GROUPED_CONTEXTS", grouped)
+    got = [(str(r.doc_id), r.n_removed, bytes(r.kept)) for r in suffix_arrays.remove_repeated_bytes(docs).collect()]
+    assert sorted(got) == sorted(without_repeated_bytes(rows))
+
+
+@pytest.mark.parametrize("grouped", [500, 0])
+def test_repeated_words_of_earlier_documents(docs, rows, monkeypatch, grouped):
+    monkeypatch.setattr(repeats, "GROUPED_CONTEXTS", grouped)
+    got = [(r.n_removed, r.kept) for r in suffix_automata.remove_repeated_words(docs).collect()]
+    assert sorted(got) == sorted(without_earlier_words(rows))
+
+
+def test_passage_that_many_documents_quote(spark, monkeypatch):
+    """Quotes of different length in different surroundings share more and less than a window."""
+    monkeypatch.setattr(repeats, "GROUPED_CONTEXTS", 5)
+    r = random.Random(11)
+    passage = prose(12, 70).split()
+    rows = []
+    for d in range(60):
+        start = r.randrange(25)
+        quote = passage[start:start + r.randrange(30, 71)]
+        rows.append((d, f"{prose(100 + d % 50, r.randrange(60))} {' '.join(quote)} {prose(200 + d % 7, 40)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(str(r.doc_id), r.n_removed, bytes(r.kept)) for r in suffix_arrays.remove_repeated_bytes(docs).collect()]
+    assert sorted(got) == sorted(without_repeated_bytes(rows))
+    got = [(r.n_removed, r.kept) for r in suffix_automata.remove_repeated_words(docs).collect()]
+    assert sorted(got) == sorted(without_earlier_words(rows))
 
 
 def test_large_group_of_near_copies_keeps_every_link(spark, monkeypatch):
