@@ -180,14 +180,18 @@ def lead_response_time(matched: DataFrame, crm: DataFrame) -> DataFrame:
         F.max("_hours").alias("max_hours"))
 
 
-def recorded_links(touches: DataFrame, lead_links: DataFrame, valid: DataFrame) -> DataFrame:
-    """Distinct ``(prospect_id, ad_key)`` pairs by the CRM's own record: lead rows filed under a
-    valid prospect, with the ad key of the touch that the row is."""
-    filed = lead_links.select("prospect_id", F.explode(F.array(*[
+def filed_leads(lead_links: DataFrame) -> DataFrame:
+    """Distinct ``(prospect_id, channel, source_id)``: the lead rows filed under each prospect."""
+    return lead_links.select("prospect_id", F.explode(F.array(*[
         F.struct(F.lit(channel).alias("channel"), F.col(c).alias("source_id"))
         for channel, c in (("signup", "signup_id"), ("inbound", "response_id"), ("application", "application_id"))]))
         .alias("_l")).select("prospect_id", "_l.channel", "_l.source_id").where(F.col("source_id").isNotNull()).distinct()
-    return (filed.join(valid.select("prospect_id"), "prospect_id", "left_semi")
+
+
+def recorded_links(touches: DataFrame, lead_links: DataFrame, valid: DataFrame) -> DataFrame:
+    """Distinct ``(prospect_id, ad_key)`` pairs by the CRM's own record: lead rows filed under a
+    valid prospect, with the ad key of the touch that the row is."""
+    return (filed_leads(lead_links).join(valid.select("prospect_id"), "prospect_id", "left_semi")
             .join(touches.select("channel", "source_id", "ad_key").distinct(), ["channel", "source_id"])
             .select("prospect_id", "ad_key").distinct())
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.config import DEFAULT_CONFIG, DEFAULT_WINDOW, ReportConfig, ReportWindow
-from leadlens.operators import (ads, aliases, audience, conversions, crm, forecast, funnel, identity, leads,
-                                markov, merge, propensity, quality, response)
+from leadlens.operators import (ads, aliases, audience, conversions, costly, crm, forecast, funnel, identity, leads,
+                                markov, merge, propensity, quality, response, uncontacted)
 from leadlens.operators import touches as touch_ops
 from leadlens.plans import report as report_plans
 from leadlens.plans.report import FunnelReport
@@ -83,6 +83,12 @@ def ad_fatigue(spark, base, cfg=None) -> DataFrame:
     return ads.ad_fatigue(load_table(spark, base, "ad_daily"), cfg or DEFAULT_CONFIG)
 
 
+def costly_ads(spark, base, window=None, cfg=None) -> DataFrame:
+    """Ads with fewer leads for their money than the rest of their group, with the chance of so few."""
+    r = report_for(spark, base, window, cfg)
+    return costly.costly_ads(load_table(spark, base, "ad_daily"), r.rollup, r.lead_counts, r.w, r.cfg)
+
+
 def approx_daily_cpc_quantiles(spark, base, window=None, cfg=None) -> DataFrame:
     """Approximate median and 90th percentile of daily cost per click per campaign."""
     return ads.approx_daily_cpc_quantiles(load_table(spark, base, "ad_daily"),
@@ -322,6 +328,13 @@ def contact_match_audit(spark, base, window=None, cfg=None) -> DataFrame:
     return funnel.contact_match_audit(r.links, recorded)
 
 
+def uncontacted_leads(spark, base, window=None, cfg=None) -> DataFrame:
+    """The window's paid leads that sales has neither called nor mailed since."""
+    r = report_for(spark, base, window, cfg)
+    touches = touch_ops.all_touches(r.inputs, r.lookup, r.w, r.cfg, with_time=True, raw=True)
+    return uncontacted.uncontacted_leads(touches, r.inputs.crm_activity, load_table(spark, base, "lead_links"), r.cfg)
+
+
 def assigned_leads_by_ad(spark, base, window=None, cfg=None) -> DataFrame:
     """Per ad key: linked valid prospects."""
     return report_for(spark, base, window, cfg).funnel_counts.select("ad_key", "assigned_leads")
