@@ -1,11 +1,11 @@
-"""Scoring texts with a maximum-entropy language model of the words before each word.
-
-The features are every pair of a context and a word found after it. Contexts are the word before,
-the two before, and the one before last alone. Each kind of feature changes the distribution below it (all
-words by their counts, then the word before, then the two before) as little as its discounted counts
-allow. That has an exact solution in each context, so the texts' words are dealt out by context and
-learned from and scored in the same place; no task holds the whole model. Every
-text ends with an end token that counts as a word.
+"""Scoring texts with a hashed maximum-entropy language model of the words before each word.
+
+A word's probability is that of its class, times that of its class within that one, and so on down to a leaf class,
+times its share of the leaf's counts. Each step is a softmax over ``CLASSES`` classes with
+hashed features: the word before, the two before, and the one before last alone. The texts' words are
+dealt out by the word before, so each task updates the weights of its own words from all that follows them, and scores
+in the same place; no task holds the whole model, whose weights grow with the texts. Every text ends with an end token
+that counts as a word.
 """
 
 from __future__ import annotations
@@ -18,21 +18,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.batches import load_documents, mix, raw_bytes, slices, stored, with_row_key
+from leadlens.llm.batches import load_documents, mix, raw_bytes, releasing, slices, stored, with_row_key
 from leadlens.llm.near_copies import lower_words
 
-#: What a feature's count loses to the words not seen in its context.
-DISCOUNT = 0.75
-#: Weight of the distribution given the word before last alone.
-SKIP_WEIGHT = 0.1
+#: Classes that each softmax tells apart, and rows of its weights worked on at a time.
+CLASSES, BLOCK_ROWS = 16, 8192
+#: Counts added to those found with a feature, by what is expected without it.
+WORD_PRIOR, SKIP_PRIOR, PAIR_PRIOR = 2, 8, 2
+#: Part of its full step that the word before last makes.
+SKIP_STEP = 0.5
 #: Frequent words, told apart by all tasks; the other words' counts are joined.
 SENT_WORDS = 200_000
-#: Other words that share an outcome on average; within it each has its share by exact counts.
-SHARED_OUTCOME = 4
+#: Leaf classes of one word, and those that the other words share: a 128th of all words, between these bounds.
+FEWEST_LEAVES, MOST_LEAVES = 1 << 15, 1 << 19
+#: Words to a shared leaf in small vocabularies; within it each has its share by exact counts.
+SHARED_LEAF = 4
 #: Words that a task holds before it passes them or their counts on.
 COUNTED_WORDS = 3_000_000
 #: Words that are learned from at a time, and those of one context that stay together.
-BUCKET_WORDS, CONTEXT_WORDS = 1_500_000, 400_000
+BUCKET_WORDS, CONTEXT_WORDS = 1_000_000, 400_000
 #: One text in so many is searched for very frequent pairs of words.
 SAMPLED = 64
 RARE = np.uint32(1 << 31)
@@ -58,8 +62,8 @@ def before(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 class Words:
-    """The frequent words with their counts, and how often each outcome occurs: a frequent
-    word, or a group of the others, whose number grows with theirs."""
+    """The frequent words with their counts, and each leaf class's share of all words. The most
+    frequent words have leaves of their own; the others share leaves by hash."""
 
     def __init__(self, counts: DataFrame):
         frequent = counts.orderBy(F.desc("c"), "word").limit(SENT_WORDS).toArrow()
@@ -69,14 +73,19 @@ class Words:
         self.sorted = words[self.rank]
         n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
         self.tokens, self.distinct = n, v
-        self.groups = 1 << max(0, (v - len(words)) // SHARED_OUTCOME).bit_length()
-        group = F.shiftrightunsigned("word", 32).bitwiseAND(F.lit(self.groups - 1))
-        sizes = counts.groupBy(group.alias("g")).agg(F.sum(F.col("c") + 1).alias("n")).toArrow()
-        rest = np.ones(self.groups)  # one for the unknown words of each group
+        most = min(max(FEWEST_LEAVES, 1 << (v // 128).bit_length()), MOST_LEAVES)
+        self.single = min(len(words), most)
+        self.shared = min(1 << max(0, (v - self.single) // SHARED_LEAF).bit_length(), most)
+        leaf = F.shiftrightunsigned("word", 32).bitwiseAND(F.lit(self.shared - 1))
+        sizes = counts.groupBy(leaf.alias("g")).agg(F.sum(F.col("c") + 1).alias("n")).toArrow()
+        rest = np.ones(self.shared)  # one for the unknown words of each leaf
         rest[sizes["g"].to_numpy()] += sizes["n"].to_numpy()
-        np.subtract.at(rest, (words.view(np.uint64) >> np.uint64(32)).astype(np.int64) & self.groups - 1, self.by_rank + 1)
-        self.total = n + v + self.groups
-        self.share = (np.append(self.by_rank + 1, rest) / self.total).astype(np.float32)
+        hashed = (words.view(np.uint64) >> np.uint64(32)).astype(np.int64) & self.shared - 1
+        np.subtract.at(rest, hashed, self.by_rank + 1)
+        others = np.arange(self.single, len(words))
+        np.add.at(rest, others & self.shared - 1, self.by_rank[others] + 1)
+        self.total = n + v + self.shared
+        self.share = (np.append(self.by_rank[:self.single] + 1, rest) / self.total).astype(np.float32)
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words are frequent, and a code for each: its rank, or bits of its hash."""
@@ -89,41 +98,81 @@ class Words:
         return known, np.where(known, self.rank[at], codes)
 
     def outcomes(self, codes: np.ndarray) -> np.ndarray:
-        """The outcome of each code, as a place in ``share``."""
-        return np.where(codes < RARE, codes, len(self.by_rank) + (codes & np.uint32(self.groups - 1))).astype(np.uint64)
+        """The leaf of each code, as a place in ``share``."""
+        return np.where(codes < self.single, codes, self.single + (codes & np.uint32(self.shared - 1))).astype(np.uint64)
 
 
-def refined(context: np.ndarray, outcome: np.ndarray, below: np.ndarray, learned: np.ndarray) -> np.ndarray:
-    """Probability of each token's outcome in its context (a number under 2**32).
+def starts_of(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
 
-    Outcomes found there in the ``learned`` tokens have their discounted share; the others keep their
-    proportions ``below``. No other distribution with these shares diverges less from ``below``."""
-    key = context.astype(np.uint64) << np.uint64(32) | outcome
+
+def numbered(keys: np.ndarray) -> np.ndarray:
+    """For each of the ``keys``, which run of equal ones it stands in."""
+    return np.cumsum(np.append(False, keys[1:] != keys[:-1]), dtype=np.int64)
+
+
+def class_gains(node: np.ndarray, one: np.ndarray, two: np.ndarray, child: np.ndarray, plain: np.ndarray,
+                learned: np.ndarray) -> np.ndarray:
+    """How much likelier each token's class ``child`` is within ``node`` after the words before it than anywhere.
+
+    A softmax over the node's classes with a row of weights for each hashed feature: the word before, the one before
+    last (a skip feature), and both. Weights start at zero, where the classes have their ``plain`` shares. Each
+    update moves them by the log of the counts found over those expected so far, both with a prior: first
+    the word before, then the skip feature by a part of that step, then the pairs."""
+    feature = mix(node << np.uint64(32) | one) >> np.uint64(32) << np.uint64(32)
+    key = feature | mix(two + np.uint64(1)) >> np.uint64(32)
     order = np.argsort(key)
-    key = key[order]
-    begin = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    count = np.add.reduceat(learned[order].astype(np.int64), begin)
-    own, seen = below[order[begin]], count > 0
-    held = key[begin] >> np.uint64(32)
-    first = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
-    total, kinds, covered = (np.add.reduceat(x, first) for x in (count, seen.astype(np.int64), np.where(seen, own, 0)))
-    left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1) / np.maximum(1 - covered, 1e-6), 1)
-    size = np.diff(np.append(first, len(begin)))
-    p = np.where(seen, (count - DISCOUNT) / np.maximum(np.repeat(total, size), 1), own * np.repeat(left, size))
+    key, node, child, weight = key[order], node[order].astype(np.int64), child[order], learned[order].astype(np.float32)
+    begin = starts_of(key)
+    row, bounds = numbered(key), np.append(begin, len(key))
+    table = lambda group, n: np.bincount(group * CLASSES + child, weight, n * CLASSES).astype(np.float32).reshape(n, CLASSES)
+    by_word = numbered(key[begin] >> np.uint64(32))
+    words = starts_of(by_word)
+    found = table(by_word[row], len(words))
+    after_word = (found + WORD_PRIOR * plain[node[begin[words]]]) / (found.sum(1, keepdims=True) + WORD_PRIOR)
+
+    skip = mix(node[begin].astype(np.uint64) << np.uint64(32) | two[order[begin]])
+    by_skip = np.empty(len(begin), np.int64)
+    skips = np.argsort(skip)
+    by_skip[skips] = numbered(skip[skips])
+    first = skips[starts_of(skip[skips])]
+    seen = np.add.reduceat(weight, begin)[:, None]
+    expected = np.zeros((len(first), CLASSES), np.float32)
+    for s in range(0, len(begin), BLOCK_ROWS):  # small enough for the processor's cache
+        here = np.argsort(by_skip[s:s + BLOCK_ROWS]) + s
+        at = starts_of(by_skip[here])
+        expected[by_skip[here[at]]] += np.add.reduceat(after_word[by_word[here]] * seen[here], at)
+    prior = SKIP_PRIOR * plain[node[begin[first]]]
+    skip_factor = ((table(by_skip[row], len(first)) + prior) / (expected + prior)) ** np.float32(SKIP_STEP)
+
     out = np.empty(len(key))
-    out[order] = np.repeat(p, np.diff(np.append(begin, len(key))))
+    for s in range(0, len(begin), BLOCK_ROWS):
+        e = min(s + BLOCK_ROWS, len(begin))
+        p = after_word[by_word[s:e]] * skip_factor[by_skip[s:e]]
+        p *= PAIR_PRIOR / p.sum(1, keepdims=True)
+        own = slice(bounds[s], bounds[e])
+        cell = (row[own] - s) * CLASSES + child[own]
+        p += np.bincount(cell, weight[own], p.size).reshape(p.shape)
+        p /= seen[s:e] + PAIR_PRIOR
+        out[order[own]] = p.reshape(-1)[cell] / plain[node[own], child[own]]
     return out
 
 
 def context_gains(one: np.ndarray, two: np.ndarray, outcome: np.ndarray, share: np.ndarray, learned: np.ndarray) -> np.ndarray:
-    """Log10 of how much likelier each outcome is after the words before it than anywhere."""
-    plain = share[outcome].astype(np.float64)
-    pair = two.astype(np.uint64) << np.uint64(32) | one
-    order = np.argsort(pair)
-    number = np.empty(len(pair), np.uint64)
-    number[order] = np.cumsum(np.append(False, pair[order][1:] != pair[order][:-1]))
-    p = refined(number, outcome, refined(one, outcome, plain, learned), learned)
-    return np.log10(((1 - SKIP_WEIGHT) * p + SKIP_WEIGHT * refined(two, outcome, plain, learned)) / plain)
+    """Log10 of how much likelier each outcome is after the words before it than anywhere.
+
+    An outcome's probability is that of its class, times that of its class within that one, and so on; the last
+    digit of its number in base ``CLASSES`` names the first class."""
+    one, two, outcome = (x.astype(np.uint64) for x in (one, two, outcome))
+    gains, nodes = np.zeros(len(one)), 1
+    while nodes < len(share):
+        whole = np.bincount(np.arange(len(share)) % (nodes * CLASSES), share, nodes * CLASSES).reshape(CLASSES, nodes).T
+        plain = (whole / np.maximum(whole.sum(1, keepdims=True), 1e-30) + 1e-12).astype(np.float32)
+        node, child = outcome % np.uint64(nodes), (outcome // np.uint64(nodes) % np.uint64(CLASSES)).astype(np.int64)
+        gains += np.log10(class_gains(node, one, two, child, plain, learned))
+        nodes *= CLASSES
+    return gains
 
 
 def packed(columns: np.ndarray) -> bytes:
@@ -244,9 +293,9 @@ def gains_by_text(texts: DataFrame, known: Words, n_tokens: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(sums[chunk])], names=["row_key", "context_score"])
 
     dealt = texts.select("row_key", "text", "held_out").mapInArrow(deal, DEALT)
-    gains = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(learn, GAINS)
+    gains = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(releasing(learn), GAINS)
     return (gains.repartition("chunk").sortWithinPartitions("chunk", F.col("row_keys").isNull())
-            .mapInArrow(add_up, "row_key long, context_score double"))
+            .mapInArrow(releasing(add_up), "row_key long, context_score double"))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -317,7 +366,7 @@ def score_documents(docs: DataFrame, held_out: str = "false") -> DataFrame:
         "doc_id", "held_out", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
         F.lit(known.tokens).cast("long").alias("train_tokens"),
         (each("count_score") - log_total(1)).alias("base_score"),
-        (each("count_score") - log_total(known.groups) + each("context_score")).alias("score"))
+        (each("count_score") - log_total(known.shared) + each("context_score")).alias("score"))
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:
