@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import numpy as np
 from pyspark.sql import functions as F
 
-from leadlens.operators.markov import CONV, NULL, START, markov_attribution
+from leadlens.operators.markov import CONV, NULL, START, markov_attribution, removal_effects
 from leadlens.operators.propensity import FEATURES, area_under_roc, fit_and_score
 from leadlens.operators.response import fit_power_law
 
@@ -78,6 +78,39 @@ def test_markov_removal_effects_match_value_iteration(spark):
     assert math.isclose(credited, len(converted), rel_tol=1e-9)
 
 
+def test_removal_effects_by_walks_between_few_hubs(spark):
+    rnd = random.Random(5)
+    states = [f"ad:{i}" for i in range(9)]
+    counts = {(a, b): rnd.randint(1, 9) + 15 * (b in (CONV, NULL)) for a in [START, *states] for b in [*states, CONV, NULL]
+              if b in (CONV, NULL) and a != START or rnd.random() < 0.3}
+    counts[START, states[0]] = 4
+    df = spark.createDataFrame([(*k, n) for k, n in counts.items()], "from_state string, to_state string, n long")
+    got = {r["state"]: r["removal_effect"] for r in removal_effects(df, hubs=2).collect()}
+    base = _conv_prob(counts)
+    assert got.keys() == set(states)
+    for s in states:
+        assert math.isclose(got[s], 1 - _conv_prob(counts, s) / base, abs_tol=1e-9)
+
+
+def test_markov_attribution_of_thousands_of_ads(spark):
+    """Each person sees two ads of their own; every second person enrolls."""
+    n = 2000
+    people = spark.range(n)
+    touches = people.select(
+        F.lit("signup").alias("channel"), F.col("id").alias("source_id"), F.explode(F.array(
+            *[F.struct(F.concat(F.lit(w), F.col("id")).alias("ad_key"), F.lit(T0 + timedelta(days=d)).cast("timestamp_ntz").alias("event_at"))
+              for d, w in enumerate(("first ", "second "))])).alias("t"),
+        F.concat("id", F.lit("@x.test")).alias("email")).select("channel", "source_id", "t.*", "email")
+    enrollments = people.where("id % 2 = 0").select(F.concat("id", F.lit("@x.test")).alias("email"),
+                                                    F.lit(None).cast("string").alias("alt_email"))
+    got = markov_attribution(touches, touches.select("ad_key"), enrollments).collect()
+    assert len(got) == 2 * n
+    for r in got:
+        converts = int(r["ad_key"].split()[1]) % 2 == 0
+        assert math.isclose(r["removal_effect"], 2 / n if converts else 0, abs_tol=1e-12)
+        assert math.isclose(r["credited_conversions"], 0.5 if converts else 0, abs_tol=1e-9)
+
+
 def test_power_law_fit_matches_least_squares(spark):
     rnd = random.Random(3)
     pts = []
