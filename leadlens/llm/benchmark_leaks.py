@@ -93,9 +93,26 @@ class PassageTerms:
 
 
 def project(terms: np.ndarray, sizes: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Sums of the terms' rows of ``basis`` for each non-empty passage."""
+    """Sums of the terms' rows of ``basis`` for each non-empty passage.
+
+    The first terms of all passages are added at once, then the second ones, and so on;
+    longer groups than a passage are summed in pieces."""
     sizes = sizes[sizes > 0]
-    return np.add.reduceat(basis[terms], np.cumsum(sizes) - sizes, axis=0) if len(sizes) else basis[:0]
+    if not len(sizes):
+        return basis[:0]
+    pieces = -(-sizes // PASSAGE)
+    if pieces.max() > 1:
+        parts = np.full(pieces.sum(), PASSAGE)
+        parts[np.cumsum(pieces) - 1] = sizes - PASSAGE * (pieces - 1)
+        return project(np.arange(len(parts)), pieces, project(terms, parts, basis))
+    order = np.argsort(-sizes, kind="stable")
+    at = (np.cumsum(sizes) - sizes)[order]
+    sums = basis[terms[at]]
+    for i, n in enumerate(np.searchsorted(-sizes[order], -np.arange(1, sizes.max())), 1):
+        sums[:n] += basis[terms[at[:n] + i]]
+    out = np.empty_like(sums)
+    out[order] = sums
+    return out
 
 
 class Items:
@@ -185,7 +202,9 @@ def add_products(total: np.ndarray, terms: np.ndarray, sizes: np.ndarray, direct
     if len(terms):
         projected = project(terms, sizes, directions)
         full = sizes[sizes > 0]
-        np.add.at(total, terms, projected[np.repeat(np.arange(len(full)), full)])
+        holders = np.repeat(np.arange(len(full)), full)[np.argsort(terms, kind="stable")]
+        found, counts = np.unique(terms, return_counts=True)
+        total[found] += project(holders, counts, projected)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

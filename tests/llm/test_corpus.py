@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -252,3 +253,19 @@ def test_empty_tables(spark):
                 suffix_automata.remove_repeated_words, suffix_arrays.remove_repeated_bytes, near_copies.near_copy_groups,
                 language_model.score_documents):
         assert job(docs).count() == 0
+
+
+def test_passage_sums_are_right_and_fast():
+    r = np.random.default_rng(3)
+    basis = r.standard_normal((2000, 256)).astype(np.float32)
+    sizes = r.integers(0, 64, 4000)
+    for groups in (sizes, np.array([0, 5000, 1, 64, 65, 0, 130])):
+        terms, full = r.integers(0, len(basis), groups.sum()), groups[groups > 0]
+        start = time.process_time()
+        sums = benchmark_leaks.project(terms, groups, basis)
+        taken = time.process_time() - start
+        start = time.process_time()
+        plain = np.add.reduceat(basis[terms], np.cumsum(full) - full, axis=0)
+        if groups is sizes:
+            assert taken < (time.process_time() - start) / 2
+        assert np.allclose(sums, plain, atol=1e-3)
