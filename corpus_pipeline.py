@@ -24,8 +24,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents without the long strings that stand anywhere else too; none is left without text."""
-    return suffix_arrays.without_repeated_bytes(docs)
+    """Documents without the long strings and passages that stand anywhere else too; none is left without text."""
+    return suffix_arrays.without_repeated_passages(docs)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 from collections import Counter
 
@@ -99,6 +100,28 @@ def test_repeated_bytes(docs, rows, monkeypatch, grouped):
     assert sorted(got) == sorted(without_repeated_bytes(rows))
 
 
+def test_repeated_passages_of_short_words(spark):
+    """Passages of 50 words go though they have fewer than 400 bytes, and long strings of few words go too."""
+    words = lambda seed, n: [w[:5] for w in prose(seed, n).split()]
+    passage = words(20, 58)
+    rows = [(d, " ".join(words(30 + d, 40) + passage[d % 8:d % 8 + 42 + d] + ["\n"] + words(50 + d, 20))) for d in range(16)]
+    rows += [(20, " ".join(passage)), (21, None), (22, "ä" * 300 + " end"), (23, "start " + "ä" * 300), (24, " ".join(words(70, 200)))]
+    counts = Counter(tuple(w[i:i + 50]) for _, t in rows for w in [(t or "").split()] for i in range(len(w) - 49))
+    wanted = []
+    for (d, text), (_, _, kept) in zip(rows, without_repeated_bytes(rows), strict=True):
+        found = [m.start() for m in re.finditer(r"\S+", text or "")] + [len(text or "")]
+        w, gone = (text or "").split(), set()
+        for i in range(len(w) - 49):
+            if counts[tuple(w[i:i + 50])] > 1:
+                gone.update(range(found[i], found[i + 50]))
+        left = "".join(c for i, c in enumerate(text) if i not in gone) if gone else text and kept.decode(errors="ignore")
+        if text is None or left.strip():
+            wanted.append((d, left))
+    assert sum(text != dict(rows)[d] for d, text in wanted) > 8 and 20 not in dict(wanted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(suffix_arrays.without_repeated_passages(docs).collect()) == wanted
+
+
 @pytest.mark.parametrize("grouped", [500, 0])
 def test_repeated_words_of_earlier_documents(docs, rows, monkeypatch, grouped):
     monkeypatch.setattr(repeats, "GROUPED_CONTEXTS", grouped)
