@@ -158,10 +158,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ], names=["shard", "doc_id", "shard_start", "n_tokens", "ids"])
 
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    # One row for each shard; shards are the partitions of the writing job.
+    # One row for each shard; shards are the partitions of the writing job. Sent to all tasks, these
+    # rows save a shuffle of all ids, which are larger than the texts.
     sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
     starts = sizes.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
-    return (blocks.mapInArrow(decode, DOCUMENTS).join(starts, "shard")
+    return (blocks.mapInArrow(decode, DOCUMENTS).join(F.broadcast(starts), "shard")
             .select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids"))
 
 
